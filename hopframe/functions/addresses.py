@@ -24,6 +24,32 @@ _H = r"[0-9a-fA-F]{1,4}"
 _V6_FULL = rf"^({_H}:){{7}}{_H}$"
 _V6_SHORT = rf"^({_H}(:{_H})*)?::({_H}(:{_H})*)?$"
 
+def _ipv6_regex() -> str:
+    """One regex for IPv6 text: eight groups, or '::' standing for at least one zero group,
+    optionally ending in a dotted IPv4 address that counts as two groups."""
+    h = "[0-9a-fA-F]{1,4}"
+    alts = [rf"{h}(?::{h}){{7}}", rf"(?:{h}:){{6}}{_IPV4}"]
+    for head in range(0, 8):
+        lead = "" if head == 0 else rf"{h}(?::{h}){{{head - 1}}}"
+        room = 7 - head
+        tail = "" if room == 0 else rf"(?:{h}(?::{h}){{0,{room - 1}}})?"
+        alts.append(lead + "::" + tail)
+    for head in range(0, 6):
+        lead = "" if head == 0 else rf"{h}(?::{h}){{{head - 1}}}"
+        alts.append(lead + "::" + rf"(?:{h}:){{0,{5 - head}}}" + _IPV4)
+    return "^(?:" + "|".join(alts) + ")$"
+
+
+IPV4_TEXT = f"^{_IPV4}$"
+IPV6_TEXT = _ipv6_regex()
+
+
+def is_address_text(text) -> Column:
+    """True for plain IPv4 or IPv6 text (one regex each; cheap to inline anywhere)."""
+    t = _col(text)
+    return F.coalesce(t.rlike(IPV4_TEXT) | t.rlike(IPV6_TEXT), F.lit(False))
+
+
 # The first 12 bytes of an IPv4-mapped IPv6 address, as hex.
 MAPPED_V4_HEX = "00000000000000000000FFFF"
 
@@ -50,19 +76,21 @@ def _v6_plain_text(t: Column) -> Column:
 
 
 def _v6_hex_from_plain(s: Column) -> Column:
-    has_gap = F.instr(s, "::") > 0
-    head = F.when(has_gap, F.substring_index(s, "::", 1)).otherwise(s)
-    tail = F.when(has_gap, F.substring_index(s, "::", -1)).otherwise(F.lit(""))
-    empty = F.array().cast("array<string>")
-    head_groups = F.when(head == "", empty).otherwise(F.split(head, ":"))
-    tail_groups = F.when(tail == "", empty).otherwise(F.split(tail, ":"))
-    n = F.size(head_groups) + F.size(tail_groups)
-    full = F.concat(head_groups, F.array_repeat(F.lit("0"), F.greatest(F.lit(0), 8 - n)),
-                    tail_groups)
-    hexed = F.upper(F.concat(*[F.lpad(F.try_element_at(full, F.lit(i + 1)), 4, "0")
-                               for i in range(8)]))
-    valid = s.rlike(_V6_FULL) | (s.rlike(_V6_SHORT) & (n <= 7))
-    return F.when(valid, hexed)
+    """32 hex digits of IPv6 text without a dotted tail, or NULL.
+
+    Groups are padded to four digits by three regex passes; then '::' is replaced by as
+    many zero groups as are missing and the colons are removed. The expression stays
+    small, so it compiles even after Spark inlines it into filters and aggregations.
+    """
+    padded = s
+    for digits in (3, 2, 1):
+        padded = F.regexp_replace(padded, rf"(^|:)([0-9a-fA-F]{{{digits}}})(?=:|$)",
+                                  "$1" + "0" * (4 - digits) + "$2")
+    present = F.floor(F.length(F.regexp_replace(padded, ":", "")) / 4).cast("int")
+    expanded = F.replace(padded, F.lit("::"),
+                         F.concat(F.lit(":"), F.repeat(F.lit("0000:"), 8 - present)))
+    valid = s.rlike(_V6_FULL) | (s.rlike(_V6_SHORT) & (present <= 7))
+    return F.when(valid, F.upper(F.regexp_replace(expanded, ":", "")))
 
 
 def with_ip_hex(df: DataFrame, text_col: str, name: str) -> DataFrame:

@@ -36,3 +36,73 @@ def running_count(df: DataFrame, group_cols: list[str], order_col: str, flag_col
             .withColumn(out_col, F.col("_hf_base")
                         + F.count_if(F.col(flag_col)).over(local))
             .drop(b, "_hf_base"))
+
+
+def segmented_running_sum(df: DataFrame, key_cols: list[str], major_cols: list[str],
+                          order_col: str, value_col: str, end_col: str, out_col: str,
+                          bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+    """Running sum of ``value_col`` per key that restarts after each row with ``end_col``.
+
+    Rows are ordered by (*major_cols, order_col) within a key; a row with ``end_col`` true
+    closes its run and is included in it. Each key is split into chunks of
+    (*major_cols, order_col div bucket_size). Inside a chunk a bounded window computes the
+    local runs; a window over the small per-chunk summary carries the open run's sum from
+    earlier chunks into the first run of each chunk.
+    """
+    b = "_hf_chunk"
+    chunk = [*key_cols, *major_cols, b]
+    df = df.withColumn(b, F.floor(F.col(order_col) / F.lit(bucket_size)).cast("long"))
+    in_chunk = Window.partitionBy(*chunk).orderBy(order_col)
+    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn("_hf_local_run",
+                       F.coalesce(F.count_if(F.col(end_col)).over(before), F.lit(0)))
+    df = df.withColumn("_hf_local_sum", F.sum(value_col).over(
+        Window.partitionBy(*chunk, "_hf_local_run").orderBy(order_col)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # The tail of a chunk is its last run: the rows after its last end flag. A row belongs
+    # to it when its exclusive end count equals the chunk's end count minus its own flag.
+    df = df.withColumn("_hf_ends_after", F.count_if(F.col(end_col)).over(
+        in_chunk.rowsBetween(1, Window.unboundedFollowing)))
+    summary = df.groupBy(*chunk).agg(
+        F.sum(value_col).alias("_hf_total"),
+        F.count_if(F.col(end_col)).alias("_hf_ends"),
+        F.sum(F.when(F.coalesce("_hf_ends_after", F.lit(0)) + F.col(end_col).cast("int") == 0,
+                     F.col(value_col))).alias("_hf_tail"))
+    has_end = F.col("_hf_ends") > 0
+    order = [*major_cols, b]
+    by_key = Window.partitionBy(*key_cols).orderBy(*order)
+    summary = (summary
+               .withColumn("_hf_contrib", F.when(has_end, F.coalesce("_hf_tail", F.lit(0)))
+                           .otherwise(F.col("_hf_total")))
+               .withColumn("_hf_run_after", F.count_if(has_end).over(
+                   by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    in_group = Window.partitionBy(*key_cols, "_hf_run_after").orderBy(*order)
+    summary = (summary
+               .withColumn("_hf_excl", F.coalesce(F.sum("_hf_contrib").over(
+                   in_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .withColumn("_hf_incl", F.col("_hf_excl") + F.col("_hf_contrib")))
+    summary = summary.withColumn("_hf_carry", F.when(
+        has_end, F.coalesce(F.lag("_hf_incl").over(by_key), F.lit(0))).otherwise(
+        F.col("_hf_excl")))
+    out = df.join(summary.select(*chunk, "_hf_carry"), on=chunk, how="left")
+    return (out.withColumn(out_col, F.col("_hf_local_sum") + F.when(
+        F.col("_hf_local_run") == 0, F.col("_hf_carry")).otherwise(F.lit(0)))
+            .drop(b, "_hf_local_run", "_hf_local_sum", "_hf_carry", "_hf_ends_after"))
+
+
+def with_row_number(df: DataFrame, out_col: str) -> DataFrame:
+    """Add a dense 0-based row number in the DataFrame's partition order (file order).
+
+    ``monotonically_increasing_id`` numbers rows inside each partition; a prefix sum over
+    the small per-partition row counts (one row per input partition) makes them dense.
+    """
+    mid = F.monotonically_increasing_id()
+    df = df.withColumn("_hf_mid", mid).withColumn(
+        "_hf_pid", F.shiftright(F.col("_hf_mid"), 33))
+    counts = df.groupBy("_hf_pid").agg(F.count("*").alias("_hf_n"))
+    base = counts.withColumn("_hf_base", F.coalesce(F.sum("_hf_n").over(
+        Window.orderBy("_hf_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return (df.join(F.broadcast(base.select("_hf_pid", "_hf_base")), on="_hf_pid")
+            .withColumn(out_col, F.col("_hf_base")
+                        + (F.col("_hf_mid") - F.shiftleft(F.col("_hf_pid"), 33)))
+            .drop("_hf_mid", "_hf_pid", "_hf_base"))

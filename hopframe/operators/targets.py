@@ -42,15 +42,13 @@ def parse_target_items(requests: DataFrame) -> DataFrame:
         "src_ip",
         F.when(bracket > 0, F.when(has_close, F.substring_index(after, "]", 1)))
         .otherwise(_trim(F.try_element_at(parts, F.lit(2)))))
-    df = addresses.with_ip_hex(df, "src_ip", "_hf_ip")
     error = (F.when(F.col("_hf_list") == "", F.lit("no_agents"))
              .when(it == "", F.lit("empty_item"))
              .when((bracket > 0) & ~has_close, F.lit("unclosed_bracket"))
              .when((bracket == 0) & (F.size(parts) != 2), F.lit("bad_format"))
              .when(F.col("agent_id") == "", F.lit("empty_name"))
              .when(F.col("src_ip") == "", F.lit("empty_address"))
-             .when(F.col("_hf_ip_hex4").isNull() & F.col("_hf_ip_hex6").isNull(),
-                   F.lit("invalid_address")))
+             .when(~addresses.is_address_text(F.col("src_ip")), F.lit("invalid_address")))
     return df.select("request_id", "measurement_id", F.col("position").cast("int"),
                      "agent_id", "src_ip", error.alias("error"))
 

@@ -26,16 +26,15 @@ _TRIM = r"(?U)^\s+|\s+$"
 
 def _uint(field, max_value: int):
     """Integer value of a decimal field (an optional '+' sign is accepted), or NULL."""
-    digits = F.regexp_extract(field, r"^\+?([0-9]{1,20})$", 1)
-    value = F.when(digits != "", digits.try_cast("decimal(20,0)"))
+    value = F.regexp_extract(field, r"^\+?([0-9]{1,20})$", 1).try_cast("decimal(20,0)")
     return F.when(value <= max_value, value.cast("int"))
 
 
 def check_probe_lines(lines: DataFrame, bucket_size: int = scans.DEFAULT_BUCKET) -> DataFrame:
     """Every non-empty line with its record number, parsed fields and first failing check.
 
-    Columns: file, line_no, record_no, line, reason (NULL when good), dst_addr, src_port,
-    dst_port, ttl, protocol.
+    Columns: file, line_no, record_no, line, reason (NULL when good), addr_text (the
+    trimmed address field), src_port, dst_port, ttl, protocol.
     """
     df = lines.select("file", "line_no", "line").where(F.col("line") != "")
     df = df.withColumn("_hf_fields", F.split(F.col("line"), ",", -1))
@@ -43,21 +42,21 @@ def check_probe_lines(lines: DataFrame, bucket_size: int = scans.DEFAULT_BUCKET)
     for i, name in enumerate(["_hf_addr", "_hf_sport", "_hf_dport", "_hf_ttl", "_hf_proto"]):
         df = df.withColumn(name, F.regexp_replace(
             F.try_element_at("_hf_fields", F.lit(i + 1)), _TRIM, ""))
-    df = addresses.with_text_address(df, "_hf_addr", "dst_addr")
     df = (df.withColumn("src_port", _uint(F.col("_hf_sport"), 65535))
           .withColumn("dst_port", _uint(F.col("_hf_dport"), 65535))
           .withColumn("ttl", _uint(F.col("_hf_ttl"), 255))
           .withColumn("protocol", F.col("_hf_proto")))
     reason = (F.when(F.col("_hf_n") != 5, F.lit("field_count"))
-              .when(F.col("dst_addr").isNull(), F.lit("bad_address"))
+              .when(~addresses.is_address_text(F.col("_hf_addr")), F.lit("bad_address"))
               .when(F.col("src_port").isNull(), F.lit("bad_src_port"))
               .when(F.col("dst_port").isNull(), F.lit("bad_dst_port"))
               .when(F.col("ttl").isNull(), F.lit("bad_ttl"))
               .when(~F.col("protocol").isin(VALID_PROTOCOLS), F.lit("bad_protocol")))
     df = df.withColumn("reason", reason).withColumn("_hf_one", F.lit(True))
     df = scans.running_count(df, ["file"], "line_no", "_hf_one", "record_no", bucket_size)
-    return df.select("file", "line_no", "record_no", "line", "reason", "dst_addr",
-                     "src_port", "dst_port", "ttl", "protocol")
+    return df.select("file", "line_no", "record_no", "line", "reason",
+                     F.col("_hf_addr").alias("addr_text"), "src_port", "dst_port", "ttl",
+                     "protocol")
 
 
 def file_errors(checked: DataFrame) -> DataFrame:
@@ -88,6 +87,7 @@ def read_probe_files(lines: DataFrame, mode: str = "fail",
         good = scans.running_count(good, ["file"], "record_no", "_hf_good", "_hf_rank",
                                    bucket_size)
         seq = F.col("_hf_rank") - 1
+    good = addresses.with_text_address(good, "addr_text", "dst_addr")
     return good.select("file", seq.cast("long").alias("seq"), "dst_addr", "src_port",
                        "dst_port", "ttl", "protocol")
 

@@ -128,9 +128,8 @@ def with_text_address(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
 def address_family(addr) -> Column:
     """4 for a mapped 16-byte address, 6 for other 16-byte values, NULL for other lengths."""
     a = _col(addr)
-    return (F.when(F.octet_length(a) != 16, F.lit(None).cast("int"))
-            .when(F.hex(a).substr(1, 24) == MAPPED_V4_HEX, F.lit(4))
-            .otherwise(F.lit(6)))
+    return F.when(F.octet_length(a) == 16, F.when(
+        F.hex(a).substr(1, 24) == MAPPED_V4_HEX, F.lit(4)).otherwise(F.lit(6)))
 
 
 def with_address_text(df: DataFrame, addr_col: str, out_col: str) -> DataFrame:

@@ -260,7 +260,8 @@ def dispatch_pairs(messages: DataFrame, normalized: DataFrame, all_agents: bool
              .drop("_hf_fleet", "_hf_decode"))
     pairs = with_dispatch_metadata(pairs, top_level_fallback)
     pairs = with_route(pairs, routes)
-    decode_failed = F.col("decode_error").isin("bad_protocol", "bad_frame")
+    decode_failed = F.coalesce(F.col("decode_error").isin("bad_protocol", "bad_frame"),
+                               F.lit(False))
     disposition = (F.when(F.col("value_null"), F.lit("null_payload"))
                    .when(~F.col("addressed"), F.lit("not_addressed"))
                    .when(decode_failed, F.lit("decode_error"))

@@ -24,6 +24,7 @@ _H = r"[0-9a-fA-F]{1,4}"
 _V6_FULL = rf"^({_H}:){{7}}{_H}$"
 _V6_SHORT = rf"^({_H}(:{_H})*)?::({_H}(:{_H})*)?$"
 
+
 def _ipv6_regex() -> str:
     """One regex for IPv6 text: eight groups, or '::' standing for at least one zero group,
     optionally ending in a dotted IPv4 address that counts as two groups."""

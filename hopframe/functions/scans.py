@@ -44,7 +44,8 @@ def segmented_running_sum(df: DataFrame, key_cols: list[str], major_cols: list[s
     """Running sum of ``value_col`` per key that restarts after each row with ``end_col``.
 
     Rows are ordered by (*major_cols, order_col) within a key; a row with ``end_col`` true
-    closes its run and is included in it. Each key is split into chunks of
+    closes its run and is included in it. Rows at the same position are peers: each sums
+    the earlier positions of its run plus itself. Each key is split into chunks of
     (*major_cols, order_col div bucket_size). Inside a chunk a bounded window computes the
     local runs; a window over the small per-chunk summary carries the open run's sum from
     earlier chunks into the first run of each chunk.
@@ -53,21 +54,24 @@ def segmented_running_sum(df: DataFrame, key_cols: list[str], major_cols: list[s
     chunk = [*key_cols, *major_cols, b]
     df = df.withColumn(b, F.floor(F.col(order_col) / F.lit(bucket_size)).cast("long"))
     in_chunk = Window.partitionBy(*chunk).orderBy(order_col)
-    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    df = df.withColumn("_hf_local_run",
-                       F.coalesce(F.count_if(F.col(end_col)).over(before), F.lit(0)))
-    df = df.withColumn("_hf_local_sum", F.sum(value_col).over(
-        Window.partitionBy(*chunk, "_hf_local_run").orderBy(order_col)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    upto = in_chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    peers = Window.partitionBy(*chunk, order_col)
+    ends = F.count_if(F.col(end_col))
+    # Rows at the same position are peers: each sees the earlier positions plus itself.
+    df = df.withColumn("_hf_local_run", ends.over(upto) - ends.over(peers))
+    run_upto = Window.partitionBy(*chunk, "_hf_local_run").orderBy(order_col).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    run_peers = Window.partitionBy(*chunk, "_hf_local_run", order_col)
+    df = df.withColumn("_hf_local_sum", F.sum(value_col).over(run_upto)
+                       - F.sum(value_col).over(run_peers) + F.col(value_col))
     # The tail of a chunk is its last run: the rows after its last end flag. A row belongs
-    # to it when its exclusive end count equals the chunk's end count minus its own flag.
-    df = df.withColumn("_hf_ends_after", F.count_if(F.col(end_col)).over(
-        in_chunk.rowsBetween(1, Window.unboundedFollowing)))
+    # to it when neither it nor any later position in the chunk carries an end flag.
+    df = df.withColumn("_hf_ends_after", F.coalesce(ends.over(
+        in_chunk.rangeBetween(1, Window.unboundedFollowing)), F.lit(0)) + ends.over(peers))
     summary = df.groupBy(*chunk).agg(
         F.sum(value_col).alias("_hf_total"),
         F.count_if(F.col(end_col)).alias("_hf_ends"),
-        F.sum(F.when(F.coalesce("_hf_ends_after", F.lit(0)) + F.col(end_col).cast("int") == 0,
-                     F.col(value_col))).alias("_hf_tail"))
+        F.sum(F.when(F.col("_hf_ends_after") == 0, F.col(value_col))).alias("_hf_tail"))
     has_end = F.col("_hf_ends") > 0
     order = [*major_cols, b]
     by_key = Window.partitionBy(*key_cols).orderBy(*order)

@@ -97,13 +97,18 @@ def _track_group(key, pdfs, state):
     rows = pd.concat(frames).sort_values(["topic", "partition", "offset"], kind="stable")
     running = state.get[0] if state.exists else 0
     out = []
-    for r in rows.itertuples(index=False):
-        running += int(r.sent)
-        out.append((r.agent_id, int(r.instance_id), r.measurement_id, r.topic,
-                    int(r.partition), int(r.offset), running, bool(r.end_of_measurement)))
-        if r.end_of_measurement:
+    closed = False
+    # Rows at the same position are peers: each sees the earlier positions plus itself.
+    for _, peers in rows.groupby(["topic", "partition", "offset"], sort=True):
+        for r in peers.itertuples(index=False):
+            out.append((r.agent_id, int(r.instance_id), r.measurement_id, r.topic,
+                        int(r.partition), int(r.offset), running + int(r.sent),
+                        bool(r.end_of_measurement)))
+        running += int(peers["sent"].sum())
+        closed = bool(peers["end_of_measurement"].any())
+        if closed:
             running = 0
-    if rows["end_of_measurement"].iloc[-1]:
+    if closed:
         state.remove()
     else:
         state.update((running,))

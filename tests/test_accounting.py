@@ -10,18 +10,19 @@ def _outcomes(spark, rows):
 
 
 def _brute_force(rows):
-    seen, out = set(), {}
-    rows = sorted(set(r for r in rows if r[2] is not None), key=lambda r: (r[0], r[1], r[2],
-                                                                          r[3], r[4], r[5]))
-    running = {}
+    """Progress per row: the earlier positions of the open run plus the row itself."""
+    rows = sorted(set(r for r in rows if r[2] is not None))
+    out, running = [], {}
+    by_position = {}
     for r in rows:
-        key = r[:3]
-        running[key] = running.get(key, 0) + r[6]
-        out[r[:6]] = (running[key], r[7])
-        if r[7]:
-            running[key] = 0
-    del seen
-    return out
+        by_position.setdefault(r[:6], []).append(r)
+    for pos in sorted(by_position):
+        key = pos[:3]
+        base = running.get(key, 0)
+        peers = by_position[pos]
+        out.extend((r[:6] + (base + r[6], r[7])) for r in peers)
+        running[key] = 0 if any(r[7] for r in peers) else base + sum(r[6] for r in peers)
+    return sorted(out)
 
 
 def test_batches_of_ten_and_fifteen_then_completion(spark):
@@ -44,16 +45,12 @@ def test_segmented_scan_matches_brute_force(spark):
                      random.choice(["m1", "m2", None]), random.choice(["p", "q"]),
                      random.choice([0, 1]), random.randrange(60), random.randrange(5),
                      random.random() < 0.2))
-    # Keep one row per message position so the order within a key is total.
-    uniq = {}
-    for r in rows:
-        uniq.setdefault(r[:6], r)
-    rows = list(uniq.values()) + list(uniq.values())[:20]
+    # Exact repeats count once; rows differing only in sent share a position.
+    rows = rows + rows[:20]
     want = _brute_force(rows)
     for bucket in (4, 1 << 20):
-        got = {tuple(r[:6]): (r.sent_probes, r.is_complete) for r in
-               accounting.track_measurements(_outcomes(spark, rows), bucket).collect()}
-        got = {(k[0], k[1], k[2], k[3], k[4], k[5]): v for k, v in got.items()}
+        got = sorted(tuple(r) for r in
+                     accounting.track_measurements(_outcomes(spark, rows), bucket).collect())
         assert got == want, bucket
 
 

@@ -95,7 +95,11 @@ def merge_feeds(*feeds: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- encode
 
 def encode_replies(replies: DataFrame, agent_col: str = "agent_id") -> DataFrame:
-    """Add ``frame`` (the reply's wire frame stamped with its agent id) and ``frame_bytes``."""
+    """Add ``frame`` (the reply's wire frame stamped with its agent id) and ``frame_bytes``.
+
+    A NULL MPLS stack encodes as an empty one; a reply with any other field missing, or an
+    address that is not 16 bytes, cannot be encoded and gets a NULL frame.
+    """
     stage = wire.reply_frame_columns(F.col(agent_col), F.col)
     df = replies
     for name, expr in stage.items():
@@ -178,6 +182,7 @@ def pack_replies(frames: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES,
     (time_received_ns, frame). A message collects frames until the next one would exceed
     ``max_bytes``; that frame opens the next message, and a frame larger than the limit
     forms a message alone. ``message_index`` counts from 0 per agent in (bucket, order).
+    Rows without a frame (a reply with a missing field) or without a time are not packed.
 
     Each (agent, bucket) group is packed in one Arrow task; a group holds at most one
     second of one agent's captures. Message numbers across buckets come from a prefix sum
@@ -185,6 +190,8 @@ def pack_replies(frames: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES,
     """
     spark = frames.sparkSession
     limit_arrow_batches(spark)
+    # A reply with a missing field has no frame, and one without a time has no bucket.
+    frames = frames.where(F.col("frame").isNotNull() & F.col("time_received_ns").isNotNull())
     bucketed = frames.select(
         "agent_id", "time_received_ns", "frame",
         times.floor_div(F.col("time_received_ns"), wait_ms * 10**6).alias("bucket"))

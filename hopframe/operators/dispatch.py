@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 
 from hopframe import schemas
 from hopframe.functions import addresses, wire
-from hopframe.operators.fleet import fleet_agents
 from hopframe.operators.replies import _binary_views
 from hopframe.session import BROADCAST_MAX_ROWS, broadcast_if_small, limit_arrow_batches
 
@@ -199,12 +198,15 @@ def instance_routes(normalized: DataFrame) -> DataFrame:
 def with_route(pairs: DataFrame, routes: DataFrame) -> DataFrame:
     """Add instance_id, use_source_ip, source_ip, route_error and the instance settings.
 
+    ``routes`` is ``instance_routes`` output, marked for broadcast by the caller after its
+    size check (``dispatch_dimensions``).
+
     (1) With a src_ip, the first instance in list order whose prefix of the address's own
     family is valid and contains it; the address is used. (2) Else the first instance with
     no prefix at all; no address is used. (3) Else 'outside_prefix' when an address was
     given, 'no_address' when not. This is first match, not longest prefix.
     """
-    df = pairs.join(broadcast_if_small(routes), on="agent_id", how="left")
+    df = pairs.join(routes, on="agent_id", how="left")
     df = addresses.with_ip_hex(df, "src_ip", "_hf_src")
     h4, h6 = F.col("_hf_src_hex4"), F.col("_hf_src_hex6")
 
@@ -239,17 +241,30 @@ def with_route(pairs: DataFrame, routes: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- pipeline
 
+def dispatch_dimensions(normalized: DataFrame):
+    """The broadcast sides of dispatch: (fleet list, per-agent routes).
+
+    Both come from the per-agent route table, which is cached and counted once; the count
+    is the size check that allows broadcasting it (one row per agent).
+    """
+    routes = instance_routes(normalized).cache()
+    n = routes.count()
+    if n > BROADCAST_MAX_ROWS:
+        raise ValueError(f"fleet of {n} agents exceeds the broadcast bound {BROADCAST_MAX_ROWS}")
+    fleet_df = routes.agg(F.sort_array(F.collect_list("agent_id")).alias("_hf_fleet"))
+    return F.broadcast(fleet_df), F.broadcast(routes)
+
+
 def dispatch_pairs(messages: DataFrame, normalized: DataFrame, all_agents: bool = False,
-                   top_level_fallback: bool = True, fleet: DataFrame | None = None
-                   ) -> DataFrame:
+                   top_level_fallback: bool = True, dimensions=None) -> DataFrame:
     """One row per (message, agent) with metadata, decoded probes, route and disposition.
 
     With ``all_agents`` every fleet agent gets a row per message (the full triage);
     otherwise only the agents a message addresses. Dispositions, first that applies:
     null_payload, not_addressed, decode_error, no_probes, unroutable, accepted.
+    ``dimensions`` is the result of ``dispatch_dimensions`` when already built.
     """
-    fleet = fleet_list(fleet_agents(normalized)) if fleet is None else fleet
-    routes = instance_routes(normalized)
+    fleet, routes = dispatch_dimensions(normalized) if dimensions is None else dimensions
     m = with_addressed_agents(messages.select(*KEYS, "value", "headers"), fleet)
     m = m.withColumn("_hf_decode", F.col("value").isNotNull() & (F.size("agents") > 0))
     m = m.withColumn("value_null", F.col("value").isNull())

@@ -241,14 +241,16 @@ def with_route(pairs: DataFrame, routes: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- pipeline
 
-def dispatch_dimensions(normalized: DataFrame):
+def dispatch_dimensions(normalized: DataFrame, bound: DataFrame | None = None,
+                        extra_rows: int = 0):
     """The broadcast sides of dispatch: (fleet list, per-agent routes).
 
-    Both come from the per-agent route table, which is cached and counted once; the count
-    is the size check that allows broadcasting it (one row per agent).
+    Both come from the per-agent route table (one row per agent), which is cached. Its
+    size check counts ``bound`` plus ``extra_rows`` when given (the stored instance table
+    and the extra fleet agents, which bound the number of agents), else the routes.
     """
     routes = instance_routes(normalized).cache()
-    n = routes.count()
+    n = (routes if bound is None else bound).count() + extra_rows
     if n > BROADCAST_MAX_ROWS:
         raise ValueError(f"fleet of {n} agents exceeds the broadcast bound {BROADCAST_MAX_ROWS}")
     fleet_df = routes.agg(F.sort_array(F.collect_list("agent_id")).alias("_hf_fleet"))

@@ -69,14 +69,18 @@ def reply_is_well_formed(instance_id: Column) -> Column:
 
 def filter_valid_replies(captures: DataFrame, normalized_instances: DataFrame,
                          is_valid: Callable[[Column], Column] = reply_is_well_formed,
-                         keep_invalid: bool = False) -> DataFrame:
+                         keep_invalid: bool = False, bound: DataFrame | None = None,
+                         extra_rows: int = 0) -> DataFrame:
     """Captured replies that pass the integrity test of any instance on their interface.
 
     Where the interface's first instance has integrity_check off, all replies pass. Replies
     on an interface no instance uses are invalid. With ``keep_invalid`` every captured reply
-    is kept with a boolean ``valid`` column.
+    is kept with a boolean ``valid`` column. The interface table is broadcast after a size
+    check that counts ``bound`` plus ``extra_rows`` when given (the stored instance table
+    and the extra fleet agents), else the interface table itself.
     """
-    interfaces = broadcast_if_small(group_interfaces(normalized_instances))
+    interfaces = broadcast_if_small(group_interfaces(normalized_instances), bound=bound,
+                                    extra_rows=extra_rows)
     replies = captures.where(F.col("capture_error").isNull())
     joined = replies.join(interfaces, on=["agent_id", "interface"], how="left")
     valid = (F.when(F.col("instance_ids").isNull(), F.lit(False))

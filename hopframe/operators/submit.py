@@ -39,9 +39,15 @@ def valid_requests(requests: DataFrame, targets: DataFrame | None = None) -> Dat
     return requests.join(bad, on="request_id", how="left_anti")
 
 
-def request_frames(requests: DataFrame, frames: DataFrame) -> DataFrame:
-    """Frames of each request's probe file: (request_id, seq, frame)."""
-    reqs = broadcast_if_small(requests.select("request_id", F.col("probe_file").alias("file")))
+def request_frames(requests: DataFrame, frames: DataFrame,
+                   bound: DataFrame | None = None) -> DataFrame:
+    """Frames of each request's probe file: (request_id, seq, frame).
+
+    ``bound`` is the stored requests table when ``requests`` is derived from it; its row
+    count is the size check for broadcasting the requests.
+    """
+    reqs = broadcast_if_small(requests.select("request_id", F.col("probe_file").alias("file")),
+                              bound=bound)
     return frames.join(reqs, on="file", how="inner").select("request_id", "seq", "frame")
 
 
@@ -67,9 +73,14 @@ def last_message_index(frames: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES) ->
                     .alias("last_index")))
 
 
-def mark_measurement_end(messages: DataFrame, last_index: DataFrame) -> DataFrame:
-    """Add ``end_of_measurement``: true exactly on each request's last message."""
-    return (messages.join(broadcast_if_small(last_index), on="request_id", how="left")
+def mark_measurement_end(messages: DataFrame, last_index: DataFrame,
+                         bound: DataFrame | None = None) -> DataFrame:
+    """Add ``end_of_measurement``: true exactly on each request's last message.
+
+    ``last_index`` has one row per request; ``bound`` (the requests table) sizes it.
+    """
+    return (messages.join(broadcast_if_small(last_index, bound=bound), on="request_id",
+                          how="left")
             .withColumn("end_of_measurement", F.col("message_index") == F.col("last_index"))
             .drop("last_index"))
 
@@ -95,14 +106,16 @@ def target_headers(targets: DataFrame) -> DataFrame:
             _utf8(F.to_json(F.struct(t["src_ip"].alias("src_ip")))).alias("value"))))
 
 
-def attach_headers(messages: DataFrame, headers: DataFrame, embed: bool = False) -> DataFrame:
+def attach_headers(messages: DataFrame, headers: DataFrame, embed: bool = False,
+                   bound: DataFrame | None = None) -> DataFrame:
     """Add ``headers``: target headers, then ``measurement_id`` if any, then the end flag.
 
-    ``messages`` needs request_id and end_of_measurement; ``headers`` is ``target_headers``.
-    With ``embed`` the measurement id and the end flag (a JSON boolean) are also put inside
+    ``messages`` needs request_id and end_of_measurement; ``headers`` is ``target_headers``
+    (one row per request, sized by ``bound``, the requests table, when given). With ``embed`` the measurement id and the end flag (a JSON boolean) are also put inside
     each target's JSON.
     """
-    joined = messages.join(broadcast_if_small(headers), on="request_id", how="inner")
+    joined = messages.join(broadcast_if_small(headers, bound=bound), on="request_id",
+                           how="inner")
     eom = F.col("end_of_measurement")
     if embed:
         per_target = F.transform("targets", lambda t: F.struct(
@@ -141,10 +154,10 @@ def submit_probes(requests: DataFrame, probe_lines: DataFrame,
     checked = probe_files.check_probe_lines(probe_lines)
     errors = probe_files.file_errors(checked)
     probes = probe_files.read_probe_files(probe_lines, mode="fail")
-    frames = request_frames(ok_requests, encode_probes(probes))
+    frames = request_frames(ok_requests, encode_probes(probes), bound=requests)
     messages = mark_measurement_end(pack_probes(frames, max_bytes),
-                                    last_message_index(frames, max_bytes))
-    messages = attach_headers(messages, target_headers(targets), embed=embed)
+                                    last_message_index(frames, max_bytes), bound=requests)
+    messages = attach_headers(messages, target_headers(targets), embed=embed, bound=requests)
     messages = messages.select(
         "request_id", "measurement_id", "message_index", "n_records",
         F.lit(b"").cast("binary").alias("key"), "value", F.lit(topic).alias("topic"),

@@ -39,6 +39,11 @@ def normalized_instances(spark, tables, extra_agents=FLEET_EXTRA_AGENTS) -> Data
     return fleet.normalize_instances(_t(spark, tables, "instances"), extra_agents)
 
 
+def _fleet_bound(spark, tables) -> dict:
+    """Size check for fleet-derived tables: instance rows plus the extra fleet agents."""
+    return {"bound": _t(spark, tables, "instances"), "extra_rows": len(FLEET_EXTRA_AGENTS)}
+
+
 def normalize_instances(spark: SparkSession, tables: str) -> DataFrame:
     """The fleet dimension with defaults, default instances and primary rows marked."""
     return normalized_instances(spark, tables)
@@ -80,7 +85,8 @@ def encode_probes(spark: SparkSession, tables: str) -> DataFrame:
 def _request_frames(spark, tables):
     requests = _t(spark, tables, "requests")
     ok = submit.valid_requests(requests)
-    return submit.request_frames(ok, submit.encode_probes(read_probe_files(spark, tables)))
+    return submit.request_frames(ok, submit.encode_probes(read_probe_files(spark, tables)),
+                                 bound=requests)
 
 
 def pack_probes(spark: SparkSession, tables: str,
@@ -95,7 +101,8 @@ def mark_measurement_end(spark: SparkSession, tables: str) -> DataFrame:
     keys = (frames.withColumn("message_index", F.floor(
         F.col("seq") / F.lit(submit.frames_per_message(submit.DEFAULT_MAX_BYTES))).cast("int"))
         .select("request_id", "message_index").distinct())
-    return submit.mark_measurement_end(keys, submit.last_message_index(frames)).select(
+    return submit.mark_measurement_end(keys, submit.last_message_index(frames),
+                                       bound=_t(spark, tables, "requests")).select(
         "request_id", "message_index", "end_of_measurement")
 
 
@@ -159,9 +166,11 @@ def address_messages(spark: SparkSession, tables: str, extra_agents=()) -> DataF
 
 
 def _pairs(spark, tables, all_agents=False, top_level_fallback=True):
-    return dispatch.dispatch_pairs(_probe_messages(spark, tables),
-                                   normalized_instances(spark, tables),
-                                   all_agents=all_agents, top_level_fallback=top_level_fallback)
+    norm = normalized_instances(spark, tables)
+    dims = dispatch.dispatch_dimensions(norm, **_fleet_bound(spark, tables))
+    return dispatch.dispatch_pairs(_probe_messages(spark, tables), norm,
+                                   all_agents=all_agents, top_level_fallback=top_level_fallback,
+                                   dimensions=dims)
 
 
 def extract_dispatch_metadata(spark: SparkSession, tables: str,
@@ -259,14 +268,15 @@ def _captures(spark, tables):
 def filter_valid_replies(spark: SparkSession, tables: str) -> DataFrame:
     """Captured replies that pass their interface's integrity test."""
     return replies.filter_valid_replies(_captures(spark, tables),
-                                        normalized_instances(spark, tables))
+                                        normalized_instances(spark, tables),
+                                        **_fleet_bound(spark, tables))
 
 
 def receiver_counters(spark: SparkSession, tables: str) -> DataFrame:
     """Per agent: replies received, judged invalid, and capture errors."""
     caps = _captures(spark, tables)
     checked = replies.filter_valid_replies(caps, normalized_instances(spark, tables),
-                                           keep_invalid=True)
+                                           keep_invalid=True, **_fleet_bound(spark, tables))
     rows = checked.select("agent_id", "capture_error", "valid").unionByName(
         caps.where(F.col("capture_error").isNotNull())
         .select("agent_id", "capture_error", F.lit(None).cast("boolean").alias("valid")))
@@ -308,7 +318,8 @@ def publish_replies(spark: SparkSession, tables: str, topic: str = "replies") ->
     Returns the delivery counters of the run, per agent and status.
     """
     valid = replies.filter_valid_replies(_captures(spark, tables),
-                                         normalized_instances(spark, tables))
+                                         normalized_instances(spark, tables),
+                                         **_fleet_bound(spark, tables))
     merged = replies.merge_feeds(valid)
     packed = replies.pack_replies(replies.encode_replies(merged))
     path = new_work_dir(spark, "reply-log")

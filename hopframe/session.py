@@ -37,13 +37,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/hopframe/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       bound: DataFrame | None = None, extra_rows: int = 0) -> DataFrame:
     """Mark ``df`` for broadcast when its row count is within ``max_rows``.
 
     Used for dimension tables whose size is bounded by configuration (instances, targets).
-    Beyond the bound the DataFrame is returned unchanged and Spark picks a shuffle join.
+    ``bound`` is a stored table with at least as many rows as ``df`` has (minus
+    ``extra_rows``), such as the requests table for a per-request summary; counting it reads
+    file metadata instead of running the pipeline behind ``df`` a second time. Beyond the
+    bound the DataFrame is returned unchanged and Spark picks a shuffle join.
     """
-    n = df.count()
+    n = (df if bound is None else bound).count() + extra_rows
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -9,6 +9,9 @@ The helpers add columns in stages (``with_*`` functions). Each stage refers to t
 one several times, so Spark keeps the stages as separate projections instead of inlining one
 very large expression tree.
 
+Patterns end in ``\\z`` (the end of the text), not ``$``, which in Java regular expressions
+also matches before a final line break.
+
 Prefix containment compares the first ``length`` bits of two hex strings: whole hex digits
 by substring and the partial digit by an XOR, so it needs no 128-bit arithmetic.
 """
@@ -21,8 +24,8 @@ from pyspark.sql import functions as F
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
 _IPV4 = rf"{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}"
 _H = r"[0-9a-fA-F]{1,4}"
-_V6_FULL = rf"^({_H}:){{7}}{_H}$"
-_V6_SHORT = rf"^({_H}(:{_H})*)?::({_H}(:{_H})*)?$"
+_V6_FULL = rf"^({_H}:){{7}}{_H}\z"
+_V6_SHORT = rf"^({_H}(:{_H})*)?::({_H}(:{_H})*)?\z"
 
 
 def _ipv6_regex() -> str:
@@ -38,10 +41,10 @@ def _ipv6_regex() -> str:
     for head in range(0, 6):
         lead = "" if head == 0 else rf"{h}(?::{h}){{{head - 1}}}"
         alts.append(lead + "::" + rf"(?:{h}:){{0,{5 - head}}}" + _IPV4)
-    return "^(?:" + "|".join(alts) + ")$"
+    return "^(?:" + "|".join(alts) + r")\z"
 
 
-IPV4_TEXT = f"^{_IPV4}$"
+IPV4_TEXT = rf"^{_IPV4}\z"
 IPV6_TEXT = _ipv6_regex()
 
 
@@ -65,14 +68,14 @@ def ipv4_hex(text) -> Column:
     parts = F.split(t, r"\.")
     octets = [F.lpad(F.hex(F.try_element_at(parts, F.lit(i + 1)).try_cast("int")), 2, "0")
               for i in range(4)]
-    return F.when(t.rlike(f"^{_IPV4}$"), F.concat(*octets))
+    return F.when(t.rlike(IPV4_TEXT), F.concat(*octets))
 
 
 def _v6_plain_text(t: Column) -> Column:
     """IPv6 text with a dotted IPv4 tail rewritten as two hex groups."""
-    head = F.regexp_extract(t, rf"^(.*:){_IPV4}$", 1)
-    v4 = ipv4_hex(F.regexp_extract(t, rf"^.*:({_IPV4})$", 1))
-    return F.when(t.rlike(rf":{_IPV4}$"),
+    head = F.regexp_extract(t, rf"^(.*:){_IPV4}\z", 1)
+    v4 = ipv4_hex(F.regexp_extract(t, rf"^.*:({_IPV4})\z", 1))
+    return F.when(t.rlike(rf":{_IPV4}\z"),
                   F.concat(head, v4.substr(1, 4), F.lit(":"), v4.substr(5, 4))).otherwise(t)
 
 
@@ -85,7 +88,7 @@ def _v6_hex_from_plain(s: Column) -> Column:
     """
     padded = s
     for digits in (3, 2, 1):
-        padded = F.regexp_replace(padded, rf"(^|:)([0-9a-fA-F]{{{digits}}})(?=:|$)",
+        padded = F.regexp_replace(padded, rf"(^|:)([0-9a-fA-F]{{{digits}}})(?=:|\z)",
                                   "$1" + "0" * (4 - digits) + "$2")
     present = F.floor(F.length(F.regexp_replace(padded, ":", "")) / 4).cast("int")
     expanded = F.replace(padded, F.lit("::"),
@@ -174,8 +177,8 @@ def with_prefix(df: DataFrame, text_col: str, family: int, name: str) -> DataFra
     """
     t = F.col(text_col)
     a = f"_hf_{name}_addr"
-    shaped = F.coalesce(t.rlike(r"^[^/\s]+/[0-9]{1,3}$"), F.lit(False))
-    length = F.regexp_extract(t, r"/([0-9]{1,3})$", 1).try_cast("int")
+    shaped = F.coalesce(t.rlike(r"^[^/\s]+/[0-9]{1,3}\z"), F.lit(False))
+    length = F.regexp_extract(t, r"/([0-9]{1,3})\z", 1).try_cast("int")
     df = df.withColumn(a, F.when(shaped, F.regexp_extract(t, r"^([^/]+)/", 1)))
     if family == 4:
         df = df.withColumn(f"{name}_hex", ipv4_hex(F.col(a)))

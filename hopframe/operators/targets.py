@@ -36,7 +36,7 @@ def parse_target_items(requests: DataFrame) -> DataFrame:
     parts = F.split(it, ":", -1)
     df = df.withColumn(
         "agent_id",
-        F.when(bracket > 0, F.regexp_replace(F.substring_index(it, "[", 1), ":+$", ""))
+        F.when(bracket > 0, F.regexp_replace(F.substring_index(it, "[", 1), r":+\z", ""))
         .otherwise(_trim(F.try_element_at(parts, F.lit(1)))))
     df = df.withColumn(
         "src_ip",

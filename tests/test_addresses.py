@@ -21,7 +21,7 @@ def test_strict_parsing(spark):
             "::1.2.3.4", "1:2:3:4:5:6:7:8", "1:2:3:4:5:6:1.2.3.4", "ABCD::EF"]
     bad = ["256.1.1.1", "01.2.3.4", "1.2.3", "fe80::1%eth0", "[::1]", " 1.2.3.4",
            "1:2:3:4:5:6:7:8:9", "1:2:3:4:5:6:7:1.2.3.4", "1:::2", "12345::1", "", "10.0.0.0/8",
-           "1:2:3:4:5:6:7:8::"]
+           "1:2:3:4:5:6:7:8::", "1.2.3.4\n", "::1\n", "2001:db8::1\n"]
     rows = _convert(spark, good + bad)
     for t in good:
         assert rows[t].b == mapped(t), t
@@ -80,6 +80,8 @@ PREFIX_CASES = [
     ("10.0.0.1", "10.128.0.0/9", None, "outside_prefix"),
     ("10.0.0.1", "not-a-prefix", "garbage", "invalid_prefix"),
     ("2001:db8::1", "garbage", "2001:db8::/32", "ok"),
+    ("10.0.0.1", "10.0.0.0/8\n", None, "invalid_prefix"),
+    ("10.0.0.1", " 10.0.0.0/8", None, "invalid_prefix"),
 ]
 
 

@@ -6,6 +6,7 @@ present, on the small tables with nulls and repeated rows beside them.
 """
 
 import ipaddress
+import json
 import os
 import re
 
@@ -218,3 +219,65 @@ def test_normalize_addresses_matches_python(spark, tables):
     got = {(r.row_no, r.column, None if r.addr is None else bytes(r.addr), r.family, r.text,
             r.error) for r in out.collect()}
     assert got == want
+
+
+# ------------------------------------------------------------------ dispatch headers
+
+def _json_value(raw):
+    """The parsed JSON of a header value, or None when it is not UTF-8 JSON text."""
+    if raw is None:
+        return None
+    try:
+        text = bytes(raw).decode("utf-8")
+    except UnicodeDecodeError:
+        return None
+    try:
+        return json.loads(text, parse_constant=_reject)
+    except (ValueError, RecursionError):
+        return None
+
+
+def _reject(name):
+    raise ValueError(name)
+
+
+def _python_metadata(message, agent):
+    headers = message["headers"] or []
+    src_ip, tracked = None, None
+    for h in headers:
+        if h["key"] != agent:
+            continue
+        v = _json_value(h["value"])
+        if v is None and not (h["value"] is not None and bytes(h["value"]).strip() == b"null"):
+            continue
+        src_ip = v.get("src_ip") if isinstance(v, dict) else None
+        src_ip = src_ip if isinstance(src_ip, str) else None
+        if (isinstance(v, dict) and isinstance(v.get("measurement_id"), str)
+                and isinstance(v.get("end_of_measurement"), bool)):
+            tracked = (v["measurement_id"], v["end_of_measurement"])
+    if tracked is None:
+        mids = [h["value"] for h in headers if h["key"] == "measurement_id"]
+        eoms = [h["value"] for h in headers if h["key"] == "end_of_measurement"]
+        mid = None
+        if mids and mids[-1] is not None:
+            try:
+                mid = bytes(mids[-1]).decode("utf-8")
+            except UnicodeDecodeError:
+                mid = None
+        eom = None if not eoms or eoms[-1] is None else bytes(eoms[-1]) == b"true"
+        tracked = (mid, eom)
+    return src_ip, tracked[0], tracked[1]
+
+
+def test_dispatch_metadata_matches_python(spark, tables):
+    from hopframe.plans import jobs
+    fleet = {r["agent_id"] for r in _rows(tables, "instances")} | set(jobs.FLEET_EXTRA_AGENTS)
+    want = set()
+    for m in _rows(tables, "probe_messages"):
+        if m["topic"] not in ("probes", "probes-secondary"):
+            continue
+        for agent in {h["key"] for h in (m["headers"] or [])} & fleet:
+            want.add((m["topic"], m["partition"], m["offset"], agent)
+                     + _python_metadata(m, agent))
+    got = {tuple(r) for r in jobs.extract_dispatch_metadata(spark, tables).collect()}
+    assert got == want

@@ -1,7 +1,7 @@
 """Dispatch: probe messages are addressed, decoded, routed, TTL-filtered and repeated.
 
 The pipeline runs row by row with no shuffle. Each message row carries the list of fleet
-agents its header keys name (found against a broadcast one-row fleet list), the message is
+agents its header keys name (found against the fleet list, a size-checked scalar subquery), the message is
 decoded once in an Arrow task, and only then exploded into (message, agent) rows. Routing
 looks up a broadcast per-agent array of instances in list order and takes the first match
 with a higher-order ``filter``, so it also runs unchanged on a stream.
@@ -45,12 +45,17 @@ def fleet_list(agents: DataFrame) -> DataFrame:
     n = distinct.count()
     if n > BROADCAST_MAX_ROWS:
         raise ValueError(f"fleet of {n} agents exceeds the broadcast bound {BROADCAST_MAX_ROWS}")
-    return F.broadcast(distinct.agg(F.sort_array(F.collect_list("agent_id")).alias("_hf_fleet")))
+    return distinct.agg(F.sort_array(F.collect_list("agent_id")).alias("_hf_fleet"))
 
 
 def with_addressed_agents(messages: DataFrame, fleet: DataFrame) -> DataFrame:
-    """Add ``_hf_fleet`` and ``agents``: distinct fleet agents named by header keys."""
-    return (messages.crossJoin(fleet)
+    """Add ``_hf_fleet`` and ``agents``: distinct fleet agents named by header keys.
+
+    ``fleet`` is the one-row, size-checked fleet list of ``fleet_list``; it is attached to
+    every message as a scalar subquery, which Spark evaluates once per query and ships to
+    the tasks as a value.
+    """
+    return (messages.withColumn("_hf_fleet", fleet.select("_hf_fleet").scalar())
             .withColumn("agents", F.array_distinct(F.filter(
                 F.coalesce(F.col("headers.key"), F.array().cast("array<string>")),
                 lambda k: F.array_contains(F.col("_hf_fleet"), k)))))
@@ -254,7 +259,7 @@ def dispatch_dimensions(normalized: DataFrame, bound: DataFrame | None = None,
     if n > BROADCAST_MAX_ROWS:
         raise ValueError(f"fleet of {n} agents exceeds the broadcast bound {BROADCAST_MAX_ROWS}")
     fleet_df = routes.agg(F.sort_array(F.collect_list("agent_id")).alias("_hf_fleet"))
-    return F.broadcast(fleet_df), F.broadcast(routes)
+    return fleet_df, F.broadcast(routes)
 
 
 def dispatch_pairs(messages: DataFrame, normalized: DataFrame, all_agents: bool = False,

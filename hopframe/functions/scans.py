@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hopframe.session import BROADCAST_MAX_ROWS
+
 DEFAULT_BUCKET = 1 << 20
 
 
@@ -98,15 +100,21 @@ def with_row_number(df: DataFrame, out_col: str) -> DataFrame:
     """Add a dense 0-based row number in the DataFrame's partition order (file order).
 
     ``monotonically_increasing_id`` numbers rows inside each partition; a prefix sum over
-    the small per-partition row counts (one row per input partition) makes them dense.
+    the small per-partition row counts (one row per input partition) makes them dense. The
+    offsets are broadcast when the number of input partitions is within the broadcast bound,
+    else joined by a shuffle.
     """
+    parts = df.rdd.getNumPartitions()
     mid = F.monotonically_increasing_id()
     df = df.withColumn("_hf_mid", mid).withColumn(
         "_hf_pid", F.shiftright(F.col("_hf_mid"), 33))
     counts = df.groupBy("_hf_pid").agg(F.count("*").alias("_hf_n"))
     base = counts.withColumn("_hf_base", F.coalesce(F.sum("_hf_n").over(
         Window.orderBy("_hf_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (df.join(F.broadcast(base.select("_hf_pid", "_hf_base")), on="_hf_pid")
+    offsets = base.select("_hf_pid", "_hf_base")
+    if parts <= BROADCAST_MAX_ROWS:
+        offsets = F.broadcast(offsets)
+    return (df.join(offsets, on="_hf_pid")
             .withColumn(out_col, F.col("_hf_base")
                         + (F.col("_hf_mid") - F.shiftleft(F.col("_hf_pid"), 33)))
             .drop("_hf_mid", "_hf_pid", "_hf_base"))

@@ -68,3 +68,28 @@ def read_reply_messages(spark: SparkSession, source: str, topic: str = DEFAULT_R
                         **kwargs) -> DataFrame:
     """Scan the reply topic, batch or as a stream, into the message schema."""
     return read_messages(spark, source, parse_topics(topic), **kwargs)
+
+
+def read_message_dumps(spark: SparkSession, path: str, topic: str = DEFAULT_REPLY_TOPIC,
+                       glob: str | None = None) -> DataFrame:
+    """Raw message dumps (one message payload per file) in the message schema.
+
+    Files are read with Spark's ``binaryFile`` source; each becomes one message of ``topic``
+    with an empty key and no headers, partition 0, the file's modification time as its
+    timestamp, and offsets from 0 in path order. The path sort is a range-partitioned sort,
+    and the dense offsets come from per-partition counts, so no task holds all the files.
+    """
+    from hopframe.functions import scans
+
+    reader = spark.read.format("binaryFile")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    files = reader.load(path).select("path", "modificationTime", "content").orderBy("path")
+    numbered = scans.with_row_number(files, "offset")
+    header_type = schemas.MESSAGES["headers"].dataType
+    return numbered.select(
+        F.lit(b"").cast("binary").alias("key"), F.col("content").alias("value"),
+        F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
+        F.col("offset").cast("long").alias("offset"),
+        F.col("modificationTime").alias("timestamp"), F.lit(0).alias("timestampType"),
+        F.array().cast(header_type).alias("headers"))

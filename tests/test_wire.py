@@ -112,3 +112,23 @@ def test_greedy_bounds():
     assert replies._greedy_bounds(np.array([200, 200, 200]), 384) == [0, 1, 2]
     assert replies._greedy_bounds(np.array([100, 500, 100, 100]), 384) == [0, 1, 2]
     assert replies._greedy_bounds(np.array([192, 192, 1]), 384) == [0, 2]
+
+
+def test_reply_dumps_read_as_messages(spark, scratch):
+    frames = [r.frame for r in replies.encode_replies(
+        spark.createDataFrame([REPLY_ROW, REPLY_ROW], schemas.CAPTURES)).collect()]
+    # Two dump files made up for the test: two whole frames, and one frame cut short.
+    with open(f"{scratch}/a.bin", "wb") as f:
+        f.write(b"".join(frames))
+    with open(f"{scratch}/b.bin", "wb") as f:
+        f.write(frames[0][:50])
+    from hopframe.sources import messages as msg
+    dumps = msg.read_message_dumps(spark, scratch, glob="*.bin")
+    assert dumps.columns == schemas.MESSAGES.fieldNames()
+    assert [(r.offset, len(r.value)) for r in dumps.orderBy("offset").collect()] == [
+        (0, 2 * len(frames[0])), (1, 50)]
+    decoded = replies.decode_reply_messages(dumps).collect()
+    assert [(r.offset, r.frame_no, r.agentId) for r in decoded] == [(0, 0, "agent1"),
+                                                                      (0, 1, "agent1")]
+    quarantine = replies.reply_decode_quarantine(dumps).collect()
+    assert [(r.offset, r.reason, r.frames_kept) for r in quarantine] == [(1, "truncated", 0)]

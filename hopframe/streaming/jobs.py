@@ -8,6 +8,8 @@ functions, joined to static dimensions that are broadcast.
 
 from __future__ import annotations
 
+import functools
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,8 +91,15 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
 STATE_SCHEMA = T.StructType([T.StructField("sent", T.LongType())])
 
 
-def _track_group(key, pdfs, state):
-    """Emit progress rows of one measurement for one micro-batch, keeping the open run."""
+def _track_group(key, pdfs, state, idle_timeout_ms=None):
+    """Emit progress rows of one measurement for one micro-batch, keeping the open run.
+
+    With an idle timeout, a measurement that receives no row for that long is forgotten:
+    its open run is dropped and a later row starts from zero.
+    """
+    if state.hasTimedOut:
+        state.remove()
+        return
     frames = [p for p in pdfs if len(p)]
     if not frames:
         return
@@ -112,23 +121,30 @@ def _track_group(key, pdfs, state):
         state.remove()
     else:
         state.update((running,))
+        if idle_timeout_ms:
+            state.setTimeoutDuration(idle_timeout_ms)
     yield pd.DataFrame(out, columns=schemas.PROGRESS.fieldNames())
 
 
 def start_tracking(batch_outcomes: DataFrame, out_path: str, checkpoint: str,
-                   trigger: str | None = "availableNow"):
+                   trigger: str | None = "availableNow", idle_timeout_ms: int | None = None):
     """Measurement progress as keyed state, one status row per tracked message.
 
     Rows must arrive in offset order per measurement (one measurement stays in one
     partition of the outcome topic). Exact replays are dropped before the state update; a
-    measurement's state is removed when its end flag arrives.
+    measurement's state is removed when its end flag arrives, or, with
+    ``idle_timeout_ms``, after that long without a row (processing time), so measurements
+    whose last message was never sent do not keep state forever.
     """
     rows = (batch_outcomes.where(F.col("measurement_id").isNotNull())
             .select(*accounting.MEASUREMENT_KEY, *accounting.MESSAGE_KEY, "sent",
                     "end_of_measurement")
             .dropDuplicates())
+    timeout = (GroupStateTimeout.ProcessingTimeTimeout if idle_timeout_ms
+               else GroupStateTimeout.NoTimeout)
     progress = rows.groupBy(*accounting.MEASUREMENT_KEY).applyInPandasWithState(
-        _track_group, schemas.PROGRESS, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        functools.partial(_track_group, idle_timeout_ms=idle_timeout_ms), schemas.PROGRESS,
+        STATE_SCHEMA, "append", timeout)
     writer = (progress.writeStream.format("parquet").option("path", out_path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _start(writer, trigger)

@@ -92,3 +92,41 @@ def test_packet_counters_stream(spark, scratch):
         _move_in(more, source)
     latest = sj.latest_counters(spark, f"{scratch}/updates").first()
     assert (latest.packets_sent, latest.packets_failed) == (6, 4)
+
+
+class _State:
+    """A stand-in for Spark's GroupState, enough for the tracker's state handling."""
+
+    def __init__(self, value=None, timed_out=False):
+        self.value, self.hasTimedOut, self.timeout, self.removed = value, timed_out, None, False
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def remove(self):
+        self.value, self.removed = None, True
+
+    def setTimeoutDuration(self, ms):
+        self.timeout = ms
+
+
+def test_tracker_idle_timeout_forgets_open_run():
+    import pandas as pd
+    rows = pd.DataFrame([("a", 0, "m", "t", 0, 5, 3, False)],
+                        columns=["agent_id", "instance_id", "measurement_id", "topic",
+                                 "partition", "offset", "sent", "end_of_measurement"])
+    state = _State((4,))
+    out = list(sj._track_group(None, [rows], state, idle_timeout_ms=60_000))
+    assert out[0]["sent_probes"].tolist() == [7]
+    assert state.value == (7,) and state.timeout == 60_000
+    expired = _State((7,), timed_out=True)
+    assert list(sj._track_group(None, [], expired, idle_timeout_ms=60_000)) == []
+    assert expired.removed

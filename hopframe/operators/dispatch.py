@@ -342,14 +342,17 @@ def send_plan(probes: DataFrame) -> DataFrame:
         "probe.protocol")
 
 
-def dispatch_counters(pairs: DataFrame, probes: DataFrame) -> DataFrame:
-    """Per agent: probes read from accepted messages and probes filtered by reason."""
-    read = (pairs.where(F.col("disposition") == "accepted").groupBy("agent_id")
-            .agg(F.sum("n_probes").cast("long").alias("probes_read")))
-    filtered = probes.groupBy("agent_id").agg(
+def dispatch_counters(probes: DataFrame) -> DataFrame:
+    """Per agent: probes read from accepted messages and probes filtered by reason.
+
+    ``probes`` is ``routed_probes``: one row per probe of each accepted message (an
+    accepted message has at least one), so the probes read are its row count and one
+    aggregation, partial per task, gives all three counters.
+    """
+    return probes.groupBy("agent_id").agg(
+        F.count("*").alias("probes_read"),
         F.count_if(F.col("filter_reason") == "ttl_too_low").alias("filtered_ttl_too_low"),
         F.count_if(F.col("filter_reason") == "ttl_too_high").alias("filtered_ttl_too_high"))
-    return read.join(filtered, on="agent_id", how="full")
 
 
 def disposition_counts(pairs: DataFrame) -> DataFrame:

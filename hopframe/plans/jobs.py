@@ -228,7 +228,7 @@ def dispatch_probes(spark: SparkSession, tables: str) -> DataFrame:
     probes = dispatch.routed_probes(pairs)
     dispatch.send_plan(probes).write.parquet(f"{out}/plan")
     dispatch.triage(pairs).write.parquet(f"{out}/dispositions")
-    dispatch.dispatch_counters(pairs, probes).write.parquet(f"{out}/counters")
+    dispatch.dispatch_counters(probes).write.parquet(f"{out}/counters")
     pairs.unpersist()
     return spark.read.parquet(f"{out}/plan")
 
@@ -236,7 +236,7 @@ def dispatch_probes(spark: SparkSession, tables: str) -> DataFrame:
 def sender_counters(spark: SparkSession, tables: str) -> DataFrame:
     """Per agent: probes read and filtered, packets sent and failed."""
     pairs = _pairs(spark, tables)
-    counts = dispatch.dispatch_counters(pairs, dispatch.routed_probes(pairs))
+    counts = dispatch.dispatch_counters(dispatch.routed_probes(pairs))
     return accounting.sender_counters(counts, _t(spark, tables, "send_outcomes"))
 
 

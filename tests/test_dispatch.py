@@ -158,7 +158,7 @@ def test_triage_ttl_filter_and_packets(spark):
     assert [(r.seq, r.packet, r.ttl) for r in plan] == [(1, 1, 2), (1, 2, 2), (2, 1, 3),
                                                        (2, 2, 3)]
     assert plan[0].dst_addr == mapped("127.0.0.1") and plan[0].protocol == "ICMP"
-    counts = {r.agent_id: r for r in dispatch.dispatch_counters(pairs, probes).collect()}
+    counts = {r.agent_id: r for r in dispatch.dispatch_counters(probes).collect()}
     assert (counts["a"].probes_read, counts["a"].filtered_ttl_too_low,
             counts["a"].filtered_ttl_too_high) == (4, 1, 1)
     addressed = dispatch.address_messages(

@@ -126,15 +126,19 @@ PACKED_SCHEMA = T.StructType([
 
 
 def _greedy_bounds(sizes: np.ndarray, max_bytes: int) -> list[int]:
-    """Start index of each message: a message takes frames until the next would overflow."""
+    """Start index of each message: a message takes frames until the next would overflow.
+
+    Works one message at a time, not one frame: over the prefix sums of the sizes, a
+    binary search finds the last frame that still fits; a frame larger than the limit forms
+    a message alone.
+    """
+    ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
     starts = []
-    used = 0
-    for i, size in enumerate(sizes.tolist()):
-        if not starts or used + size > max_bytes:
-            starts.append(i)
-            used = size
-        else:
-            used += size
+    i, n = 0, len(sizes)
+    while i < n:
+        starts.append(i)
+        fit = int(np.searchsorted(ends, ends[i] + max_bytes, side="right")) - 1
+        i = max(fit, i + 1)
     return starts
 
 

@@ -1,4 +1,5 @@
 import numpy as np
+from hypothesis import given, settings, strategies as st
 
 from hopframe import schemas
 from hopframe.functions import addresses, wire
@@ -112,6 +113,25 @@ def test_greedy_bounds():
     assert replies._greedy_bounds(np.array([200, 200, 200]), 384) == [0, 1, 2]
     assert replies._greedy_bounds(np.array([100, 500, 100, 100]), 384) == [0, 1, 2]
     assert replies._greedy_bounds(np.array([192, 192, 1]), 384) == [0, 2]
+    assert replies._greedy_bounds(np.array([], dtype=np.int64), 384) == []
+
+
+def _greedy_by_frame(sizes, max_bytes):
+    starts, used = [], 0
+    for i, size in enumerate(sizes):
+        if not starts or used + size > max_bytes:
+            starts.append(i)
+            used = size
+        else:
+            used += size
+    return starts
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(1, 600), max_size=60), st.integers(48, 1000))
+def test_greedy_bounds_against_frame_by_frame_packing(sizes, max_bytes):
+    got = replies._greedy_bounds(np.array(sizes, dtype=np.int64), max_bytes)
+    assert got == _greedy_by_frame(sizes, max_bytes)
 
 
 def test_reply_dumps_read_as_messages(spark, scratch):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,27 +104,33 @@ def _track_group(key, pdfs, state, idle_timeout_ms=None):
     frames = [p for p in pdfs if len(p)]
     if not frames:
         return
-    rows = pd.concat(frames).sort_values(["topic", "partition", "offset"], kind="stable")
+    rows = (pd.concat(frames).sort_values(["topic", "partition", "offset"], kind="stable")
+            .reset_index(drop=True))
     running = state.get[0] if state.exists else 0
-    out = []
-    closed = False
     # Rows at the same position are peers: each sees the earlier positions plus itself.
-    for _, peers in rows.groupby(["topic", "partition", "offset"], sort=True):
-        for r in peers.itertuples(index=False):
-            out.append((r.agent_id, int(r.instance_id), r.measurement_id, r.topic,
-                        int(r.partition), int(r.offset), running + int(r.sent),
-                        bool(r.end_of_measurement)))
-        running += int(peers["sent"].sum())
-        closed = bool(peers["end_of_measurement"].any())
-        if closed:
-            running = 0
+    pos = rows.groupby(["topic", "partition", "offset"], sort=True).ngroup().to_numpy()
+    sent = rows["sent"].to_numpy(dtype=np.int64)
+    n_pos = int(pos.max()) + 1
+    pos_sent = np.zeros(n_pos, dtype=np.int64)
+    np.add.at(pos_sent, pos, sent)
+    pos_end = np.zeros(n_pos, dtype=bool)
+    np.logical_or.at(pos_end, pos, rows["end_of_measurement"].to_numpy(dtype=bool))
+    # A run ends at a position with an end flag; the open run carries the stored total.
+    run = np.concatenate([[0], np.cumsum(pos_end[:-1])])
+    before = pd.Series(pos_sent).groupby(run).cumsum().to_numpy() - pos_sent
+    before = before + np.where(run == 0, running, 0)
+    out = rows[["agent_id", "instance_id", "measurement_id", "topic", "partition", "offset"]]
+    out = out.assign(sent_probes=before[pos] + sent,
+                     is_complete=rows["end_of_measurement"].astype(bool))
+    closed = bool(pos_end[-1])
+    running = 0 if closed else int(before[-1] + pos_sent[-1])
     if closed:
         state.remove()
     else:
         state.update((running,))
         if idle_timeout_ms:
             state.setTimeoutDuration(idle_timeout_ms)
-    yield pd.DataFrame(out, columns=schemas.PROGRESS.fieldNames())
+    yield out[schemas.PROGRESS.fieldNames()]
 
 
 def start_tracking(batch_outcomes: DataFrame, out_path: str, checkpoint: str,

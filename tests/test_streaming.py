@@ -1,5 +1,7 @@
 import os
 
+from hypothesis import given, settings, strategies as st
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -130,3 +132,35 @@ def test_tracker_idle_timeout_forgets_open_run():
     expired = _State((7,), timed_out=True)
     assert list(sj._track_group(None, [], expired, idle_timeout_ms=60_000)) == []
     assert expired.removed
+
+
+def _track_by_row(rows, running):
+    """Reference: walk positions in order; peers see earlier positions plus themselves."""
+    out, closed = [], False
+    for p in sorted({r[0] for r in rows}):
+        peers = [r for r in rows if r[0] == p]
+        out += [(p, running + sent, end) for _, sent, end in peers]
+        running += sum(sent for _, sent, _ in peers)
+        closed = any(end for _, _, end in peers)
+        if closed:
+            running = 0
+    return sorted(out), (None if closed else running)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 9), st.booleans()),
+                min_size=1, max_size=25), st.integers(0, 50))
+def test_tracker_matches_row_by_row_runs(rows, carried):
+    import pandas as pd
+    frame = pd.DataFrame([("a", 0, "m", "t", 0, off, sent, end) for off, sent, end in rows],
+                         columns=["agent_id", "instance_id", "measurement_id", "topic",
+                                  "partition", "offset", "sent", "end_of_measurement"])
+    state = _State((carried,))
+    out = list(sj._track_group(None, [frame], state))[0]
+    got = sorted(zip(out["offset"].tolist(), out["sent_probes"].tolist(),
+                     out["is_complete"].tolist()))
+    want, left = _track_by_row(rows, carried)
+    assert got == want
+    assert (state.value is None) == (left is None)
+    if left is not None:
+        assert state.value == (left,)

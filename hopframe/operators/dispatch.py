@@ -1,10 +1,10 @@
 """Dispatch: probe messages are addressed, decoded, routed, TTL-filtered and repeated.
 
 The pipeline runs row by row with no shuffle. Each message row carries the list of fleet
-agents its header keys name (found against the fleet list, a size-checked scalar subquery), the message is
-decoded once in an Arrow task, and only then exploded into (message, agent) rows. Routing
-looks up a broadcast per-agent array of instances in list order and takes the first match
-with a higher-order ``filter``, so it also runs unchanged on a stream.
+agents its header keys name (found against the fleet list, a size-checked scalar subquery),
+the message is decoded once in an Arrow task, and only then exploded into (message, agent)
+rows. Routing looks up a broadcast per-agent array of instances in list order and takes the
+first match with a higher-order ``filter``, so it also runs unchanged on a stream.
 """
 
 from __future__ import annotations

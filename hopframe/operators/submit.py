@@ -111,8 +111,9 @@ def attach_headers(messages: DataFrame, headers: DataFrame, embed: bool = False,
     """Add ``headers``: target headers, then ``measurement_id`` if any, then the end flag.
 
     ``messages`` needs request_id and end_of_measurement; ``headers`` is ``target_headers``
-    (one row per request, sized by ``bound``, the requests table, when given). With ``embed`` the measurement id and the end flag (a JSON boolean) are also put inside
-    each target's JSON.
+    (one row per request, sized by ``bound``, the requests table, when given). With
+    ``embed`` the measurement id and the end flag (a JSON boolean) are also put inside each
+    target's JSON.
     """
     joined = messages.join(broadcast_if_small(headers, bound=bound), on="request_id",
                            how="inner")

@@ -135,7 +135,7 @@ def test_tracker_idle_timeout_forgets_open_run():
 
 
 def _track_by_row(rows, running):
-    """Reference: walk positions in order; peers see earlier positions plus themselves."""
+    """Row-by-row version: walk positions in order; peers see earlier positions and themselves."""
     out, closed = [], False
     for p in sorted({r[0] for r in rows}):
         peers = [r for r in rows if r[0] == p]

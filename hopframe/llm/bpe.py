@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import heapq
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -28,7 +28,9 @@ SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 SHORT_WORD = 48
-CACHE_WORDS = 400_000
+CACHE_PIECES = 400_000
+# A space before white space or at the end.
+WIDE_SPACE = regex.compile(r" (?:\p{White_Space}|$)")
 NO_MERGE = np.int64(1 << 40)
 
 ENCODED = T.StructType([
@@ -153,33 +155,77 @@ class MergeTable:
         return np.array([i for i in ids if i >= 0], "<u4").tobytes()
 
 
+class PieceCache(dict):
+    """Ids of text pieces seen before; ``learn`` finds those of many new pieces at once."""
+
+    def __init__(self, learn: Callable[[set], dict]):
+        super().__init__()
+        self.learn = learn
+
+    def ids(self, pieces: list) -> list[bytes]:
+        """The ids of each piece."""
+        found = list(map(self.get, pieces))
+        if None in found:
+            learned = self.learn({p for p, ids in zip(pieces, found) if ids is None})
+            found = [learned[p] if ids is None else ids for p, ids in zip(pieces, found)]
+            if len(self) + len(learned) > CACHE_PIECES:
+                self.clear()
+            self.update(learned)
+        return found
+
+    def joined(self, groups: Iterable[list]) -> list[bytes]:
+        """The ids of each group of pieces.
+
+        The pieces of all groups go through one flat list: millions of short lists would keep
+        Python's garbage collector busy.
+        """
+        pieces, bounds = [], [0]
+        for group in groups:
+            pieces += group
+            bounds.append(len(pieces))
+        found = self.ids(pieces)
+        return [found[a] if b - a == 1 else b"".join(found[a:b])
+                for a, b in zip(bounds, bounds[1:])]
+
+
 class Encoder:
     """Encodes texts to ids and decodes ids to texts, as the vocabulary's own library does."""
 
     def __init__(self, path: str):
         self.table = MergeTable(path)
-        self.cache: dict[str, bytes] = {}
+        self.words = PieceCache(self._merge)
+        self.pieces = PieceCache(self._split)
         self.stops = regex.compile("(" + "|".join(map(regex.escape, self.table.special)) + ")")
 
+    def _merge(self, words: set[str]) -> dict[str, bytes]:
+        raw = {w: w.encode("utf-8", "surrogatepass") for w in words}
+        ids = self.table.encode(set(raw.values()))
+        return {w: ids[b] for w, b in raw.items()}
+
+    def _split(self, pieces: set[str]) -> dict[str, bytes]:
+        order = list(pieces)
+        return dict(zip(order, self.words.joined(map(SPLIT.findall, order))))
+
+    def _cut(self, text: str) -> list[str]:
+        """Pieces of a text without special tokens.
+
+        A word always begins at a space that a visible character follows. So a text whose
+        spaces all stand alone is cut at them, and most pieces come from the cache.
+        """
+        if "\0" in text or WIDE_SPACE.search(text):
+            return SPLIT.findall(text)
+        return text.replace(" ", "\0 ").split("\0")
+
     def encode(self, texts: list) -> list[bytes]:
         """Ids per text, as little-endian unsigned 32-bit integers; null counts as empty."""
-        pieces = []
-        for text in texts:
-            words: list[str] = []
-            for i, part in enumerate(self.stops.split(text or "")):
-                words += [part] if i % 2 else SPLIT.findall(part)
-            pieces.append(words)
-        missing = set().union(*pieces) - self.cache.keys()
-        if missing:
-            if len(self.cache) + len(missing) > CACHE_WORDS:
-                self.cache.clear()
-                missing = set().union(*pieces)
-            raw = {w: w.encode() for w in missing}
-            ids = self.table.encode(set(raw.values()))
-            self.cache.update((w, ids[b]) for w, b in raw.items())
-            for content, i in self.table.special.items():
-                self.cache[content] = i.to_bytes(4, "little")
-        return [b"".join(map(self.cache.__getitem__, words)) for words in pieces]
+        out = self.pieces.joined(self._cut(t or "") for t in texts)
+        for row, text in enumerate(texts):
+            parts = self.stops.split(text) if text and "<|" in text else []
+            if len(parts) > 1:
+                ids = self.pieces.joined(map(self._cut, parts[::2]))
+                marks = [self.table.special[m].to_bytes(4, "little") for m in parts[1::2]]
+                out[row] = b"".join(i + m for i, m in zip(ids, [*marks, b""]))
+        return out
 
     def decode(self, ids: bytes) -> str:
         numbers = np.frombuffer(ids, "<u4").tolist()

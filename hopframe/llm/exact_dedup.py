@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from hopframe.llm.text import stored
 
-SPACES = " \t\n\x0b\x0c\r"
+SPACES = r"[\x20\x09-\x0D]+"
 INDEX_BUCKETS = 64
 
 
 def text_digest(text: str) -> Column:
     """SHA-256 of the text without spaces, tabs and line breaks; null counts as empty."""
-    squeezed = F.translate(F.coalesce(F.col(text), F.lit("")), SPACES, "")
+    squeezed = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), SPACES, "")
     return F.unhex(F.sha2(squeezed.cast("binary"), 256))
 
 

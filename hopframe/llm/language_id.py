@@ -7,7 +7,6 @@ language each, and the language with the most letters is the document's.
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -56,7 +55,6 @@ def script_table() -> np.ndarray:
     table = np.zeros(0x110000, np.uint8)
     for i, (begin, script) in enumerate(SCRIPT_STARTS):
         table[begin:begins[i + 1] if i + 1 < len(begins) else None] = script
-    assert table[ord("я")] == SCRIPT_STARTS[bisect_right(begins, ord("я")) - 1][1]
     return table
 
 
@@ -96,7 +94,8 @@ class LanguageModel:
     scripts: np.ndarray
 
     def word_scores(self, letters: Letters) -> np.ndarray:
-        scores = sums(self.trigrams[letters.trigram], letters.bounds)
+        scores = np.stack([sums(logs[letters.trigram], letters.bounds)
+                           for logs in self.trigrams], axis=1)
         return scores + self.scripts[letters.script]
 
 
@@ -114,7 +113,8 @@ def fit(texts: list[str], langs: list[str]) -> LanguageModel:
     used = scripts >= MIN_SCRIPT_SHARE * np.maximum(scripts.sum(axis=0), 1)
     used |= ~used.any(axis=1, keepdims=True)  # a script of no learned language excludes none
     logs = np.log(counts / counts.sum(axis=0))
-    return LanguageModel(languages, (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32),
+    return LanguageModel(languages, np.ascontiguousarray(
+        (logs - logs.mean(axis=1, keepdims=True)).T, np.float32),
                          np.where(used, 0.0, EXCLUDED))
 
 

@@ -9,7 +9,6 @@ full. What is left of it seeds the next window, so windows have no padding.
 from __future__ import annotations
 
 import os
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hopframe.llm.bpe import MergeTable
+from hopframe.llm.bpe import MergeTable, PieceCache
 from hopframe.llm.text import stored, with_text_results
 
 WINDOW = 4096
@@ -31,7 +30,6 @@ SHARD_TOKENS = 1 << 20
 # BM25 parameters. Terms found in more than this share of all documents tell nothing about
 # similarity and are not searched.
 K1, B, COMMON_SHARE = 1.2, 0.75, 0.1
-CACHE_CHUNKS = 400_000
 
 PIECES = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("start", T.LongType()),
@@ -49,7 +47,7 @@ class WordTokenizer:
     """
 
     PLAIN = regex.compile(r"[\x21-\x7E\xA1-\xAC\xAE-\xFF]+")
-    SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+    SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -58,34 +56,32 @@ class WordTokenizer:
         self.library.no_truncation()
         self.library.no_padding()
         self.table = MergeTable(path)
-        self.cache: dict[bytes, bytes] = {}
+        self.words = PieceCache(self._merge)
+        self.chunks = PieceCache(self._split)
 
-    def _learn(self, chunks: set[bytes]) -> None:
-        plain, other = {}, []
+    def _merge(self, words: set[str]) -> dict[str, bytes]:
+        ids = self.table.encode({w.encode() for w in words})
+        return {w: ids[w.encode()] for w in words}
+
+    def _split(self, chunks: set[bytes]) -> dict[bytes, bytes]:
+        plain, other = [], []
         for chunk in chunks:
             text = chunk.decode("utf-8", "replace")
-            if self.PLAIN.fullmatch(text) and "<|" not in text:
-                plain[chunk] = [w.encode() for w in self.SPLIT.findall(
-                    unicodedata.normalize("NFC", text).lower())]
-            else:
-                other.append((chunk, text))
-        ids = self.table.encode({w for words in plain.values() for w in words})
-        self.cache.update((c, b"".join(map(ids.__getitem__, w))) for c, w in plain.items())
+            fits = self.PLAIN.fullmatch(text) and "<|" not in text
+            (plain if fits else other).append((chunk, text))
+        # One pass over all plain chunks, a line each.
+        words = self.SPLIT.findall("\n".join([t for _, t in plain]).lower())
+        found = self.words.ids(words)
+        ends = [i for i, w in enumerate(words) if w == "\n"] + [len(words)]
+        out = {c: b"".join(found[a + 1:b]) for (c, _), a, b in zip(plain, [-1, *ends], ends)}
         encoded = self.library.encode_batch([t for _, t in other], add_special_tokens=False)
-        self.cache.update((c, np.array(e.ids, "<u4").tobytes())
-                          for (c, _), e in zip(other, encoded))
+        out.update((c, np.array(e.ids, "<u4").tobytes()) for (c, _), e in zip(other, encoded))
+        return out
 
     def encode(self, texts: list) -> list[bytes]:
         """Ids per text as little-endian unsigned 32-bit integers; null counts as empty."""
-        pieces = [(t or "").encode("utf-8", "surrogatepass").split() for t in texts]
-        chunks = set().union(*pieces)
-        missing = chunks - self.cache.keys()
-        if len(self.cache) + len(missing) > CACHE_CHUNKS:
-            self.cache.clear()
-            missing = chunks
-        if missing:
-            self._learn(missing)
-        return [b"".join(map(self.cache.__getitem__, p)) for p in pieces]
+        return self.chunks.joined((t or "").encode("utf-8", "surrogatepass").split()
+                                  for t in texts)
 
 
 @lru_cache(maxsize=2)
@@ -114,6 +110,7 @@ class TermCounter:
         self.slot = np.zeros(1 << 16, np.int64)
 
     def count(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ids = ids.astype(np.intp)
         top = int(ids.max(initial=0))
         if top >= len(self.slot):
             self.slot = np.zeros(2 * top, np.int64)

@@ -47,11 +47,10 @@ def features(texts: list, metadata: np.ndarray | None = None) -> Features:
     same[1:] = hashes[1:] == hashes[:-1]
     same[words.first[:-1][n_words > 0]] = False
     digit = (codes >= 48) & (codes <= 57)
-    kinds = np.stack([
-        is_letter, is_letter & (folded != codes), digit, space, codes == 10,
-        ~(is_letter | digit | space)], axis=1)
+    kinds = (is_letter, is_letter & (folded != codes), digit, space, codes == 10,
+             ~(is_letter | digit | space))
     length = np.maximum(np.diff(starts) - 1, 1)
-    counts = sums(kinds, starts)
+    counts = np.stack([sums(k, starts) for k in kinds], axis=1)
     letters = np.maximum(counts[:, 0], 1)
     per_word = np.maximum(n_words, 1)
     marks = counts[:, 5]
@@ -83,11 +82,13 @@ class FactorisationMachine:
         """Standardised dense values, sums of the feature vectors, and the raw score."""
         x = np.clip((f.dense - self.mean) / self.scale, -6, 6)
         n = np.maximum(np.diff(f.first), 1)[:, None]
-        v = self.word_factor[f.buckets]
-        total = sums(v, f.first) / n + x @ self.dense_factor
-        squares = sums(v * v, f.first) / (n * n) + (x * x) @ (self.dense_factor ** 2)
+        squared = (self.word_factor ** 2).sum(axis=1)
+        total = np.stack([sums(v[f.buckets], f.first) for v in self.word_factor.T], axis=1)
+        total = total / n + x @ self.dense_factor
+        squares = (sums(squared[f.buckets], f.first) / n[:, 0] ** 2
+                   + ((x * x) @ (self.dense_factor ** 2)).sum(axis=1))
         linear = sums(self.word_weight[f.buckets], f.first) / n[:, 0] + x @ self.dense_weight
-        return x, total, self.bias + linear + 0.5 * (total ** 2 - squares).sum(axis=1)
+        return x, total, self.bias + linear + 0.5 * ((total ** 2).sum(axis=1) - squares)
 
     def score(self, f: Features) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.parts(f)[2], -30, 30)))

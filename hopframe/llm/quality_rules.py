@@ -27,8 +27,7 @@ def _let(value: Column, body) -> Column:
 
 def text_words(text: str) -> Column:
     """The runs of characters other than spaces, tabs and line breaks; null has none."""
-    plain = F.translate(F.coalesce(F.col(text), F.lit("")), SPACES, " " * len(SPACES))
-    return F.array_remove(F.split(plain, " "), "")
+    return F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
 def repeated_window_words(words: str) -> Column:
@@ -38,10 +37,15 @@ def repeated_window_words(words: str) -> Column:
     closely: its (hash, position) pairs are sorted, so equal windows become neighbours, and
     the stretches that repeated windows cover are summed without counting a word twice.
     """
-    hashes = F.transform(F.col(words), lambda w: F.xxhash64(w))
-    windows = _let(hashes, lambda h: F.transform(
-        F.sequence(F.lit(1), F.size(h) - (NGRAM - 1)),
-        lambda i: F.xxhash64(*[F.get(h, i + (k - 1)) for k in range(NGRAM)])))
+    def paired(left: Column, right: Column, gap: int) -> Column:
+        """Hashes of each left value with the right value ``gap`` places on."""
+        n = F.size(right) - gap
+        return F.zip_with(F.slice(left, 1, n), F.slice(right, gap + 1, n),
+                          lambda a, b: F.xxhash64(a, b))
+
+    # Five words are two pairs and one more word.
+    windows = _let(F.transform(F.col(words), lambda w: F.xxhash64(w)), lambda h: _let(
+        paired(h, h, 1), lambda two: paired(paired(two, two, 2), h, NGRAM - 1)))
 
     def covered(keys: Column) -> Column:
         pairs = F.array_sort(F.transform(keys, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))

@@ -151,9 +151,12 @@ def find_words(mark: np.ndarray, starts: np.ndarray) -> Words:
 
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of ``values[bounds[i]:bounds[i + 1]]``, zero where a range is empty."""
-    total = np.zeros((len(values) + 1, *values.shape[1:]), dtype=np.float64)
-    np.cumsum(values, axis=0, out=total[1:])
-    return total[bounds[1:]] - total[bounds[:-1]]
+    out = np.zeros((len(bounds) - 1, *values.shape[1:]))
+    full = bounds[1:] > bounds[:-1]
+    if full.any():
+        out[full] = np.add.reduceat(values[:bounds[-1]], bounds[:-1][full], axis=0,
+                                    dtype=np.float64)
+    return out
 
 
 _MULTIPLIER = 0x9E3779B97F4A7C15

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +19,23 @@ BROADCAST_MAX_ROWS = 200_000
 MESSAGE_ARROW_BATCH_ROWS = 32
 
 
+@lru_cache(maxsize=1)
+def _local_dir() -> str:
+    return tempfile.mkdtemp(prefix="hopframe-")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Jobs never
-    fall back to a machine-local folder: on a cluster that would lose data with an executor.
+    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Where
+    neither is set, a session in local mode, which has no other machines, uses a temporary
+    folder; on a cluster that would lose data with an executor, so there it is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        path = _local_dir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"

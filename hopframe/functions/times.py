@@ -9,11 +9,12 @@ NS_PER_DAY = 86_400 * 10**9
 
 
 def floor_div(x: Column, n: int) -> Column:
-    """``floor(x / n)`` for a BIGINT ``x`` without going through floating point.
+    """``floor(x / n)`` for a BIGINT ``x`` in integer arithmetic.
 
-    ``x - pmod(x, n)`` is an exact multiple of ``n``, so rounding its quotient is exact.
+    ``x - pmod(x, n)`` is a multiple of ``n``, so its integer quotient is the floor.
     """
-    return F.round((x - F.pmod(x, F.lit(n))) / F.lit(n)).cast("long")
+    n = F.lit(n).cast("long")
+    return F.call_function("div", x - F.pmod(x, n), n)
 
 
 def utc_date(ns: Column) -> Column:

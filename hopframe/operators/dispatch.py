@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from hopframe import schemas
 from hopframe.functions import addresses, wire
 from hopframe.operators.replies import _binary_views
-from hopframe.session import BROADCAST_MAX_ROWS, broadcast_if_small, limit_arrow_batches
+from hopframe.session import broadcast_if_small
 
 KEYS = ["topic", "partition", "offset"]
 DISPOSITIONS = ["null_payload", "not_addressed", "decode_error", "no_probes", "unroutable",
@@ -39,26 +39,9 @@ def address_messages(messages: DataFrame, agents: DataFrame) -> DataFrame:
                      how="inner").select(*KEYS, "agent_id")
 
 
-def fleet_list(agents: DataFrame) -> DataFrame:
-    """A one-row DataFrame holding the fleet's agent ids as an array (size-checked)."""
-    distinct = agents.select("agent_id").distinct()
-    n = distinct.count()
-    if n > BROADCAST_MAX_ROWS:
-        raise ValueError(f"fleet of {n} agents exceeds the broadcast bound {BROADCAST_MAX_ROWS}")
-    return distinct.agg(F.sort_array(F.collect_list("agent_id")).alias("_hf_fleet"))
-
-
-def with_addressed_agents(messages: DataFrame, fleet: DataFrame) -> DataFrame:
-    """Add ``_hf_fleet`` and ``agents``: distinct fleet agents named by header keys.
-
-    ``fleet`` is the one-row, size-checked fleet list of ``fleet_list``; it is attached to
-    every message as a scalar subquery, which Spark evaluates once per query and ships to
-    the tasks as a value.
-    """
-    return (messages.withColumn("_hf_fleet", fleet.select("_hf_fleet").scalar())
-            .withColumn("agents", F.array_distinct(F.filter(
-                F.coalesce(F.col("headers.key"), F.array().cast("array<string>")),
-                lambda k: F.array_contains(F.col("_hf_fleet"), k)))))
+def named_agents(messages: DataFrame) -> DataFrame:
+    """One row per message and distinct header key; a join with the fleet leaves its agents."""
+    return messages.withColumn("agent_id", F.explode(F.array_distinct("headers.key")))
 
 
 # --------------------------------------------------------------------------- decoding
@@ -111,7 +94,6 @@ def with_decoded_probes(messages: DataFrame, decode_col: str | None = None) -> D
     than the frame it starts ('truncated') keeps the whole frames before it. Rows whose
     ``decode_col`` is false, and NULL values, are not decoded.
     """
-    limit_arrow_batches(messages.sparkSession)
     keep = [f.name for f in messages.schema.fields if f.name != "value"]
     spark_schema = T.StructType(
         [f for f in messages.schema.fields if f.name != "value"]
@@ -203,15 +185,14 @@ def instance_routes(normalized: DataFrame) -> DataFrame:
 def with_route(pairs: DataFrame, routes: DataFrame) -> DataFrame:
     """Add instance_id, use_source_ip, source_ip, route_error and the instance settings.
 
-    ``routes`` is ``instance_routes`` output, marked for broadcast by the caller after its
-    size check (``dispatch_dimensions``).
+    ``routes`` is ``instance_routes`` output; rows whose agent it lacks are dropped.
 
     (1) With a src_ip, the first instance in list order whose prefix of the address's own
     family is valid and contains it; the address is used. (2) Else the first instance with
     no prefix at all; no address is used. (3) Else 'outside_prefix' when an address was
     given, 'no_address' when not. This is first match, not longest prefix.
     """
-    df = pairs.join(routes, on="agent_id", how="left")
+    df = pairs.join(routes, on="agent_id", how="inner")
     df = addresses.with_ip_hex(df, "src_ip", "_hf_src")
     h4, h6 = F.col("_hf_src_hex4"), F.col("_hf_src_hex6")
 
@@ -246,54 +227,50 @@ def with_route(pairs: DataFrame, routes: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- pipeline
 
-def dispatch_dimensions(normalized: DataFrame, bound: DataFrame | None = None,
-                        extra_rows: int = 0):
-    """The broadcast sides of dispatch: (fleet list, per-agent routes).
+def fleet_routes(normalized: DataFrame, bound: DataFrame | None = None,
+                 extra_rows: int = 0) -> DataFrame:
+    """One row of routes per fleet agent, cached; broadcast if few, else joined by a shuffle.
 
-    Both come from the per-agent route table (one row per agent), which is cached. Its
-    size check counts ``bound`` plus ``extra_rows`` when given (the stored instance table
+    The size check counts ``bound`` plus ``extra_rows`` when given (the stored instance table
     and the extra fleet agents, which bound the number of agents), else the routes.
     """
-    routes = instance_routes(normalized).cache()
-    n = (routes if bound is None else bound).count() + extra_rows
-    if n > BROADCAST_MAX_ROWS:
-        raise ValueError(f"fleet of {n} agents exceeds the broadcast bound {BROADCAST_MAX_ROWS}")
-    fleet_df = routes.agg(F.sort_array(F.collect_list("agent_id")).alias("_hf_fleet"))
-    return fleet_df, F.broadcast(routes)
+    return broadcast_if_small(instance_routes(normalized).cache(), bound=bound,
+                              extra_rows=extra_rows)
 
 
 def dispatch_pairs(messages: DataFrame, normalized: DataFrame, all_agents: bool = False,
-                   top_level_fallback: bool = True, dimensions=None) -> DataFrame:
+                   top_level_fallback: bool = True, routes: DataFrame | None = None) -> DataFrame:
     """One row per (message, agent) with metadata, decoded probes, route and disposition.
 
-    With ``all_agents`` every fleet agent gets a row per message (the full triage);
-    otherwise only the agents a message addresses. Dispositions, first that applies:
-    null_payload, not_addressed, decode_error, no_probes, unroutable, accepted.
-    ``dimensions`` is the result of ``dispatch_dimensions`` when already built.
+    Only the agents a message addresses get a row; with ``all_agents`` the rest of the fleet
+    gets rows that hold no more than the disposition (the full triage). Dispositions, first
+    that applies: null_payload, not_addressed, decode_error, no_probes, unroutable, accepted.
+    ``routes`` is the result of ``fleet_routes`` when already built.
     """
-    fleet, routes = dispatch_dimensions(normalized) if dimensions is None else dimensions
-    m = with_addressed_agents(messages.select(*KEYS, "value", "headers"), fleet)
-    m = m.withColumn("_hf_decode", F.col("value").isNotNull() & (F.size("agents") > 0))
-    m = m.withColumn("value_null", F.col("value").isNull())
-    m = with_decoded_probes(m, decode_col="_hf_decode")
-    who = F.col("_hf_fleet") if all_agents else F.col("agents")
-    pairs = (m.withColumn("agent_id", F.explode(who))
-             .withColumn("addressed", F.array_contains("agents", F.col("agent_id")))
-             .drop("_hf_fleet", "_hf_decode"))
-    pairs = with_dispatch_metadata(pairs, top_level_fallback)
-    pairs = with_route(pairs, routes)
+    routes = fleet_routes(normalized) if routes is None else routes
+    messages = messages.select(*KEYS, "value", "headers").withColumn(
+        "value_null", F.col("value").isNull())
+    pairs = named_agents(with_decoded_probes(messages))
+    pairs = with_route(with_dispatch_metadata(pairs, top_level_fallback), routes)
     decode_failed = F.coalesce(F.col("decode_error").isin("bad_protocol", "bad_frame"),
                                F.lit(False))
     disposition = (F.when(F.col("value_null"), F.lit("null_payload"))
-                   .when(~F.col("addressed"), F.lit("not_addressed"))
                    .when(decode_failed, F.lit("decode_error"))
                    .when(F.col("n_probes") == 0, F.lit("no_probes"))
                    .when(F.col("route_error").isNotNull(), F.lit("unroutable"))
                    .otherwise(F.lit("accepted")))
-    return (pairs.withColumn("disposition", disposition)
-            .withColumn("n_probes", F.when(F.col("addressed") & ~F.col("value_null")
-                                           & ~decode_failed, F.col("n_probes"))
-                        .otherwise(F.lit(0))))
+    pairs = (pairs.withColumn("disposition", disposition)
+             .withColumn("n_probes", F.when(~F.col("value_null") & ~decode_failed,
+                                            F.col("n_probes")).otherwise(F.lit(0))))
+    if not all_agents:
+        return pairs
+    fleet = routes.agg(F.collect_list("agent_id")).scalar()
+    named = F.coalesce(F.col("headers.key"), F.array().cast("array<string>"))
+    others = messages.select(*KEYS, "value_null",
+                             F.explode(F.array_except(fleet, named)).alias("agent_id"))
+    return pairs.unionByName(others.withColumns({
+        "disposition": F.when(F.col("value_null"), F.lit("null_payload")).otherwise(
+            F.lit("not_addressed")), "n_probes": F.lit(0)}), allowMissingColumns=True)
 
 
 def triage(pairs: DataFrame) -> DataFrame:
@@ -355,12 +332,20 @@ def dispatch_counters(probes: DataFrame) -> DataFrame:
         F.count_if(F.col("filter_reason") == "ttl_too_high").alias("filtered_ttl_too_high"))
 
 
-def disposition_counts(pairs: DataFrame) -> DataFrame:
-    """Messages and probes per agent and disposition, not_addressed excluded."""
-    return (pairs.where(F.col("disposition") != "not_addressed")
-            .groupBy("agent_id", "disposition")
-            .agg(F.count("*").alias("n_messages"), F.sum("n_probes").cast("long")
-                 .alias("n_probes")))
+def disposition_counts(pairs: DataFrame, messages: DataFrame, agents: DataFrame) -> DataFrame:
+    """Messages and probes per agent and disposition, not_addressed excluded.
+
+    A message without a payload counts for every agent of the fleet, so those are counted
+    once and the number is given to each agent.
+    """
+    counts = (pairs.where(~F.col("disposition").isin("not_addressed", "null_payload"))
+              .groupBy("agent_id", "disposition")
+              .agg(F.count("*").alias("n_messages"), F.sum("n_probes").cast("long")
+                   .alias("n_probes")))
+    empty = messages.agg(F.count_if(F.col("value").isNull())).scalar()
+    return counts.unionByName(agents.select(
+        "agent_id", F.lit("null_payload").alias("disposition"), empty.alias("n_messages"),
+        F.lit(0).cast("long").alias("n_probes")).where(F.col("n_messages") > 0))
 
 
 def extra_fleet(spark, names: Iterable[str]) -> DataFrame:

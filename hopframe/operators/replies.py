@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from hopframe import schemas
 from hopframe.functions import times, wire
 from hopframe.operators.fleet import group_interfaces
-from hopframe.session import broadcast_if_small, limit_arrow_batches
+from hopframe.session import broadcast_if_small
 
 DEFAULT_MAX_BYTES = 990_000
 DEFAULT_WAIT_MS = 1000
@@ -193,19 +193,29 @@ def pack_replies(frames: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES,
     Rows without a frame (a reply with a missing field) or without a time are not packed.
 
     Each (agent, bucket) group is packed in one Arrow task; a group holds at most one
-    second of one agent's captures. Message numbers across buckets come from a prefix sum
-    over the small per-bucket message counts.
+    second of one agent's captures.
     """
-    spark = frames.sparkSession
-    limit_arrow_batches(spark)
+    return number_messages(pack_buckets(frames, max_bytes, wait_ms))
+
+
+def pack_buckets(frames: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES,
+                 wait_ms: int = DEFAULT_WAIT_MS) -> DataFrame:
+    """The messages of ``pack_replies``, numbered within their bucket only."""
     # A reply with a missing field has no frame, and one without a time has no bucket.
     frames = frames.where(F.col("frame").isNotNull() & F.col("time_received_ns").isNotNull())
     bucketed = frames.select(
         "agent_id", "time_received_ns", "frame",
         times.floor_div(F.col("time_received_ns"), wait_ms * 10**6).alias("bucket"))
-    packed = (bucketed.groupBy("agent_id", "bucket")
-              .applyInArrow(_pack_group(max_bytes), PACKED_SCHEMA)
-              .persist())
+    return (bucketed.groupBy("agent_id", "bucket")
+            .applyInArrow(_pack_group(max_bytes), PACKED_SCHEMA))
+
+
+def number_messages(packed: DataFrame) -> DataFrame:
+    """Number each agent's messages across buckets, by a prefix sum over counts per bucket.
+
+    ``packed`` is read twice. A caller that persists it can release it once it has written the
+    result.
+    """
     counts = packed.groupBy("agent_id", "bucket").agg(F.count("*").alias("_hf_n"))
     base = counts.withColumn("_hf_base", F.coalesce(F.sum("_hf_n").over(
         Window.partitionBy("agent_id").orderBy("bucket")
@@ -433,7 +443,6 @@ def decode_reply_stream(messages: DataFrame, with_frames: bool = True) -> DataFr
     end also has one status row (``frame_no`` NULL) with ``fault``, ``frames_kept`` and
     ``bad_bytes``.
     """
-    limit_arrow_batches(messages.sparkSession)
     return messages.select("topic", "partition", "offset", "value").mapInArrow(
         _decode_reply_batches(with_frames), DECODED_REPLY_SCHEMA)
 

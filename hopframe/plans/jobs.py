@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hopframe import schemas
 from hopframe.operators import accounting, analysis, dispatch, fleet, replies, submit, targets
-from hopframe.session import new_work_dir
+from hopframe.session import broadcast_if_small, new_work_dir
 from hopframe.sources import messages as msg
 from hopframe.sources import probe_files, sinks
 from hopframe.sources.tables import read_table, table_path
@@ -167,19 +167,19 @@ def address_messages(spark: SparkSession, tables: str, extra_agents=()) -> DataF
 
 def _pairs(spark, tables, all_agents=False, top_level_fallback=True):
     norm = normalized_instances(spark, tables)
-    dims = dispatch.dispatch_dimensions(norm, **_fleet_bound(spark, tables))
+    routes = dispatch.fleet_routes(norm, **_fleet_bound(spark, tables))
     return dispatch.dispatch_pairs(_probe_messages(spark, tables), norm,
                                    all_agents=all_agents, top_level_fallback=top_level_fallback,
-                                   dimensions=dims)
+                                   routes=routes)
 
 
 def extract_dispatch_metadata(spark: SparkSession, tables: str,
                               top_level_fallback: bool = True) -> DataFrame:
     """Per message and addressed fleet agent: source address and tracking fields."""
-    fleet_df = dispatch.fleet_list(fleet.fleet_agents(normalized_instances(spark, tables)))
-    m = dispatch.with_addressed_agents(
-        _probe_messages(spark, tables).select(*dispatch.KEYS, "headers"), fleet_df)
-    pairs = m.select(*dispatch.KEYS, "headers", F.explode("agents").alias("agent_id"))
+    agents = fleet.fleet_agents(normalized_instances(spark, tables)).select("agent_id").distinct()
+    messages = _probe_messages(spark, tables).select(*dispatch.KEYS, "headers")
+    pairs = dispatch.named_agents(messages).join(
+        broadcast_if_small(agents, **_fleet_bound(spark, tables)), "agent_id")
     out = dispatch.with_dispatch_metadata(pairs, top_level_fallback)
     return out.select(*dispatch.KEYS, "agent_id", "src_ip", "measurement_id",
                       "end_of_measurement")
@@ -203,7 +203,9 @@ def triage_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 def dispatch_disposition_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Messages and probes per agent and disposition (not_addressed excluded)."""
-    return dispatch.disposition_counts(_pairs(spark, tables))
+    agents = normalized_instances(spark, tables).select("agent_id").distinct()
+    return dispatch.disposition_counts(_pairs(spark, tables), _probe_messages(spark, tables),
+                                       agents)
 
 
 def filter_ttl(spark: SparkSession, tables: str) -> DataFrame:
@@ -224,7 +226,7 @@ def dispatch_probes(spark: SparkSession, tables: str) -> DataFrame:
     and agent, and the per-agent read and filtered counts. Returns the plan read back.
     """
     out = new_work_dir(spark, "dispatch")
-    pairs = _pairs(spark, tables).persist()
+    pairs = _pairs(spark, tables, all_agents=True).persist()
     probes = dispatch.routed_probes(pairs)
     dispatch.send_plan(probes).write.parquet(f"{out}/plan")
     dispatch.triage(pairs).write.parquet(f"{out}/dispositions")
@@ -299,11 +301,22 @@ def pack_replies(spark: SparkSession, tables: str, max_bytes: int = replies.DEFA
     return replies.pack_replies(frames, max_bytes, wait_ms)
 
 
+def _publish(captures: DataFrame, topic: str) -> str:
+    """Encode, pack and write captured replies; returns the path of the message log.
+
+    The delivery records lie beside the log, at the path with ``-deliveries`` added.
+    """
+    path = new_work_dir(captures.sparkSession, "reply-log")
+    buckets = replies.pack_buckets(replies.encode_replies(captures)).persist()
+    deliveries = sinks.write_reply_messages(replies.number_messages(buckets), path, topic)
+    deliveries.write.parquet(f"{path}-deliveries")
+    buckets.unpersist()
+    return path
+
+
 def write_reply_messages(spark: SparkSession, tables: str, topic: str = "replies") -> DataFrame:
     """Publish packed reply messages to a Parquet log and read it back."""
-    path = new_work_dir(spark, "reply-log")
-    deliveries = sinks.write_reply_messages(pack_replies(spark, tables), path, topic)
-    deliveries.write.parquet(f"{path}-deliveries")
+    path = _publish(_captures(spark, tables).where(F.col("capture_error").isNull()), topic)
     return spark.read.parquet(path).select("agent_id", "message_index", "key", "value", "topic")
 
 
@@ -320,11 +333,7 @@ def publish_replies(spark: SparkSession, tables: str, topic: str = "replies") ->
     valid = replies.filter_valid_replies(_captures(spark, tables),
                                          normalized_instances(spark, tables),
                                          **_fleet_bound(spark, tables))
-    merged = replies.merge_feeds(valid)
-    packed = replies.pack_replies(replies.encode_replies(merged))
-    path = new_work_dir(spark, "reply-log")
-    deliveries = sinks.write_reply_messages(packed, path, topic)
-    deliveries.write.parquet(f"{path}-deliveries")
+    path = _publish(replies.merge_feeds(valid), topic)
     return accounting.delivery_counters(spark.read.parquet(f"{path}-deliveries"))
 
 

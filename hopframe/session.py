@@ -1,4 +1,4 @@
-"""Session helpers: shared work folders, size-checked broadcasts and Arrow batch sizing."""
+"""Session helpers: shared work folders, size-checked broadcasts."""
 
 from __future__ import annotations
 
@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 # above it the join falls back to a shuffle join that Spark plans itself.
 BROADCAST_MAX_ROWS = 200_000
 
-# A message value can be a full 990,000-byte payload, so Arrow batches that carry message
-# values are kept to a few dozen rows.
-MESSAGE_ARROW_BATCH_ROWS = 32
-
 
 @lru_cache(maxsize=1)
 def _local_dir() -> str:
@@ -60,11 +56,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     """
     n = (df if bound is None else bound).count() + extra_rows
     return F.broadcast(df) if n <= max_rows else df
-
-
-def limit_arrow_batches(spark: SparkSession, rows: int = MESSAGE_ARROW_BATCH_ROWS) -> None:
-    """Cap Arrow batches so that an Arrow task never holds thousands of 1 MB payloads."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    current = int(spark.conf.get(key, "10000"))
-    if current <= 0 or current > rows:
-        spark.conf.set(key, str(rows))

@@ -26,7 +26,7 @@ _TRIM = r"(?U)^\s+|\s+$"
 
 def _uint(field, max_value: int):
     """Integer value of a decimal field (an optional '+' sign is accepted), or NULL."""
-    value = F.regexp_extract(field, r"^\+?([0-9]{1,20})\z", 1).try_cast("decimal(20,0)")
+    value = F.regexp_extract(field, r"^\+?0*([0-9]{1,20})\z", 1).try_cast("decimal(20,0)")
     return F.when(value <= max_value, value.cast("int"))
 
 

@@ -99,13 +99,18 @@ def write_message_log(messages: DataFrame, path: str, partitions: int = 4,
 
     Each record goes to log partition ``pmod(hash(partition key), partitions)``; rows are
     sorted by ``order_cols`` inside it, and ``offset`` rises in that order within each log
-    partition of this write.
+    partition, beginning after all offsets that the log already holds.
     """
+    fs, folder = _hadoop_fs(messages.sparkSession, path)
+    after = 0
+    if fs.exists(folder):
+        last = messages.sparkSession.read.parquet(path).agg(F.max("offset")).first()[0]
+        after = 0 if last is None else last + 1
     keyed = messages.withColumn("partition", F.pmod(F.hash("_hf_partition_key"),
                                                     F.lit(partitions)).cast("int"))
     laid = (keyed.repartition(partitions, "partition")
             .sortWithinPartitions("partition", *order_cols)
-            .withColumn("offset", F.monotonically_increasing_id())
+            .withColumn("offset", F.monotonically_increasing_id() + F.lit(after))
             .withColumn("timestamp", F.current_timestamp())
             .withColumn("timestampType", F.lit(0))
             .drop("_hf_partition_key"))

@@ -193,11 +193,13 @@ def _publish_batch(normalized_instances: DataFrame, log_path: str, topic: str, m
                    wait_ms: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         valid = replies.filter_valid_replies(batch, normalized_instances)
-        packed = replies.pack_replies(replies.encode_replies(valid), max_bytes, wait_ms)
-        packed = packed.withColumn("publish_batch", F.lit(batch_id).cast("long"))
+        buckets = replies.pack_buckets(replies.encode_replies(valid), max_bytes,
+                                       wait_ms).persist()
+        packed = replies.number_messages(buckets).withColumn("publish_batch", F.lit(batch_id).cast("long"))
         deliveries = sinks.write_reply_messages(packed, f"{log_path}/messages", topic)
         deliveries.withColumn("publish_batch", F.lit(batch_id).cast("long")).write.mode(
             "append").parquet(f"{log_path}/deliveries")
+        buckets.unpersist()
     return write
 
 

@@ -1,4 +1,5 @@
 import json
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -150,6 +151,12 @@ def test_triage_ttl_filter_and_packets(spark):
         (3, "a"): ("no_probes", 0), (3, "b"): ("not_addressed", 0),
         (4, "a"): ("not_addressed", 0), (4, "b"): ("not_addressed", 0),
     }
+    agents = spark.createDataFrame([("a",), ("b",)], "agent_id string")
+    addressed_only = dispatch.dispatch_pairs(_messages(spark, rows), norm)
+    counted = {(r.agent_id, r.disposition): r.n_messages for r in dispatch.disposition_counts(
+        addressed_only, _messages(spark, rows), agents).collect()}
+    assert counted == Counter((agent, d) for (_, agent), (d, _) in tri.items()
+                              if d != "not_addressed")
     probes = dispatch.routed_probes(pairs)
     reasons = [(r.seq, r.filter_reason) for r in
                dispatch.filter_ttl(probes).orderBy("seq").collect()]

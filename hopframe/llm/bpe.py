@@ -14,6 +14,7 @@ import heapq
 import json
 from collections.abc import Callable, Iterable
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import regex
@@ -164,14 +165,13 @@ class PieceCache(dict):
 
     def ids(self, pieces: list) -> list[bytes]:
         """The ids of each piece."""
-        found = list(map(self.get, pieces))
-        if None in found:
-            learned = self.learn({p for p, ids in zip(pieces, found) if ids is None})
-            found = [learned[p] if ids is None else ids for p, ids in zip(pieces, found)]
-            if len(self) + len(learned) > CACHE_PIECES:
+        new = set(filterfalse(self.__contains__, pieces))
+        if new:
+            if len(self) + len(new) > CACHE_PIECES:
                 self.clear()
-            self.update(learned)
-        return found
+                new = set(pieces)
+            self.update(self.learn(new))
+        return list(map(self.__getitem__, pieces))
 
     def joined(self, groups: Iterable[list]) -> list[bytes]:
         """The ids of each group of pieces.

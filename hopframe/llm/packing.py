@@ -46,7 +46,7 @@ class WordTokenizer:
     vocabulary's ranks, many at a time; the library itself encodes all others.
     """
 
-    PLAIN = regex.compile(r"[\x21-\x7E\xA1-\xAC\xAE-\xFF]+")
+    PLAIN = regex.compile(r"[\n\x21-\x7E\xA1-\xAC\xAE-\xFF]+")
     SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
 
     def __init__(self, path: str):
@@ -64,24 +64,27 @@ class WordTokenizer:
         return {w: ids[w.encode()] for w in words}
 
     def _split(self, chunks: set[bytes]) -> dict[bytes, bytes]:
-        plain, other = [], []
-        for chunk in chunks:
-            text = chunk.decode("utf-8", "replace")
-            fits = self.PLAIN.fullmatch(text) and "<|" not in text
-            (plain if fits else other).append((chunk, text))
-        # One pass over all plain chunks, a line each.
-        words = self.SPLIT.findall("\n".join([t for _, t in plain]).lower())
+        plain, other = list(chunks), []
+        lines = b"\n".join(plain).decode("utf-8", "replace")
+        if not self.PLAIN.fullmatch(lines) or "<|" in lines:
+            texts = {c: c.decode("utf-8", "replace") for c in plain}
+            other = [(c, t) for c, t in texts.items()
+                     if not self.PLAIN.fullmatch(t) or "<|" in t]
+            plain = list(chunks.difference(c for c, _ in other))
+            lines = b"\n".join(plain).decode()
+        words = self.SPLIT.findall(lines.lower())
         found = self.words.ids(words)
         ends = [i for i, w in enumerate(words) if w == "\n"] + [len(words)]
-        out = {c: b"".join(found[a + 1:b]) for (c, _), a, b in zip(plain, [-1, *ends], ends)}
+        out = {c: b"".join(found[a + 1:b]) for c, a, b in zip(plain, [-1, *ends], ends)}
         encoded = self.library.encode_batch([t for _, t in other], add_special_tokens=False)
         out.update((c, np.array(e.ids, "<u4").tobytes()) for (c, _), e in zip(other, encoded))
         return out
 
     def encode(self, texts: list) -> list[bytes]:
         """Ids per text as little-endian unsigned 32-bit integers; null counts as empty."""
-        return self.chunks.joined((t or "").encode("utf-8", "surrogatepass").split()
-                                  for t in texts)
+        raw = ((t or "").encode("utf-8", "surrogatepass") for t in texts)
+        # Case does not matter, except in the names of special tokens.
+        return self.chunks.joined((r if b"<|" in r else r.lower()).split() for r in raw)
 
 
 @lru_cache(maxsize=2)

@@ -149,21 +149,33 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", doc_id: st
     """Fit on about ``per_class`` documents of each label; None without labelled documents.
 
     ``labels`` holds the ids and 0/1 labels to learn from; rows without a label are ignored.
-    The sample is bounded, so it is fitted in one process.
+    Spark's tasks turn texts into features; only those of the bounded sample reach the driver,
+    two bytes a word, and are fitted there.
     """
     metadata = metadata or []
     chosen, counts = sample_per_class(labels.select(doc_id, label), doc_id, label, per_class)
-    rows = docs.select(doc_id, text, *metadata).join(
-        F.broadcast(chosen.withColumnRenamed(label, "_label")), doc_id).select(
-        text, "_label", *[F.col(c).cast("double") for c in metadata]).toPandas()
+    sample = docs.select(doc_id, text, *metadata).join(
+        F.broadcast(chosen.withColumnRenamed(label, "_label")), doc_id)
+
+    def make():
+        def run(texts: list, *values: list) -> list:
+            f = features(texts, np.array(values, dtype=float).T if values else None)
+            words = f.buckets.astype("<u2")
+            return [[words[i:j].tobytes() for i, j in zip(f.first[:-1], f.first[1:])],
+                    list(f.dense)]
+        return run
+    schema = T.StructType([T.StructField("_words", T.BinaryType()),
+                           T.StructField("_dense", T.ArrayType(T.DoubleType()))])
+    rows = with_text_results(sample, text, schema, make, ["_label"], metadata).toPandas()
     if rows.empty:
         return None
     y = rows["_label"].to_numpy(float)
     found = np.bincount(y.astype(int), minlength=2)
     weight = np.array([counts.get(k, 0) / max(found[k], 1) for k in (0, 1)])[y.astype(int)]
-    extra = rows[metadata].to_numpy(float) if metadata else None
-    return fit(features(rows[text].tolist(), extra), y, weight / weight.mean(),
-               metadata)
+    words = [np.frombuffer(w, "<u2") for w in rows["_words"]]
+    first = np.cumsum([0, *map(len, words)])
+    return fit(Features(np.concatenate(words).astype(np.int64), first,
+                        np.stack(rows["_dense"].to_list())), y, weight / weight.mean(), metadata)
 
 
 def score_quality(docs: DataFrame, model: FactorisationMachine | None, text: str = "text",

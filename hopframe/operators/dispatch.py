@@ -121,6 +121,18 @@ def _json_field_is(v: Column, field: str, type_name: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant")) == type_name
 
 
+def _strict_json(text: Column) -> Column:
+    """The one JSON value that ``text`` holds, or NULL.
+
+    ``try_parse_json`` ignores what follows a value. Inside brackets and inside braces, the
+    text parses both times to one value only if nothing follows it.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = named.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def with_dispatch_metadata(pairs: DataFrame, top_level_fallback: bool = True) -> DataFrame:
     """Add src_ip, measurement_id and end_of_measurement from the agent's own headers.
 
@@ -130,11 +142,13 @@ def with_dispatch_metadata(pairs: DataFrame, top_level_fallback: bool = True) ->
     ``measurement_id`` and a boolean ``end_of_measurement``. With ``top_level_fallback``,
     when the JSON gives no tracking fields the top-level ``measurement_id`` (UTF-8 text) and
     ``end_of_measurement`` ('true' is true, any other value false) headers are used.
+    Objects with repeated keys count as valid JSON, the last value of a key holding, where
+    ``spark.sql.variant.allowDuplicateKeys`` is true; by default Spark rejects them.
     """
     own = F.filter(F.coalesce("headers", F.array().cast(T.ArrayType(schemas.HEADER))),
                    lambda h: h["key"] == F.col("agent_id"))
     parsed = F.transform(own, lambda h: F.when(F.is_valid_utf8(h["value"].cast("string")),
-                                               F.try_parse_json(h["value"].cast("string"))))
+                                               _strict_json(h["value"].cast("string"))))
     df = pairs.withColumn("_hf_json", F.filter(parsed, lambda v: v.isNotNull()))
     last = F.try_element_at("_hf_json", F.lit(-1))
     tracked = F.try_element_at(F.filter("_hf_json", lambda v: _json_field_is(

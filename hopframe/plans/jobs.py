@@ -57,7 +57,18 @@ def group_interfaces(spark: SparkSession, tables: str) -> DataFrame:
 # ------------------------------------------------------------------ submit
 
 def read_probe_files(spark: SparkSession, tables: str) -> DataFrame:
-    """Typed probe rows of every probe file that reads cleanly."""
+    """Typed probe rows of every probe file that reads cleanly.
+
+    The first bad record of each other file is written as the table ``errors`` beside them.
+    """
+    out = new_work_dir(spark, "probe-files")
+    lines = _t(spark, tables, "probe_lines")
+    probe_files.file_errors(probe_files.check_probe_lines(lines)).write.parquet(f"{out}/errors")
+    _clean_probes(spark, tables).write.parquet(f"{out}/probes")
+    return spark.read.parquet(f"{out}/probes")
+
+
+def _clean_probes(spark, tables):
     return probe_files.read_probe_files(_t(spark, tables, "probe_lines"), mode="fail")
 
 
@@ -79,13 +90,13 @@ def validate_sources(spark: SparkSession, tables: str) -> DataFrame:
 
 def encode_probes(spark: SparkSession, tables: str) -> DataFrame:
     """The 48-byte frame of every probe of the clean probe files."""
-    return submit.encode_probes(read_probe_files(spark, tables)).select("file", "seq", "frame")
+    return submit.encode_probes(_clean_probes(spark, tables)).select("file", "seq", "frame")
 
 
 def _request_frames(spark, tables):
     requests = _t(spark, tables, "requests")
     ok = submit.valid_requests(requests)
-    return submit.request_frames(ok, submit.encode_probes(read_probe_files(spark, tables)),
+    return submit.request_frames(ok, submit.encode_probes(_clean_probes(spark, tables)),
                                  bound=requests)
 
 
@@ -108,33 +119,48 @@ def mark_measurement_end(spark: SparkSession, tables: str) -> DataFrame:
 
 def submit_probes(spark: SparkSession, tables: str, topic: str = submit.DEFAULT_TOPIC
                   ) -> DataFrame:
-    """The ordered, addressed probe messages a client publishes."""
-    messages, _ = submit.submit_probes(_t(spark, tables, "requests"),
-                                       _t(spark, tables, "probe_lines"), topic=topic)
+    """The ordered, addressed probe messages a client publishes.
+
+    Writes three tables into a fresh work folder: the rejected requests, the messages, and one
+    summary row per submitted request. Returns the messages read back.
+    """
+    out = new_work_dir(spark, "submission")
+    messages, rejected = _submission(spark, tables, topic)
+    rejected.write.parquet(f"{out}/rejections")
+    messages.write.parquet(f"{out}/messages")
+    messages = spark.read.parquet(f"{out}/messages")
+    submit.submission_summary(messages).write.parquet(f"{out}/summary")
     return messages
 
 
+def _submission(spark, tables, topic=submit.DEFAULT_TOPIC):
+    return submit.submit_probes(_t(spark, tables, "requests"), _t(spark, tables, "probe_lines"),
+                                topic=topic)
+
+
 def submission_rejections(spark: SparkSession, tables: str) -> DataFrame:
     """Requests that were not submitted, with the target error or bad probe record."""
-    _, rejected = submit.submit_probes(_t(spark, tables, "requests"),
-                                       _t(spark, tables, "probe_lines"))
-    return rejected
+    return _submission(spark, tables)[1]
 
 
 def attach_headers(spark: SparkSession, tables: str) -> DataFrame:
     """The headers of each submitted message."""
-    return submit_probes(spark, tables).select("request_id", "message_index", "headers")
+    return _submission(spark, tables)[0].select("request_id", "message_index", "headers")
 
 
 def submission_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per submitted request: topic, measurement id, messages and probes."""
-    return submit.submission_summary(submit_probes(spark, tables))
+    return submit.submission_summary(_submission(spark, tables)[0])
 
 
 def write_probe_messages(spark: SparkSession, tables: str, topics: str = "probes") -> DataFrame:
-    """Publish the submitted messages to a Parquet log and read the log back."""
+    """Publish the submitted messages to a Parquet log and read the log back.
+
+    The delivery records lie beside the log, at its path with ``-deliveries`` added.
+    """
     path = new_work_dir(spark, "probe-log")
-    sinks.write_probe_messages(submit_probes(spark, tables), path, topics)
+    deliveries = sinks.write_probe_messages(submit_probes(spark, tables), path, topics)
+    deliveries.write.parquet(f"{path}-deliveries")
     return spark.read.parquet(path).select("topic", "request_id", "message_index", "key",
                                            "value", "headers")
 

@@ -1,7 +1,7 @@
 """Probe CSV files: ``dst_addr,src_port,dst_port,ttl,protocol``, no header.
 
-The files arrive as a table of physical lines (``file``, ``line_no``, ``line``), which is how
-``spark.read.text`` plus the file name and a line number presents them. Empty lines are
+``read_lines`` turns files into a table of physical lines (``file``, ``line_no``, ``line``),
+which the other functions take. Empty lines are
 skipped; every other line is a record whose five fields are trimmed and all checked, not
 only those a later query reads. Record numbers count non-empty lines from 1 within a file.
 
@@ -14,16 +14,41 @@ Modes:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hopframe.functions import addresses, scans
+from hopframe.session import new_work_dir
 
 VALID_PROTOCOLS = ["UDP", "ICMP", "ICMPv6"]
 
 _TRIM = r"(?U)^\s+|\s+$"
 
 
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Lines of the files at ``path`` (files, folders or patterns), numbered from 1 per file.
+
+    ``file`` is the full path. Large files are read in blocks by many tasks: each line gets its
+    place within its block, to which the lines of the file's earlier blocks are added. The
+    lines are written to the shared folder first, since a second read could cut other blocks.
+    """
+    out = new_work_dir(spark, "probe-lines")
+    (spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+     .write.parquet(out))
+    lines = spark.read.parquet(out)
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "block").agg(
+        F.min("place").alias("first"), F.count("*").alias("n")).select(
+        "file", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1)
+        .alias("shift"))
+    return lines.join(blocks, ["file", "block"]).select(
+        "file", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+
+
 def _uint(field, max_value: int):
     """Integer value of a decimal field (an optional '+' sign is accepted), or NULL."""
     value = F.regexp_extract(field, r"^\+?0*([0-9]{1,20})\z", 1).try_cast("decimal(20,0)")

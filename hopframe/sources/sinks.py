@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from hopframe import schemas
 
+# The size of record that a Kafka broker accepts unless it is configured otherwise.
+MAX_RECORD_BYTES = 1_048_576
+
 # Tables written by this process. Expired partitions are only ever dropped from these.
 _TABLES_WRITTEN: set[str] = set()
 
@@ -93,72 +96,94 @@ def drop_expired_partitions(spark: SparkSession, path: str, as_of, days: int = 7
     return spark.createDataFrame(rows, "date date, n_rows bigint, dropped boolean")
 
 
-def write_message_log(messages: DataFrame, path: str, partitions: int = 4,
-                      order_cols: tuple[str, ...] = ()) -> None:
+def write_message_log(messages: DataFrame, path: str, key_cols: tuple[str, ...],
+                      order_cols: tuple[str, ...], partitions: int | None = None) -> None:
     """Append messages to a Parquet message log in Spark's Kafka schema plus id columns.
 
-    Each record goes to log partition ``pmod(hash(partition key), partitions)``; rows are
-    sorted by ``order_cols`` inside it, and ``offset`` rises in that order within each log
-    partition, beginning after all offsets that the log already holds.
+    Records of equal ``key_cols`` go to one log partition. There are as many partitions as the
+    session has shuffle partitions unless ``partitions`` says otherwise. Rows are sorted by
+    ``order_cols`` inside a partition, and ``offset`` rises in that order, beginning after all
+    offsets that the log already holds.
     """
-    fs, folder = _hadoop_fs(messages.sparkSession, path)
+    spark = messages.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fs, folder = _hadoop_fs(spark, path)
     after = 0
     if fs.exists(folder):
-        last = messages.sparkSession.read.parquet(path).agg(F.max("offset")).first()[0]
+        last = spark.read.parquet(path).agg(F.max("offset")).first()[0]
         after = 0 if last is None else last + 1
-    keyed = messages.withColumn("partition", F.pmod(F.hash("_hf_partition_key"),
-                                                    F.lit(partitions)).cast("int"))
-    laid = (keyed.repartition(partitions, "partition")
+    laid = (messages.withColumn("partition", F.pmod(F.hash(*key_cols), F.lit(n)).cast("int"))
+            .repartition(n, "partition")
             .sortWithinPartitions("partition", *order_cols)
             .withColumn("offset", F.monotonically_increasing_id() + F.lit(after))
             .withColumn("timestamp", F.current_timestamp())
-            .withColumn("timestampType", F.lit(0))
-            .drop("_hf_partition_key"))
+            .withColumn("timestampType", F.lit(0)))
     laid.write.mode("append").parquet(path)
 
 
+def _deliveries(messages: DataFrame, id_cols: list[str], fits, on: bool) -> DataFrame:
+    status = F.when(fits, F.lit("success")).otherwise(F.lit("failure")) if on else \
+        F.lit("skipped")
+    return messages.select(*id_cols, status.alias("status"),
+                           F.octet_length("value").cast("long").alias("message_bytes"),
+                           F.current_timestamp().alias("delivered_at"))
+
+
+def _write_kafka(messages: DataFrame, servers: str, options: dict | None) -> None:
+    (messages.write.format("kafka").option("kafka.bootstrap.servers", servers)
+     .options(**(options or {})).save())
+
+
 def write_probe_messages(messages: DataFrame, path: str | None = None, topics: str = "probes",
-                         partitions: int = 4, kafka_servers: str | None = None) -> None:
+                         partitions: int | None = None, kafka_servers: str | None = None,
+                         kafka_options: dict | None = None,
+                         max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """Publish probe messages to the first configured topic with an empty key.
 
     A submission's messages go to one partition in message_index order. With
-    ``kafka_servers`` the messages are written by Spark's Kafka sink (at-least-once);
-    otherwise to a Parquet log at ``path``.
+    ``kafka_servers`` the messages are written by Spark's Kafka sink (at-least-once), which
+    also gets ``kafka_options``, such as ``kafka.security.protocol``; otherwise to a Parquet
+    log at ``path``. A message of more than ``max_record_bytes`` would be refused by the
+    broker and fail the whole write, so it is left out. Returns the delivery records, one per
+    message: request_id, message_index, status ('success' or 'failure'), message_bytes,
+    delivered_at.
     """
     topic = [t.strip() for t in topics.split(",") if t.strip()][0]
-    out = messages.select(F.lit(b"").cast("binary").alias("key"), "value",
-                          F.lit(topic).alias("topic"), "headers", "request_id",
-                          "message_index", F.col("request_id").alias("_hf_partition_key"))
+    fits = F.coalesce(F.octet_length("value"), F.lit(0)) <= max_record_bytes
+    out = messages.where(fits).select(
+        F.lit(b"").cast("binary").alias("key"), "value", F.lit(topic).alias("topic"), "headers",
+        "request_id", "message_index")
     if kafka_servers:
-        (out.repartition("request_id").sortWithinPartitions("request_id", "message_index")
-         .select("key", "value", "topic", "headers")
-         .write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).save())
-        return
-    write_message_log(out, path, partitions, ("request_id", "message_index"))
+        _write_kafka(out.repartition("request_id")
+                     .sortWithinPartitions("request_id", "message_index")
+                     .select("key", "value", "topic", "headers"), kafka_servers, kafka_options)
+    else:
+        write_message_log(out, path, ("request_id",), ("request_id", "message_index"),
+                          partitions)
+    return _deliveries(messages, ["request_id", "message_index"], fits, True)
 
 
 def write_reply_messages(messages: DataFrame, path: str | None, topic: str = "replies",
-                         partitions: int = 4, kafka_servers: str | None = None) -> DataFrame:
+                         partitions: int | None = None, kafka_servers: str | None = None,
+                         kafka_options: dict | None = None,
+                         max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """Publish packed reply messages with an empty key and no headers.
 
-    With no ``path`` and no ``kafka_servers`` the sink is off: nothing is written. Returns
-    the delivery records, one per non-empty message: agent_id, status ('success' when
-    written, 'skipped' when the sink is off), message_bytes, delivered_at.
+    With no ``path`` and no ``kafka_servers`` the sink is off: nothing is written. Messages
+    of one agent spread over all partitions, so a busy agent does not fill one.
+    ``kafka_options`` and ``max_record_bytes`` are those of ``write_probe_messages``. Returns
+    the delivery records, one per non-empty message: agent_id, status ('success', 'failure'
+    when over the size limit, 'skipped' when the sink is off), message_bytes, delivered_at.
     """
     nonempty = messages.where(F.octet_length("value") > 0)
+    fits = F.octet_length("value") <= max_record_bytes
     header_type = "array<struct<key:string,value:binary>>"
-    out = nonempty.select(F.lit(b"").cast("binary").alias("key"), "value",
-                          F.lit(topic).alias("topic"), F.array().cast(header_type)
-                          .alias("headers"), "agent_id", "message_index",
-                          F.col("agent_id").alias("_hf_partition_key"))
-    status = "skipped"
+    out = nonempty.where(fits).select(
+        F.lit(b"").cast("binary").alias("key"), "value", F.lit(topic).alias("topic"),
+        F.array().cast(header_type).alias("headers"), "agent_id", "message_index")
     if kafka_servers:
-        (out.select("key", "value", "topic").write.format("kafka")
-         .option("kafka.bootstrap.servers", kafka_servers).save())
-        status = "success"
+        _write_kafka(out.select("key", "value", "topic"), kafka_servers, kafka_options)
     elif path:
-        write_message_log(out, path, partitions, ("agent_id", "message_index"))
-        status = "success"
-    return nonempty.select("agent_id", F.lit(status).alias("status"),
-                           F.octet_length("value").cast("long").alias("message_bytes"),
-                           F.current_timestamp().alias("delivered_at"))
+        ids = ("agent_id", "message_index")
+        write_message_log(out, path, ids, ids, partitions)
+    return _deliveries(nonempty, ["agent_id"], fits, bool(kafka_servers or path))

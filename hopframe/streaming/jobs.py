@@ -14,7 +14,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hopframe import schemas
@@ -89,14 +88,18 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
 
 # ------------------------------------------------------------------ tracking
 
-STATE_SCHEMA = T.StructType([T.StructField("sent", T.LongType())])
+# The last position of a measurement with its rows, and the packets of the open run before it.
+STATE_SCHEMA = ("topic string, partition int, offset bigint, before bigint, "
+                "sent array<bigint>, ended array<boolean>")
+POSITION = ["topic", "partition", "offset"]
 
 
-def _track_group(key, pdfs, state, idle_timeout_ms=None):
+def _track_group(key, pdfs, state, idle_timeout_ms=None, replay_ms=None):
     """Emit progress rows of one measurement for one micro-batch, keeping the open run.
 
-    With an idle timeout, a measurement that receives no row for that long is forgotten:
-    its open run is dropped and a later row starts from zero.
+    The rows of the last position come back from the state, so a repeat of one of them is
+    recognised and a new row at that position counts as their peer. Rows at earlier positions
+    are replays.
     """
     if state.hasTimedOut:
         state.remove()
@@ -104,54 +107,67 @@ def _track_group(key, pdfs, state, idle_timeout_ms=None):
     frames = [p for p in pdfs if len(p)]
     if not frames:
         return
-    rows = (pd.concat(frames).sort_values(["topic", "partition", "offset"], kind="stable")
+    columns = [*POSITION, "sent", "end_of_measurement"]
+    rows = pd.concat(frames)[columns].assign(known=False)
+    running = 0
+    if state.exists:
+        topic, partition, offset, running, sent, ended = state.get
+        last = pd.DataFrame({"topic": topic, "partition": partition, "offset": offset,
+                             "sent": list(sent), "end_of_measurement": list(ended),
+                             "known": True})
+        later = [(t, p, o) >= (topic, partition, offset)
+                 for t, p, o in zip(*(rows[c] for c in POSITION))]
+        rows = pd.concat([last, rows[later]])
+    rows = (rows.drop_duplicates(columns).sort_values(POSITION, kind="stable")
             .reset_index(drop=True))
-    running = state.get[0] if state.exists else 0
     # Rows at the same position are peers: each sees the earlier positions plus itself.
-    pos = rows.groupby(["topic", "partition", "offset"], sort=True).ngroup().to_numpy()
+    pos = rows.groupby(POSITION, sort=True).ngroup().to_numpy()
     sent = rows["sent"].to_numpy(dtype=np.int64)
+    end = rows["end_of_measurement"].to_numpy(dtype=bool)
     n_pos = int(pos.max()) + 1
     pos_sent = np.zeros(n_pos, dtype=np.int64)
     np.add.at(pos_sent, pos, sent)
     pos_end = np.zeros(n_pos, dtype=bool)
-    np.logical_or.at(pos_end, pos, rows["end_of_measurement"].to_numpy(dtype=bool))
+    np.logical_or.at(pos_end, pos, end)
     # A run ends at a position with an end flag; the open run carries the stored total.
     run = np.concatenate([[0], np.cumsum(pos_end[:-1])])
     before = pd.Series(pos_sent).groupby(run).cumsum().to_numpy() - pos_sent
     before = before + np.where(run == 0, running, 0)
-    out = rows[["agent_id", "instance_id", "measurement_id", "topic", "partition", "offset"]]
-    out = out.assign(sent_probes=before[pos] + sent,
-                     is_complete=rows["end_of_measurement"].astype(bool))
-    closed = bool(pos_end[-1])
-    running = 0 if closed else int(before[-1] + pos_sent[-1])
-    if closed:
-        state.remove()
-    else:
-        state.update((running,))
-        if idle_timeout_ms:
-            state.setTimeoutDuration(idle_timeout_ms)
-    yield out[schemas.PROGRESS.fieldNames()]
+    at_last = pos == n_pos - 1
+    state.update((*(rows[c].iloc[-1].item() if c != "topic" else rows[c].iloc[-1]
+                    for c in POSITION),
+                  int(before[-1]), sent[at_last].tolist(), end[at_last].tolist()))
+    keep_ms = replay_ms if pos_end[-1] else idle_timeout_ms
+    if keep_ms:
+        state.setTimeoutDuration(keep_ms)
+    out = rows[POSITION].assign(sent_probes=before[pos] + sent, is_complete=end,
+                                **dict(zip(accounting.MEASUREMENT_KEY, key)))
+    yield out.loc[~rows["known"].astype(bool), schemas.PROGRESS.fieldNames()]
 
 
 def start_tracking(batch_outcomes: DataFrame, out_path: str, checkpoint: str,
-                   trigger: str | None = "availableNow", idle_timeout_ms: int | None = None):
+                   trigger: str | None = "availableNow", idle_timeout_ms: int | None = None,
+                   replay_ms: int | None = None):
     """Measurement progress as keyed state, one status row per tracked message.
 
-    Rows must arrive in offset order per measurement (one measurement stays in one
-    partition of the outcome topic). Exact replays are dropped before the state update; a
-    measurement's state is removed when its end flag arrives, or, with
-    ``idle_timeout_ms``, after that long without a row (processing time), so measurements
-    whose last message was never sent do not keep state forever.
+    Rows must arrive in offset order per measurement (one measurement stays in one partition
+    of the outcome topic). The state of a measurement is its open run and last position, which
+    is enough to drop exact replays. A query that runs on should set both timeouts (processing
+    time): ``replay_ms`` after its end flag a measurement's state is removed, and after
+    ``idle_timeout_ms`` without a row an open measurement is forgotten, so that a later row
+    starts from zero. An ``availableNow`` run takes neither: Spark would keep starting empty
+    batches to look for expired state, and the run would not end.
     """
+    if trigger == "availableNow" and (idle_timeout_ms or replay_ms):
+        raise ValueError("timeouts need a trigger that keeps the query running")
+    timeout = (GroupStateTimeout.ProcessingTimeTimeout if idle_timeout_ms or replay_ms
+               else GroupStateTimeout.NoTimeout)
     rows = (batch_outcomes.where(F.col("measurement_id").isNotNull())
             .select(*accounting.MEASUREMENT_KEY, *accounting.MESSAGE_KEY, "sent",
-                    "end_of_measurement")
-            .dropDuplicates())
-    timeout = (GroupStateTimeout.ProcessingTimeTimeout if idle_timeout_ms
-               else GroupStateTimeout.NoTimeout)
+                    "end_of_measurement"))
     progress = rows.groupBy(*accounting.MEASUREMENT_KEY).applyInPandasWithState(
-        functools.partial(_track_group, idle_timeout_ms=idle_timeout_ms), schemas.PROGRESS,
-        STATE_SCHEMA, "append", timeout)
+        functools.partial(_track_group, idle_timeout_ms=idle_timeout_ms, replay_ms=replay_ms),
+        schemas.PROGRESS, STATE_SCHEMA, "append", timeout)
     writer = (progress.writeStream.format("parquet").option("path", out_path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _start(writer, trigger)
@@ -190,13 +206,13 @@ def latest_counters(spark: SparkSession, path: str) -> DataFrame:
 # ------------------------------------------------------------------ publish
 
 def _publish_batch(normalized_instances: DataFrame, log_path: str, topic: str, max_bytes: int,
-                   wait_ms: int):
+                   wait_ms: int, kafka: dict):
     def write(batch: DataFrame, batch_id: int) -> None:
         valid = replies.filter_valid_replies(batch, normalized_instances)
         buckets = replies.pack_buckets(replies.encode_replies(valid), max_bytes,
                                        wait_ms).persist()
-        packed = replies.number_messages(buckets).withColumn("publish_batch", F.lit(batch_id).cast("long"))
-        deliveries = sinks.write_reply_messages(packed, f"{log_path}/messages", topic)
+        deliveries = sinks.write_reply_messages(
+            replies.number_messages(buckets), f"{log_path}/messages", topic, **kafka)
         deliveries.withColumn("publish_batch", F.lit(batch_id).cast("long")).write.mode(
             "append").parquet(f"{log_path}/deliveries")
         buckets.unpersist()
@@ -206,14 +222,17 @@ def _publish_batch(normalized_instances: DataFrame, log_path: str, topic: str, m
 def start_publish(captures: DataFrame, normalized_instances: DataFrame, log_path: str,
                   checkpoint: str, topic: str = "replies",
                   max_bytes: int = replies.DEFAULT_MAX_BYTES,
-                  wait_ms: int = replies.DEFAULT_WAIT_MS, trigger: str | None = "1 second"):
+                  wait_ms: int = replies.DEFAULT_WAIT_MS, trigger: str | None = "1 second",
+                  kafka_servers: str | None = None, kafka_options: dict | None = None):
     """Validate, encode, pack and publish captured replies, flushing every second.
 
     Message numbers restart in each micro-batch; ``publish_batch`` on each delivery record
-    says which flush it belongs to. Kafka delivery is at-least-once.
+    says which flush it belongs to. Messages go to the Kafka cluster at ``kafka_servers``, at
+    least once, or without one to a Parquet log; delivery records always go to ``log_path``.
     """
+    kafka = {"kafka_servers": kafka_servers, "kafka_options": kafka_options}
     writer = (captures.writeStream
               .foreachBatch(_publish_batch(normalized_instances, log_path, topic, max_bytes,
-                                           wait_ms))
+                                           wait_ms, kafka))
               .option("checkpointLocation", checkpoint))
     return _start(writer, trigger)

@@ -172,3 +172,16 @@ def test_triage_ttl_filter_and_packets(spark):
         _messages(spark, rows), spark.createDataFrame([("a",), ("b",)], "agent_id string"))
     assert sorted((r.offset, r.agent_id) for r in addressed.collect()) == [
         (0, "a"), (0, "b"), (1, "a"), (2, "a"), (3, "a")]
+
+
+def test_headers_hold_exactly_one_json_value(spark):
+    # Made-up header values: whole JSON values, and values with something before or after.
+    good = '{"src_ip":"192.0.2.1"}'
+    texts = {good: "192.0.2.1", f" {good}\n": "192.0.2.1", '{"src_ip":1}': None, "7": None,
+             **{good + tail: "old" for tail in (" x", "]", "}", "] x", "} x", ",2", ',"w":3',
+                                                 good)}, "": "old", '{"src_ip"': "old"}
+    rows = [(i, "a", [("a", b'{"src_ip":"old"}'), ("a", t.encode())]) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(
+        rows, "i int, agent_id string, headers array<struct<key:string,value:binary>>")
+    got = {r.i: r.src_ip for r in dispatch.with_dispatch_metadata(df).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())

@@ -69,3 +69,21 @@ def test_mapped_text_equals_dotted(spark):
     lines = _lines(spark, {"f": ["::ffff:10.0.0.1,1,2,3,UDP", "10.0.0.1,1,2,3,UDP"]})
     out = probe_files.read_probe_files(lines).select(F.col("dst_addr")).collect()
     assert out[0].dst_addr == out[1].dst_addr == mapped("10.0.0.1")
+
+
+def test_read_lines_numbers_the_lines_of_split_files(spark, scratch):
+    files = {"large.csv": [f"10.0.{i // 250}.{i % 250},1,2,{i % 30},UDP" for i in range(5000)],
+             "small.csv": ["", "::1,1,2,3,ICMPv6"], "empty.csv": []}
+    for name, lines in files.items():
+        with open(f"{scratch}/{name}", "w") as f:
+            f.writelines(f"{line}\n" for line in lines)
+    key = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, "10000")
+    try:
+        lines = probe_files.read_lines(spark, scratch)
+    finally:
+        spark.conf.set(key, usual)
+    got = sorted((r.file.rsplit("/", 1)[1], r.line_no, r.line) for r in lines.collect())
+    assert got == [(f, i + 1, line) for f in sorted(files) for i, line in enumerate(files[f])]
+    assert probe_files.read_probe_files(lines).count() == 5001

@@ -1,5 +1,6 @@
 import os
 
+import pandas as pd
 from hypothesis import given, settings, strategies as st
 
 from pyspark.sql import Window
@@ -120,47 +121,54 @@ class _State:
         self.timeout = ms
 
 
-def test_tracker_idle_timeout_forgets_open_run():
-    import pandas as pd
-    rows = pd.DataFrame([("a", 0, "m", "t", 0, 5, 3, False)],
+def _outcomes(rows):
+    return pd.DataFrame([("a", 0, "m", "t", 0, *r) for r in rows],
                         columns=["agent_id", "instance_id", "measurement_id", "topic",
                                  "partition", "offset", "sent", "end_of_measurement"])
-    state = _State((4,))
-    out = list(sj._track_group(None, [rows], state, idle_timeout_ms=60_000))
-    assert out[0]["sent_probes"].tolist() == [7]
-    assert state.value == (7,) and state.timeout == 60_000
-    expired = _State((7,), timed_out=True)
-    assert list(sj._track_group(None, [], expired, idle_timeout_ms=60_000)) == []
-    assert expired.removed
 
 
-def _track_by_row(rows, running):
+def _feed(state, rows, **options):
+    return [r for out in sj._track_group(("a", 0, "m"), [_outcomes(rows)], state, **options)
+            for r in zip(out["offset"].tolist(), out["sent_probes"].tolist(),
+                         out["is_complete"].tolist())]
+
+
+def test_tracker_state_expires():
+    state = _State()
+    assert _feed(state, [(5, 3, False)], idle_timeout_ms=60_000) == [(5, 3, False)]
+    assert state.timeout == 60_000
+    assert _feed(state, [(6, 1, True)], replay_ms=9) == [(6, 4, True)]
+    assert state.timeout == 9
+    assert _feed(state, [(5, 3, False), (6, 1, True)]) == []
+    state.hasTimedOut = True
+    assert list(sj._track_group(("a", 0, "m"), [], state)) == [] and state.removed
+
+
+def _track_by_row(rows):
     """Row-by-row version: walk positions in order; peers see earlier positions and themselves."""
-    out, closed = [], False
+    out, running = [], 0
     for p in sorted({r[0] for r in rows}):
         peers = [r for r in rows if r[0] == p]
         out += [(p, running + sent, end) for _, sent, end in peers]
-        running += sum(sent for _, sent, _ in peers)
-        closed = any(end for _, _, end in peers)
-        if closed:
-            running = 0
-    return sorted(out), (None if closed else running)
+        running = 0 if any(r[2] for r in peers) else running + sum(r[1] for r in peers)
+    return sorted(out)
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 9), st.booleans()),
-                min_size=1, max_size=25), st.integers(0, 50))
-def test_tracker_matches_row_by_row_runs(rows, carried):
-    import pandas as pd
-    frame = pd.DataFrame([("a", 0, "m", "t", 0, off, sent, end) for off, sent, end in rows],
-                         columns=["agent_id", "instance_id", "measurement_id", "topic",
-                                  "partition", "offset", "sent", "end_of_measurement"])
-    state = _State((carried,))
-    out = list(sj._track_group(None, [frame], state))[0]
-    got = sorted(zip(out["offset"].tolist(), out["sent_probes"].tolist(),
-                     out["is_complete"].tolist()))
-    want, left = _track_by_row(rows, carried)
-    assert got == want
-    assert (state.value is None) == (left is None)
-    if left is not None:
-        assert state.value == (left,)
+@given(st.sets(st.tuples(st.integers(0, 9), st.integers(0, 5), st.booleans()), min_size=1),
+       st.lists(st.integers(0, 25), max_size=4), st.integers(0, 25))
+def test_tracker_matches_row_by_row_runs(rows, cuts, replayed):
+    # Batches are cut anywhere between two positions, and each repeats some earlier rows.
+    rows = sorted(rows)
+    state, got = _State(), []
+    bounds = sorted({0, len(rows), *(c for c in cuts if c < len(rows)
+                                     and (c == 0 or rows[c][0] != rows[c - 1][0]))})
+    for start, stop in zip(bounds, bounds[1:]):
+        got += _feed(state, rows[max(0, start - replayed):stop])
+    assert sorted(got) == _track_by_row(rows)
+
+
+def test_peers_may_arrive_in_separate_batches():
+    state = _State()
+    got = _feed(state, [(1, 2, False), (2, 3, False)]) + _feed(state, [(2, 4, False), (3, 1, True)])
+    assert got == [(1, 2, False), (2, 5, False), (2, 6, False), (3, 10, True)]

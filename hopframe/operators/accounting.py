@@ -89,8 +89,7 @@ def receiver_counters(captures_checked: DataFrame) -> DataFrame:
     """Per agent: replies received (valid or not), replies judged invalid, capture errors.
 
     ``captures_checked`` is every captures row, with ``valid`` set on replies (NULL on
-    capture errors), as made by ``replies.filter_valid_replies(keep_invalid=True)`` plus the
-    error rows.
+    capture errors), as made by ``replies.filter_valid_replies(keep_invalid=True)``.
     """
     received = F.col("capture_error").isNull()
     return captures_checked.groupBy("agent_id").agg(

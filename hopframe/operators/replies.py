@@ -73,20 +73,21 @@ def filter_valid_replies(captures: DataFrame, normalized_instances: DataFrame,
                          extra_rows: int = 0) -> DataFrame:
     """Captured replies that pass the integrity test of any instance on their interface.
 
-    Where the interface's first instance has integrity_check off, all replies pass. Replies
-    on an interface no instance uses are invalid. With ``keep_invalid`` every captured reply
-    is kept with a boolean ``valid`` column. The interface table is broadcast after a size
-    check that counts ``bound`` plus ``extra_rows`` when given (the stored instance table
-    and the extra fleet agents), else the interface table itself.
+    Where the interface's first instance has integrity_check off, all replies pass. Replies on an
+    interface no instance uses are invalid. With ``keep_invalid`` every row is kept, with a
+    boolean ``valid`` column that is NULL on capture errors. The interface table is broadcast
+    after a size check that counts ``bound`` plus ``extra_rows`` when given (the stored instance
+    table and the extra fleet agents), else the interface table itself.
     """
     interfaces = broadcast_if_small(group_interfaces(normalized_instances), bound=bound,
                                     extra_rows=extra_rows)
-    replies = captures.where(F.col("capture_error").isNull())
-    joined = replies.join(interfaces, on=["agent_id", "interface"], how="left")
+    captured = F.col("capture_error").isNull()
+    rows = captures if keep_invalid else captures.where(captured)
+    joined = rows.join(interfaces, on=["agent_id", "interface"], how="left")
     valid = (F.when(F.col("instance_ids").isNull(), F.lit(False))
              .when(~F.col("integrity_check"), F.lit(True))
              .otherwise(F.exists("instance_ids", is_valid)))
-    out = joined.withColumn("valid", F.coalesce(valid, F.lit(False))).drop(
+    out = joined.withColumn("valid", F.when(captured, F.coalesce(valid, F.lit(False)))).drop(
         "instance_ids", "integrity_check")
     return out if keep_invalid else out.where("valid").drop("valid")
 

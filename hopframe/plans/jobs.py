@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopframe import schemas
-from hopframe.operators import accounting, analysis, dispatch, fleet, replies, submit, targets
+from hopframe.operators import (accounting, analysis, dispatch, fleet, replies, routes, submit,
+                                targets)
 from hopframe.session import broadcast_if_small, new_work_dir
 from hopframe.sources import messages as msg
 from hopframe.sources import probe_files, sinks
@@ -302,13 +303,9 @@ def filter_valid_replies(spark: SparkSession, tables: str) -> DataFrame:
 
 def receiver_counters(spark: SparkSession, tables: str) -> DataFrame:
     """Per agent: replies received, judged invalid, and capture errors."""
-    caps = _captures(spark, tables)
-    checked = replies.filter_valid_replies(caps, normalized_instances(spark, tables),
-                                           keep_invalid=True, **_fleet_bound(spark, tables))
-    rows = checked.select("agent_id", "capture_error", "valid").unionByName(
-        caps.where(F.col("capture_error").isNotNull())
-        .select("agent_id", "capture_error", F.lit(None).cast("boolean").alias("valid")))
-    return accounting.receiver_counters(rows)
+    return accounting.receiver_counters(replies.filter_valid_replies(
+        _captures(spark, tables), normalized_instances(spark, tables), keep_invalid=True,
+        **_fleet_bound(spark, tables)))
 
 
 def encode_replies(spark: SparkSession, tables: str) -> DataFrame:
@@ -518,3 +515,31 @@ def probe_reply_match(spark: SparkSession, tables: str) -> DataFrame:
     pairs = _pairs(spark, tables)
     plan = dispatch.send_plan(dispatch.routed_probes(pairs))
     return analysis.probe_reply_match(plan, _t(spark, tables, "raw_replies"))
+
+
+def _traced(spark, tables):
+    """The traced replies in the stored table's columns, without those that are not stored."""
+    raw = _t(spark, tables, "traced_replies")
+    return replies.normalize_replies(raw, INSERTED_AT_NS).where(F.col("time_received_ns") >= 0)
+
+
+def hop_rtt_changes(spark: SparkSession, tables: str, threshold: int = 100) -> DataFrame:
+    """Days on which a hop's smallest round-trip time moved by more than 10 ms."""
+    return routes.hop_rtt_changes(_traced(spark, tables), threshold)
+
+
+def route_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Router addresses that appeared and disappeared at each hop since it last replied."""
+    return routes.route_changes(_traced(spark, tables))
+
+
+def load_balanced_hops(spark: SparkSession, tables: str) -> DataFrame:
+    """Hops at which several routers share the load, by flow or by packet."""
+    return routes.load_balanced_hops(_traced(spark, tables))
+
+
+def measurement_results(spark: SparkSession, tables: str) -> DataFrame:
+    """What each submitted campaign brought back, per request and agent."""
+    return routes.measurement_results(_t(spark, tables, "campaigns"),
+                                      _t(spark, tables, "campaign_lines"),
+                                      _traced(spark, tables))

@@ -67,6 +67,16 @@ def sender_counters_stream(spark: SparkSession, tables: str) -> DataFrame:
     return sj.latest_counters(spark, f"{out}/updates")
 
 
+def agent_counters_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Running receiver and delivery counters per agent over both streams."""
+    out = new_work_dir(spark, "agent-counters-stream")
+    sj.start_agent_counters(
+        stream_table(spark, tables, "captures"), stream_table(spark, tables, "deliveries"),
+        normalized_instances(spark, tables), f"{out}/updates",
+        f"{out}/checkpoint").awaitTermination()
+    return sj.latest_counters(spark, f"{out}/updates")
+
+
 def publish_replies_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Captured replies published continuously; the delivery records of the run."""
     out = new_work_dir(spark, "publish-stream")

@@ -28,12 +28,13 @@ _TRIM = r"(?U)^\s+|\s+$"
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Lines of the files at ``path`` (files, folders or patterns), numbered from 1 per file.
 
-    ``file`` is the full path. Large files are read in blocks by many tasks: each line gets its
-    place within its block, to which the lines of the file's earlier blocks are added. The
-    lines are written to the shared folder first, since a second read could cut other blocks.
+    ``file`` is the full path; folders are searched at any depth. Large files are read in blocks
+    by many tasks: each line gets its place within its block, to which the lines of the file's
+    earlier blocks are added. The lines are written to the shared folder first, since a second
+    read could cut other blocks.
     """
     out = new_work_dir(spark, "probe-lines")
-    (spark.read.text(path).select(
+    (spark.read.option("recursiveFileLookup", True).text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
@@ -94,10 +95,12 @@ def file_errors(checked: DataFrame) -> DataFrame:
 
 
 def read_probe_files(lines: DataFrame, mode: str = "fail",
-                     bucket_size: int = scans.DEFAULT_BUCKET) -> DataFrame:
+                     bucket_size: int = scans.DEFAULT_BUCKET,
+                     line_numbers: bool = False) -> DataFrame:
     """Typed probe rows of the files, ``seq`` from 0 in record order within each file.
 
-    ``dst_addr`` is 16 bytes with IPv4 mapped; repeated lines stay.
+    ``dst_addr`` is 16 bytes with IPv4 mapped; repeated lines stay. With ``line_numbers`` each
+    row also has its ``line_no``.
     """
     if mode not in ("fail", "drop", "quarantine"):
         raise ValueError(f"unknown mode {mode!r}")
@@ -113,10 +116,25 @@ def read_probe_files(lines: DataFrame, mode: str = "fail",
                                    bucket_size)
         seq = F.col("_hf_rank") - 1
     good = addresses.with_text_address(good, "addr_text", "dst_addr")
-    return good.select("file", seq.cast("long").alias("seq"), "dst_addr", "src_port",
+    line_no = ["line_no"] if line_numbers else []
+    return good.select("file", seq.cast("long").alias("seq"), *line_no, "dst_addr", "src_port",
                        "dst_port", "ttl", "protocol")
 
 
+def load_probe_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Probe rows of the good files in ``folder``, and the first bad record of each other file.
+
+    ``file`` is the path within the folder.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/") + "/"
+    # A file's path is a URL, in which "+" stands for itself.
+    path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    lines = read_lines(spark, folder).withColumn(
+        "file", F.substring(path, F.locate(root, path) + len(root), F.length(path)))
+    return (read_probe_files(lines, line_numbers=True), file_errors(check_probe_lines(lines)))
+
+
 def quarantine_probe_lines(lines: DataFrame,
                            bucket_size: int = scans.DEFAULT_BUCKET) -> DataFrame:
     """Every bad record with its file, record number, line number, reason and raw text."""

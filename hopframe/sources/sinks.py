@@ -8,6 +8,7 @@ files and Parquet row-group statistics skip data for time-bounded queries.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,6 +97,72 @@ def drop_expired_partitions(spark: SparkSession, path: str, as_of, days: int = 7
     return spark.createDataFrame(rows, "date date, n_rows bigint, dropped boolean")
 
 
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """Per date of a stored table: rows, files, and bytes in files."""
+    return (spark.read.parquet(path)
+            .groupBy("date", "_metadata.file_path", "_metadata.file_size")
+            .agg(F.count("*").alias("n")).groupBy("date")
+            .agg(F.sum("n").alias("n_rows"), F.count("*").cast("int").alias("files"),
+                 F.sum("file_size").alias("bytes")))
+
+
+def _finish_compaction(fs, root, jvm) -> None:
+    """Put in place the rewritten days of runs that stopped between their two renames."""
+    path = jvm.org.apache.hadoop.fs.Path
+    runs = path(root, "_compaction")
+    for run in fs.listStatus(runs) if fs.exists(runs) else []:
+        old = path(run.getPath(), "old")
+        for day in fs.listStatus(old) if fs.exists(old) else []:
+            name = day.getPath().getName()
+            new = path(path(run.getPath(), "new"), name)
+            if fs.exists(new) and not fs.exists(path(root, name)):
+                fs.rename(new, path(root, name))
+
+
+def compact_replies(spark: SparkSession, path: str, file_bytes: int = 256 << 20) -> DataFrame:
+    """Rewrite the days of a stored table that have more files than their size calls for.
+
+    A day gets one sorted file per ``file_bytes``; its rows stay as they are. All new files are
+    written before any day is touched. Then each old day moves to ``_compaction``, which readers
+    skip, and the new one takes its place. If a run stops between the two, the next one
+    completes the swap first. Old days are kept there until their owner deletes them. Nothing
+    else may write to the table meanwhile, and the file system must rename folders atomically.
+
+    Returns date, n_rows, files_before and files_after of every day.
+    """
+    fs, root = _hadoop_fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    _finish_compaction(fs, root, jvm)
+    before = [r.asDict() for r in _files(spark, path).collect()]
+    wanted = {r["date"]: -(-r["bytes"] // file_bytes) for r in before}
+    days = [r["date"] for r in before if r["files"] > wanted[r["date"]]]
+    if days:
+        run = f"{_norm(path)}/_compaction/{uuid.uuid4().hex}"
+        sizes = spark.createDataFrame([(d, wanted[d]) for d in days], "date date, _files long")
+        rows = spark.read.parquet(path).join(F.broadcast(sizes), "date")
+        parts = ["date"]
+        if "ingest_batch" in rows.columns:
+            # Streamed tables keep a folder per micro-batch; compacted rows belong to none.
+            rows = rows.withColumn("ingest_batch", F.lit(-1).cast("long"))
+            parts.append("ingest_batch")
+        part = F.pmod(F.xxhash64(*schemas.REPLY_TABLE_KEY), "_files")
+        (rows.withColumn("_part", part)
+         .repartition(sum(wanted[d] for d in days), "date", "_part").drop("_part", "_files")
+         .sortWithinPartitions(*parts, *schemas.REPLY_TABLE_KEY)
+         .write.partitionBy(*parts).parquet(f"{run}/new"))
+        hadoop_path = jvm.org.apache.hadoop.fs.Path
+        fs.mkdirs(hadoop_path(f"{run}/old"))
+        for name in (f"date={d}" for d in days):
+            for source, target in [(hadoop_path(root, name), hadoop_path(f"{run}/old/{name}")),
+                                   (hadoop_path(f"{run}/new/{name}"), hadoop_path(root, name))]:
+                if not fs.rename(source, target):
+                    raise OSError(f"cannot rename {source} to {target}")
+    after = {r["date"]: r["files"] for r in _files(spark, path).collect()}
+    return spark.createDataFrame(
+        [(r["date"], r["n_rows"], r["files"], after[r["date"]]) for r in before],
+        "date date, n_rows bigint, files_before int, files_after int")
+
+
 def write_message_log(messages: DataFrame, path: str, key_cols: tuple[str, ...],
                       order_cols: tuple[str, ...], partitions: int | None = None) -> None:
     """Append messages to a Parquet message log in Spark's Kafka schema plus id columns.

@@ -195,12 +195,39 @@ def start_packet_counters(send_outcomes: DataFrame, out_path: str, checkpoint: s
     return _start(writer, trigger)
 
 
+def start_agent_counters(captures: DataFrame, deliveries: DataFrame,
+                         normalized_instances: DataFrame, out_path: str, checkpoint: str,
+                         trigger: str | None = "availableNow", is_valid=None):
+    """Running receiver and delivery counters per agent, emitted in update mode per batch.
+
+    Both streams become rows of zeros and ones, so one aggregation keeps all totals.
+    ``is_valid`` is the integrity test of ``replies.filter_valid_replies``.
+    """
+    checked = replies.filter_valid_replies(
+        captures, normalized_instances, is_valid or replies.reply_is_well_formed,
+        keep_invalid=True)
+    captured = F.col("capture_error").isNull()
+    tests = {"received": captured, "invalid": captured & ~F.col("valid"), "errors": ~captured}
+    outcomes = {f"messages_{s}": F.col("status").eqNullSafe(s) for s in ["success", "failure"]}
+
+    def ones(rows, counted):
+        return rows.select("agent_id", *[counted.get(c, F.lit(False)).cast("long").alias(c)
+                                         for c in [*tests, *outcomes]])
+
+    totals = ones(checked, tests).unionByName(ones(deliveries, outcomes)).groupBy(
+        "agent_id").agg(*[F.sum(c).alias(c) for c in [*tests, *outcomes]])
+    writer = (totals.writeStream.outputMode("update")
+              .foreachBatch(_append_updates(out_path))
+              .option("checkpointLocation", checkpoint))
+    return _start(writer, trigger)
+
+
 def latest_counters(spark: SparkSession, path: str) -> DataFrame:
     """The latest emitted row per agent."""
     rows = spark.read.parquet(path)
-    return (rows.groupBy("agent_id")
-            .agg(F.max_by(F.struct("packets_sent", "packets_failed"), "batch_id").alias("c"))
-            .select("agent_id", "c.packets_sent", "c.packets_failed"))
+    counters = [c for c in rows.columns if c not in ("agent_id", "batch_id")]
+    return (rows.groupBy("agent_id").agg(F.max_by(F.struct(*counters), "batch_id").alias("c"))
+            .select("agent_id", "c.*"))
 
 
 # ------------------------------------------------------------------ publish

@@ -11,7 +11,8 @@ from hopframe.plans import jobs
 
 SQL_DIR = Path(jobs.__file__).parent / "sql"
 TABLES = ["instances", "requests", "probe_lines", "probe_messages", "batch_outcomes",
-          "send_outcomes", "captures", "reply_messages", "deliveries", "raw_replies"]
+          "send_outcomes", "captures", "reply_messages", "deliveries", "raw_replies",
+          "traced_replies"]
 
 
 def _norm(v):

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from hopframe.sources import probe_files
@@ -87,3 +89,19 @@ def test_read_lines_numbers_the_lines_of_split_files(spark, scratch):
     got = sorted((r.file.rsplit("/", 1)[1], r.line_no, r.line) for r in lines.collect())
     assert got == [(f, i + 1, line) for f in sorted(files) for i, line in enumerate(files[f])]
     assert probe_files.read_probe_files(lines).count() == 5001
+
+
+def test_folder_of_files_is_loaded_by_name(spark, scratch):
+    # Made-up files with each kind of line end; one has a bad record, one a name to be escaped.
+    texts = {"a/one.csv": b"10.0.0.1,1,2,3,UDP\r\n\r\n 10.0.0.2 ,1,2,3,UDP",
+             "a/b/two +%20.csv": b"10.0.0.3,1,2,3,ICMP\r10.0.0.3,1,2,3,ICMP\r",
+             "bad.csv": b"10.0.0.1,1,2,3,UDP\n\n10.0.0.1,1,2,3,TCP\n"}
+    for name, text in texts.items():
+        path = Path(scratch, "in", name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text)
+    probes, errors = probe_files.load_probe_folder(spark, f"{scratch}/in")
+    assert sorted((r.file, r.seq, r.line_no) for r in probes.collect()) == [
+        ("a/b/two +%20.csv", 0, 1), ("a/b/two +%20.csv", 1, 2),
+        ("a/one.csv", 0, 1), ("a/one.csv", 1, 3)]
+    assert [(r.file, r.error_record_no) for r in errors.collect()] == [("bad.csv", 2)]

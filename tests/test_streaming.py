@@ -172,3 +172,24 @@ def test_peers_may_arrive_in_separate_batches():
     state = _State()
     got = _feed(state, [(1, 2, False), (2, 3, False)]) + _feed(state, [(2, 4, False), (3, 1, True)])
     assert got == [(1, 2, False), (2, 5, False), (2, 6, False), (3, 10, True)]
+
+
+def test_agent_counters_continue_after_a_restart(spark, data_dir, scratch):
+    read = lambda t: spark.read.parquet(f"{data_dir}/sf0.001/{t}.parquet")
+    norm = fleet.normalize_instances(read("instances"), [])
+    tables = {"captures": read("captures"), "deliveries": read("deliveries")}
+    parts = {t: _split(df, f"{scratch}/{t}-parts", 3, ["agent_id"]) for t, df in tables.items()}
+    for some in (slice(0, 2), slice(2, 3)):
+        for t in tables:
+            _move_in(parts[t][some], f"{scratch}/{t}")
+        streams = [spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1)
+                   .parquet(f"{scratch}/{t}") for t, df in tables.items()]
+        sj.start_agent_counters(*streams, norm, f"{scratch}/updates",
+                                f"{scratch}/ckpt").awaitTermination()
+    got = {r.agent_id: tuple(r)[1:] for r in sj.latest_counters(spark, f"{scratch}/updates").collect()}
+    received = {r.agent_id: tuple(r)[1:] for r in accounting.receiver_counters(
+        replies.filter_valid_replies(tables["captures"], norm, keep_invalid=True)).collect()}
+    sent = {(r.agent_id, r.status): r.n_messages
+            for r in accounting.delivery_counters(tables["deliveries"]).collect()}
+    assert got == {a: (*received.get(a, (0, 0, 0)), sent.get((a, "success"), 0),
+                       sent.get((a, "failure"), 0)) for a in {*received, *(k[0] for k in sent)}}

@@ -219,7 +219,8 @@ def walk_reply_frames(buf: bytes):
 
     Returns ``(starts, reason, fault_pos)``: reason is None when the payload is whole,
     'truncated' when it ends inside a frame announced by its segment table, or 'junk' when
-    the bytes at ``fault_pos`` do not start a single-segment frame.
+    the bytes at ``fault_pos`` do not start a single-segment frame, or are too few for a
+    segment table.
     """
     n = len(buf)
     pos = 0
@@ -227,9 +228,7 @@ def walk_reply_frames(buf: bytes):
     while pos < n:
         rem = n - pos
         if rem < 8:
-            if rem >= 4 and struct.unpack_from("<I", buf, pos)[0] != 0:
-                return starts, "junk", pos
-            return starts, "truncated", pos
+            return starts, "junk", pos
         seg_minus_one, size = struct.unpack_from("<II", buf, pos)
         if seg_minus_one != 0:
             return starts, "junk", pos

@@ -99,9 +99,9 @@ def ip_links(raw: DataFrame) -> DataFrame:
            .withColumnRenamed("replySrcAddr", "far_addr"))
     pairs = (near.join(far, on=[*FLOW, "probeTtl"], how="inner")
              .where(F.col("near_addr") != F.col("far_addr")))
-    return pairs.groupBy("near_addr", "far_addr").agg(
-        F.count_distinct(F.struct(*FLOW)).alias("n_flows"),
-        F.count_distinct("agentId").alias("n_agents"))
+    flows = pairs.select("near_addr", "far_addr", *FLOW).distinct()
+    return flows.groupBy("near_addr", "far_addr").agg(
+        F.count("*").alias("n_flows"), F.count_distinct("agentId").alias("n_agents"))
 
 
 def rtt_quantiles(replies: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -148,8 +148,8 @@ def normalize_addresses(raw: DataFrame) -> DataFrame:
 PROTOCOL_NUMBERS = {"ICMP": 1, "UDP": 17, "ICMPv6": 58}
 
 
-def probe_reply_match(plan: DataFrame, raw: DataFrame) -> DataFrame:
-    """Match dispatched probes to the replies that quote them.
+def probe_reply_match(probes: DataFrame, raw: DataFrame) -> DataFrame:
+    """Match dispatched probes, each with its number of ``packets``, to the replies quoting them.
 
     A probe and a reply match on agent, destination, ports, TTL and IP protocol number.
     One row per key with the planned packets and the replies seen; status is 'matched',
@@ -159,8 +159,8 @@ def probe_reply_match(plan: DataFrame, raw: DataFrame) -> DataFrame:
     for name, number in PROTOCOL_NUMBERS.items():
         proto = F.when(F.col("protocol") == name, F.lit(number)).otherwise(proto)
     key = ["agent_id", "dst_addr", "src_port", "dst_port", "ttl", "protocol_number"]
-    probes = (plan.withColumn("protocol_number", proto)
-              .groupBy(*key).agg(F.count("*").alias("n_packets")))
+    probes = (probes.withColumn("protocol_number", proto)
+              .groupBy(*key).agg(F.sum("packets").alias("n_packets")))
     replies = (raw.select(F.col("agentId").alias("agent_id"),
                           F.col("probeDstAddr").alias("dst_addr"),
                           F.col("probeSrcPort").alias("src_port"),

@@ -318,11 +318,16 @@ def filter_ttl(probes: DataFrame) -> DataFrame:
                          "filter_reason")
 
 
+def kept_probes(probes: DataFrame) -> DataFrame:
+    """Probes that pass the TTL filter, with the number of ``packets`` to send, at least one."""
+    return probes.where(F.col("filter_reason").isNull()).withColumn(
+        "packets", F.greatest(F.col("packets"), F.lit(1)))
+
+
 def expand_packets(probes: DataFrame) -> DataFrame:
     """Kept probes repeated ``packets`` times, back to back, numbered from 1."""
-    kept = probes.where(F.col("filter_reason").isNull())
-    return kept.withColumn("packet", F.explode(F.sequence(
-        F.lit(1), F.greatest(F.col("packets"), F.lit(1)).cast("int"))))
+    return kept_probes(probes).withColumn("packet", F.explode(F.sequence(
+        F.lit(1), F.col("packets").cast("int"))))
 
 
 def send_plan(probes: DataFrame) -> DataFrame:

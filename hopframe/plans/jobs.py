@@ -513,8 +513,9 @@ def approx_distinct_destinations(spark: SparkSession, tables: str) -> DataFrame:
 def probe_reply_match(spark: SparkSession, tables: str) -> DataFrame:
     """Dispatched probes matched to the replies that quote them."""
     pairs = _pairs(spark, tables)
-    plan = dispatch.send_plan(dispatch.routed_probes(pairs))
-    return analysis.probe_reply_match(plan, _t(spark, tables, "raw_replies"))
+    probes = dispatch.kept_probes(dispatch.routed_probes(pairs)).select(
+        "agent_id", "packets", "probe.*")
+    return analysis.probe_reply_match(probes, _t(spark, tables, "raw_replies"))
 
 
 def _traced(spark, tables):

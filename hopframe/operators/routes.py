@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from hopframe.operators import submit
 from hopframe.operators.analysis import FLOW_OUT, PROTOCOL_NUMBERS
 from hopframe.operators.targets import expand_targets
-from hopframe.sources import probe_files
 
 HOP = [*FLOW_OUT, "probe_ttl"]
 ADDRESSES = ["reply_src_addr", "reply_dst_addr", "probe_src_addr", "probe_dst_addr"]
@@ -71,18 +70,18 @@ def load_balanced_hops(replies: DataFrame) -> DataFrame:
                                                   balancing.alias("balancing"))
 
 
-def measurement_results(requests: DataFrame, probe_lines: DataFrame,
-                        replies: DataFrame) -> DataFrame:
+def measurement_results(requests: DataFrame, probes: DataFrame, replies: DataFrame) -> DataFrame:
     """Probes, answers, replies and destinations reached, per submitted request and agent.
 
     A reply belongs to the latest request, submitted no later than the reply came, whose agent
     and probe it answers. Of the requests for one file and agent, each is the latest until the
     next one, so replies are joined to these spans; of several files with the same probe, the
-    one submitted last counts.
+    one submitted last counts. ``probes`` are those of the good probe files; they are read
+    twice, so they should be stored.
     """
     number = F.coalesce(*[F.when(F.col("protocol") == name, n)
                           for name, n in PROTOCOL_NUMBERS.items()])
-    probes = probe_files.read_probe_files(probe_lines).select(
+    probes = probes.select(
         "file", F.col("dst_addr").alias("probe_dst_addr"),
         F.col("src_port").alias("probe_src_port"), F.col("dst_port").alias("probe_dst_port"),
         F.col("ttl").alias("probe_ttl"), number.alias("probe_protocol")).distinct()

@@ -541,6 +541,7 @@ def load_balanced_hops(spark: SparkSession, tables: str) -> DataFrame:
 
 def measurement_results(spark: SparkSession, tables: str) -> DataFrame:
     """What each submitted campaign brought back, per request and agent."""
-    return routes.measurement_results(_t(spark, tables, "campaigns"),
-                                      _t(spark, tables, "campaign_lines"),
+    path = new_work_dir(spark, "campaign-probes")
+    probe_files.read_probe_files(_t(spark, tables, "campaign_lines")).write.parquet(path)
+    return routes.measurement_results(_t(spark, tables, "campaigns"), spark.read.parquet(path),
                                       _traced(spark, tables))

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 from hopframe.operators import routes
+from hopframe.sources import probe_files
 from tests.helpers import mapped
 
 START = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
@@ -50,7 +51,8 @@ def test_replies_go_to_the_latest_request_with_their_probe(spark):
     got = routes.measurement_results(
         spark.createDataFrame(requests, "request_id long, measurement_id string, agents string, "
                                         "probe_file string, submitted_at timestamp"),
-        spark.createDataFrame(lines, "file string, line_no long, line string"),
+        probe_files.read_probe_files(
+            spark.createDataFrame(lines, "file string, line_no long, line string")),
         spark.createDataFrame(replies, REPLY)).collect()
     assert sorted(tuple(r) for r in got) == sorted(
         (*key, w["m"], len(w["f"]), len(w["hit"]), w["n"], len({d for d, _ in w["f"]}),

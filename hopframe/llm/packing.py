@@ -1,9 +1,8 @@
 """Packing documents into training windows beside lexically similar ones.
 
 Token ids are stored once. Each shard of the stored table gets an inverted index with BM25
-weights, whose document frequencies come from the whole corpus. An unused document seeds a
-window; its best unused neighbours fill the rest, and the last one is cut where the window is
-full. What is left of it seeds the next window, so windows have no padding.
+weights, whose document frequencies come from the whole corpus. An unused document seeds a window; its best unused neighbours fill the rest, and the last one is cut
+where the window is full. What is left of it seeds the next window, so windows have no padding.
 """
 
 from __future__ import annotations
@@ -27,9 +26,11 @@ WINDOW = 4096
 END_ID = 2
 # One inverted index covers about this many tokens.
 SHARD_TOKENS = 1 << 20
-# BM25 parameters. Terms found in more than this share of all documents tell nothing about
-# similarity and are not searched.
-K1, B, COMMON_SHARE = 1.2, 0.75, 0.1
+K1, B = 1.2, 0.75
+# Terms in at least this share of a shard's documents have a weight stored for every document.
+DENSE_SHARE = 0.25
+# So many neighbours are sorted first; most windows need no more.
+FIRST_SORTED = 64
 
 PIECES = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("start", T.LongType()),
@@ -144,6 +145,11 @@ def document_frequencies(tokens: DataFrame) -> np.ndarray:
     return out
 
 
+def term_weight(n: np.ndarray, length: np.ndarray | int, mean_length: float) -> np.ndarray:
+    """BM25's factor for a term that occurs ``n`` times in a document of ``length`` tokens."""
+    return n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean_length))
+
+
 class Shard:
     """An inverted index with BM25 weights over some documents."""
 
@@ -152,25 +158,44 @@ class Shard:
         self.terms, counts = [], []
         for ids in docs:
             terms, n = counter.count(ids)
-            searched = idf[terms] > 0
-            self.terms.append(terms[searched])
-            counts.append(n[searched])
+            self.terms.append(terms)
+            counts.append(n)
         sizes = [len(t) for t in self.terms]
         term, n = np.concatenate(self.terms), np.concatenate(counts)
         doc = np.repeat(np.arange(len(docs)), sizes)
         length = np.repeat([len(d) for d in docs], sizes)
-        weight = idf[term] * n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean_length))
+        weight = idf[term] * term_weight(n, length, mean_length)
+        # Common terms are rows of a table, which are added faster than lists of documents.
+        found = np.bincount(term, minlength=len(idf))
+        common = np.flatnonzero(found >= max(DENSE_SHARE * len(docs), 1))
+        self.row = np.full(len(idf), -1)
+        self.row[common] = np.arange(len(common))
+        self.table = np.zeros((len(common), len(docs)))
+        dense = self.row[term] >= 0
+        self.table[self.row[term[dense]], doc[dense]] = weight[dense]
+        doc, weight, term = doc[~dense], weight[~dense], term[~dense]
         order = np.argsort(term, kind="stable")
         self.doc, self.weight, term = doc[order], weight[order], term[order]
         self.bounds = np.searchsorted(term, np.arange(len(idf) + 1))
 
-    def similar(self, doc: int) -> np.ndarray:
-        """All documents of the shard, best match for ``doc`` first."""
-        low, high = self.bounds[self.terms[doc]], self.bounds[self.terms[doc] + 1]
+    def scores(self, doc: int) -> np.ndarray:
+        """The BM25 score of each document of the shard for the terms of ``doc``."""
+        terms = self.terms[doc]
+        low, high = self.bounds[terms], self.bounds[terms + 1]
         size = high - low
         at = np.arange(size.sum()) + np.repeat(low - np.cumsum(size) + size, size)
-        scores = np.bincount(self.doc[at], self.weight[at], len(self.terms))
-        return np.argsort(-scores, kind="stable")
+        rows = self.row[terms]
+        return (np.bincount(self.doc[at], self.weight[at], len(self.terms))
+                + self.table[rows[rows >= 0]].sum(axis=0))
+
+    def similar(self, doc: int, among: np.ndarray) -> Iterator[int]:
+        """The documents ``among``, best match for ``doc`` first; the tail is sorted on demand."""
+        scores = self.scores(doc)[among]
+        limit = np.partition(scores, -FIRST_SORTED)[-FIRST_SORTED] if \
+            len(among) > FIRST_SORTED else -np.inf
+        for part in (scores >= limit, scores < limit):
+            at = np.flatnonzero(part)
+            yield from among[at[np.argsort(-scores[at], kind="stable")]].tolist()
 
 
 class Packer:
@@ -236,8 +261,7 @@ def pack_shard(names: list, docs: list[np.ndarray], idf: np.ndarray, mean_length
             position[doc] = packer.add(names[doc], docs[doc], position[doc])
         if not packer.used:
             continue
-        neighbours = index.similar(doc)
-        for other in neighbours[unused[neighbours]].tolist():
+        for other in index.similar(doc, np.flatnonzero(unused)):
             unused[other] = False
             position[other] = packer.add(names[other], docs[other], 0)
             if not packer.used:
@@ -263,7 +287,6 @@ def pack_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW,
     found = document_frequencies(tokens)
     size = tokens.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
     idf = np.log1p((n_docs - found + 0.5) / (found + 0.5))
-    idf[(found > COMMON_SHARE * n_docs) | (found < 2)] = 0.0
     mean_length = size / 4 / max(n_docs, 1)
     shared = spark.sparkContext.broadcast(idf)
 

@@ -154,6 +154,22 @@ def test_packing_covers_every_token(odd, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def topic_share(spark, texts, topics, **options):
+    """The average share of a window's tokens that its main topic holds."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = packing.pack_documents(docs, queries.vocabulary_file("word_bpe_49k.json"), window=64,
+                                  **options).toPandas()
+    rows["topic"] = [topics[d] for d in rows.doc_id]
+    size = rows.groupby(["sequence_id", "topic"])["length"].sum()
+    return (size.groupby("sequence_id").max() / size.groupby("sequence_id").sum()).mean()
+
+
+def test_windows_of_common_terms_hold_one_topic(spark):
+    # Made-up sentences; every word is in half of them.
+    texts = ["the cat and the dog sat here", "we buy old red cars for cash"] * 40
+    assert topic_share(spark, texts, [0, 1] * 40) > 0.9
+
+
 def test_viterbi_is_optimal():
     rng = np.random.default_rng(5)
     for _ in range(200):

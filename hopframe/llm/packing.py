@@ -1,7 +1,9 @@
 """Packing documents into training windows beside lexically similar ones.
 
-Token ids are stored once. Each shard of the stored table gets an inverted index with BM25
-weights, whose document frequencies come from the whole corpus. An unused document seeds a window; its best unused neighbours fill the rest, and the last one is cut
+Token ids are stored once. A tree of hyperplanes, grown on a sample of the corpus, then puts
+similar documents side by side, wherever they were stored. Each shard of that order gets an
+inverted index with BM25 weights, whose document frequencies come from the whole corpus. An
+unused document seeds a window; its best unused neighbours fill the rest, and the last one is cut
 where the window is full. What is left of it seeds the next window, so windows have no padding.
 """
 
@@ -25,12 +27,16 @@ from hopframe.llm.text import stored, with_text_results
 WINDOW = 4096
 END_ID = 2
 # One inverted index covers about this many tokens.
-SHARD_TOKENS = 1 << 20
+SHARD_TOKENS = 1 << 22
 K1, B = 1.2, 0.75
 # Terms in at least this share of a shard's documents have a weight stored for every document.
 DENSE_SHARE = 0.25
 # So many neighbours are sorted first; most windows need no more.
 FIRST_SORTED = 64
+# Documents are placed by random projections of their term weights to this many dimensions; the
+# tree is grown on about TREE_SAMPLE documents, down to LEAF_SAMPLE of them or TREE_DEPTH levels.
+DIMENSIONS = 128
+TREE_SAMPLE, LEAF_SAMPLE, TREE_DEPTH = 1 << 16, 8, 13
 
 PIECES = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("start", T.LongType()),
@@ -150,6 +156,102 @@ def term_weight(n: np.ndarray, length: np.ndarray | int, mean_length: float) ->
     return n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean_length))
 
 
+class Sketcher:
+    """Unit vectors whose products are large for documents that share weighty terms."""
+
+    def __init__(self, idf: np.ndarray, mean_length: float):
+        signs = np.random.default_rng(1).integers(0, 2, (len(idf), DIMENSIONS), np.int8)
+        self.rows = (2 * signs - 1) * np.sqrt(idf, dtype=np.float32)[:, None]
+        self.mean_length, self.counter = mean_length, TermCounter()
+
+    def sketch(self, docs: list[np.ndarray]) -> np.ndarray:
+        out = np.zeros((len(docs), DIMENSIONS), np.float32)
+        for i, ids in enumerate(docs):
+            terms, n = self.counter.count(ids)
+            out[i] = term_weight(n, len(ids), self.mean_length).astype(np.float32) @ \
+                self.rows[terms]
+        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+
+
+class PlacementTree:
+    """Hyperplanes that halve a sample again and again where it varies most.
+
+    The leaves, from left to right, are an order in which similar documents lie close together.
+    """
+
+    def __init__(self, sample: np.ndarray):
+        self.depth = min(TREE_DEPTH, max(len(sample) // LEAF_SAMPLE, 1).bit_length() - 1)
+        self.direction = np.zeros((1 << self.depth, DIMENSIONS), np.float32)
+        self.cut = np.zeros(1 << self.depth, np.float32)
+        self._grow(1, sample)
+
+    def _grow(self, node: int, rows: np.ndarray) -> None:
+        if node >= len(self.cut) or len(rows) < 2 * LEAF_SAMPLE:
+            return
+        centred = rows - rows.mean(axis=0)
+        spread = centred.T @ centred
+        axis = spread[np.argmax(np.diag(spread))]
+        for _ in range(20):
+            axis = spread @ (axis / max(np.linalg.norm(axis), 1e-20))
+        axis = axis / max(np.linalg.norm(axis), 1e-20)
+        along = rows @ axis
+        values = np.sort(along).astype(np.float64)
+        # The cut that sets the means of the two sides furthest apart, weighted by their sizes.
+        left = np.arange(1, len(values))
+        total = np.cumsum(values)
+        apart = (total[:-1] / left - (total[-1] - total[:-1]) / (len(values) - left)) ** 2 * \
+            left * (len(values) - left)
+        at = int(apart.argmax())
+        self.direction[node], self.cut[node] = axis, (values[at] + values[at + 1]) / 2
+        right = along > self.cut[node]
+        self._grow(2 * node, rows[~right])
+        self._grow(2 * node + 1, rows[right])
+
+    def leaves(self, rows: np.ndarray) -> np.ndarray:
+        """The leaf of each row, counted from the left."""
+        node = np.ones(len(rows), np.int64)
+        for _ in range(self.depth):
+            right = np.einsum("ij,ij->i", rows, self.direction[node]) > self.cut[node]
+            node = 2 * node + right
+        return node - (1 << self.depth)
+
+
+def side_by_side(tokens: DataFrame, n_docs: int, idf: np.ndarray, mean_length: float) -> DataFrame:
+    """The rows of ``tokens`` in an order that brings similar documents together.
+
+    Large groups of alike documents are split by id, so no task holds more than its share.
+    """
+    context = tokens.sparkSession.sparkContext
+    shared = context.broadcast(idf)
+
+    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        sketcher = Sketcher(shared.value, mean_length)
+        for batch in batches:
+            yield batch, sketcher.sketch([np.frombuffer(i.as_buffer(), "<u4")
+                                          for i in batch.column("ids")])
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in sketches(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary())],
+                                             names=["sketch"])
+
+    share = min(1.0, TREE_SAMPLE / max(n_docs, 1))
+    chosen = tokens.sample(share, seed=1) if share < 1 else tokens
+    found = chosen.select("ids").mapInArrow(sample, "sketch binary").toPandas()["sketch"]
+    tree = context.broadcast(PlacementTree(
+        np.frombuffer(b"".join(found), np.float32).reshape(-1, DIMENSIONS)))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, rows in sketches(batches):
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(tree.value.leaves(rows))],
+                names=["doc_id", "ids", "leaf"])
+
+    placed = tokens.select("doc_id", "ids").mapInArrow(place, "doc_id long, ids binary, leaf long")
+    order = ["leaf", F.xxhash64("doc_id")]
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("leaf")
+
+
 class Shard:
     """An inverted index with BM25 weights over some documents."""
 
@@ -270,8 +372,8 @@ def pack_shard(names: list, docs: list[np.ndarray], idf: np.ndarray, mean_length
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW,
-                   end_id: int = END_ID, doc_id: str = "doc_id",
-                   text: str = "text") -> DataFrame:
+                   end_id: int = END_ID, doc_id: str = "doc_id", text: str = "text",
+                   shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Pack all documents into sequences of ``window`` tokens.
 
     Returns one row per piece of a document: doc_id, start (tokens of the document before it),
@@ -306,7 +408,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW,
                 names.append(name)
                 held.append(np.frombuffer(ids.as_buffer(), "<u4"))
                 total += len(held[-1])
-                if total >= SHARD_TOKENS:
+                if total >= shard_tokens:
                     pack_shard(names, held, shared.value, mean_length, packer, counter)
                     yield rows()
                     names, held, total = [], [], 0
@@ -315,4 +417,4 @@ def pack_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW,
         packer.close()
         yield rows()
 
-    return tokens.mapInArrow(run, PIECES)
+    return side_by_side(tokens, n_docs, idf, mean_length).mapInArrow(run, PIECES)

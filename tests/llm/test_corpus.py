@@ -170,6 +170,15 @@ def test_windows_of_common_terms_hold_one_topic(spark):
     assert topic_share(spark, texts, [0, 1] * 40) > 0.9
 
 
+def test_similar_documents_meet_wherever_they_are_stored(spark):
+    # Made-up words, ten for each of 40 topics; a shard holds about one document of each topic.
+    rng = np.random.default_rng(7)
+    words = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 7)) for _ in range(400)]
+    topics = list(range(40)) * 20
+    texts = [" ".join(rng.choice(words[10 * t:10 * t + 10], 8)) for t in topics]
+    assert topic_share(spark, texts, topics, shard_tokens=1200) > 0.8
+
+
 def test_viterbi_is_optimal():
     rng = np.random.default_rng(5)
     for _ in range(200):

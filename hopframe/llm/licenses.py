@@ -3,11 +3,13 @@
 MinHash bands over overlapping text windows retrieve the notices a window may contain; exact
 containment of word shingles verifies them. A window is at most twice as long as its notice,
 so a notice with 0.8 of its shingles present has a resemblance of at least 0.36 to some window
-and shares one of the 16 single-hash bands with probability above 0.999.
+and shares one of the 16 single-hash bands with probability above 0.999. Notices too short for
+a shingle are compared whole.
 """
 
 from __future__ import annotations
 
+import pkgutil
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -22,8 +24,53 @@ SHINGLE = 5
 MIN_CONTAINMENT = 0.8
 BANDS = 16
 
-# Short notices that the licenses themselves, or common practice, ask authors to include.
+
+def _header(work: str, license: str, version: str) -> str:
+    """The notice that the GNU licenses ask authors to put at the start of each file."""
+    return (f"This {work} is free software: you can redistribute it and/or modify it under the "
+            f"terms of the GNU {license} as published by the Free Software Foundation, either "
+            f"version {version} of the License, or (at your option) any later version.")
+
+
+# Licenses whose whole text is searched too, as "<name>-text", or "-full" if that name is taken.
+TEXTS = ("Apache-2.0", "Artistic-1.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0",
+         "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0", "Unlicense")
+
+# Notices that the licenses themselves, or common practice, ask authors to include.
 NOTICES = {
+    "AGPL-3.0": "under the GNU Affero General Public License, version 3",
+    "AGPL-3.0-header": _header("program", "Affero General Public License", "3"),
+    "AGPL-3.0-title": "GNU Affero General Public License Version 3, 19 November 2007",
+    "All-rights-reserved": "All rights reserved.",
+    "Apache-2.0-header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you "
+                         "may not use this file except in compliance with the License.",
+    "Apache-2.0-short": "under the Apache License 2.0",
+    "BSD-short": "under the BSD License",
+    "BSD-2-Clause-short": "under the BSD 2-Clause License",
+    "BSD-3-Clause-short": "under the BSD 3-Clause License",
+    "CC-BY-4.0-name": "Creative Commons Attribution 4.0 International",
+    "CC-BY-NC-4.0-name": "Creative Commons Attribution-NonCommercial 4.0 International",
+    "CC-BY-NC-ND-4.0-name": "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+                            "International",
+    "CC-BY-NC-SA-4.0-name": "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+                            "International",
+    "CC-BY-ND-4.0-name": "Creative Commons Attribution-NoDerivatives 4.0 International",
+    "CC-BY-SA-4.0-name": "Creative Commons Attribution-ShareAlike 4.0 International",
+    "GPL": "under the GNU General Public License",
+    "GPL-2.0-only": "under the terms of the GNU General Public License version 2 as published "
+                    "by the Free Software Foundation",
+    "GPL-3.0-only": "under the terms of the GNU General Public License version 3 as published "
+                    "by the Free Software Foundation",
+    "GPL-2.0-header": _header("program", "General Public License", "2"),
+    "GPL-3.0-header": _header("program", "General Public License", "3"),
+    "LGPL": "under the GNU Lesser General Public License",
+    "LGPL-2.1": "under the GNU Lesser General Public License, version 2.1",
+    "LGPL-2.1-header": _header("library", "Lesser General Public License", "2.1"),
+    "LGPL-3.0": "under the GNU Lesser General Public License, version 3",
+    "LGPL-3.0-header": _header("program", "Lesser General Public License", "3"),
+    "MIT-short": "under the MIT License",
+    "MPL-2.0-short": "under the Mozilla Public License 2.0",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, "
            "are permitted provided that the following conditions are met",
@@ -42,6 +89,9 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, "
                "v. 2.0.",
 }
+for _name in TEXTS:
+    _key = f"{_name}-full" if f"{_name}-text" in NOTICES else f"{_name}-text"
+    NOTICES[_key] = pkgutil.get_data(__package__, f"license_texts/{_name}.txt").decode().strip()
 
 RESULTS = T.StructType([T.StructField("matches", T.ArrayType(T.StructType([
     T.StructField("license", T.StringType()), T.StructField("start", T.LongType()),
@@ -56,44 +106,102 @@ class Shingles:
     text_of: np.ndarray
     start: np.ndarray
     end: np.ndarray
-    base: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> Shingles:
+        return Shingles(self.hashes[chosen], self.text_of[chosen], self.start[chosen],
+                        self.end[chosen])
 
 
-def read_shingles(texts: list, size: int = SHINGLE) -> Shingles:
-    """Shingles of neighbouring words (letters and digits, in lower case) within each text."""
+def read_shingles(texts: list, sizes: tuple[int, ...] = (SHINGLE,)) -> list[Shingles]:
+    """Per size, the shingles of neighbouring words (letters and digits, in lower case)."""
     codes, starts = code_points(texts)
     letter, lower = unicode_tables()
     words = find_words(letter[codes] | ((codes >= 48) & (codes <= 57)), starts)
     h = word_hashes(lower[codes], words)
-    n = max(len(h) - size + 1, 0)
-    joined = np.zeros(n, np.uint64)
-    for k in range(size):
-        joined = joined * np.uint64(0x9E3779B97F4A7C15) + h[k:k + n]
     text_of = words.text_of
-    inside = np.flatnonzero(text_of[:n] == text_of[size - 1:size - 1 + n])
-    return Shingles(mix(joined[inside]), text_of[inside], words.start[inside],
-                    words.end[inside + size - 1], starts)
+    out = []
+    for size in sizes:
+        n = max(len(h) - size + 1, 0)
+        joined = np.zeros(n, np.uint64)
+        for k in range(size):
+            joined = joined * np.uint64(0x9E3779B97F4A7C15) + h[k:k + n]
+        inside = np.flatnonzero(text_of[:n] == text_of[size - 1:size - 1 + n])
+        base = starts[text_of[inside]]
+        out.append(Shingles(mix(joined[inside]), text_of[inside], words.start[inside] - base,
+                            words.end[inside + size - 1] - base))
+    return out
+
+
+def densest(at: np.ndarray, hashes: np.ndarray, window: int, least: float) -> list[
+        tuple[int, int, int]]:
+    """Disjoint windows with at least ``least`` distinct hashes: first and last hit, and count.
+
+    ``at`` holds the ascending positions of the hits. Of overlapping windows, the one with the
+    most distinct hashes stays, and the first of equals.
+    """
+    stops = np.searchsorted(at, at + window).tolist()
+    if not len(at) or len(np.unique(hashes)) < least:
+        return []
+    inside: dict[int, int] = {}
+    keys, distinct, stop = hashes.tolist(), [], 0
+    for i, key in enumerate(keys):
+        for k in keys[stop:stops[i]]:
+            inside[k] = inside.get(k, 0) + 1
+        stop = stops[i]
+        distinct.append(len(inside))
+        inside[key] -= 1
+        if not inside[key]:
+            del inside[key]
+    found, i = [], 0
+    while i < len(keys):
+        if distinct[i] < least:
+            i += 1
+            continue
+        best = max(range(i, stops[i]), key=distinct.__getitem__)
+        found.append((best, stops[best] - 1, distinct[best]))
+        i = stops[best]
+    return found
 
 
 class Notices:
-    """The MinHash bands of each notice, by the length of the windows that are searched."""
+    """The shingles of each notice, and its MinHash bands by the length of searched windows."""
 
     def __init__(self, notices: dict[str, str]):
-        self.shingles = {name: np.unique(read_shingles([text]).hashes)
-                         for name, text in notices.items()}
-        short = [name for name, s in self.shingles.items() if not len(s)]
-        if short:
-            raise ValueError(f"notices of under {SHINGLE} words: {short}")
+        self.shingles: dict[str, np.ndarray] = {}
+        self.window: dict[str, int] = {}
+        self.whole: dict[int, dict[int, str]] = {}
+        for name, text in notices.items():
+            by_size = read_shingles([text], tuple(range(1, SHINGLE + 1)))
+            size = max((k for k, s in enumerate(by_size, 1) if len(s.hashes)), default=0)
+            if not size:
+                raise ValueError(f"notice without words: {name}")
+            if size < SHINGLE:
+                self.whole.setdefault(size, {})[int(by_size[size - 1].hashes[0])] = name
+            else:
+                self.shingles[name] = np.unique(by_size[-1].hashes)
+                self.window[name] = 1 << (len(by_size[-1].hashes) - 1).bit_length()
         self.by_window: dict[int, list[str]] = {}
-        for name, s in self.shingles.items():
-            self.by_window.setdefault(1 << (len(s) - 1).bit_length(), []).append(name)
-        self.all = np.unique(np.concatenate(list(self.shingles.values())))
+        for name, window in self.window.items():
+            self.by_window.setdefault(window, []).append(name)
+        self.all = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.shingles.values()]))
+        self.marked = np.zeros(1 << 20, bool)
+        self.marked[self.all >> np.uint64(44)] = True
+        self.lowest = {name: [mix(s ^ np.uint64(band + 1)).min() for band in range(BANDS)]
+                       for name, s in self.shingles.items()}
+
+    def near(self, s: Shingles, n_texts: int) -> Shingles:
+        """The shingles of the texts that share at least one with a notice."""
+        at = np.flatnonzero(self.marked[s.hashes >> np.uint64(44)])
+        at = at[np.isin(s.hashes[at], self.all)]
+        wanted = np.zeros(n_texts, bool)
+        wanted[s.text_of[at]] = True
+        return s.where(wanted[s.text_of])
 
-    def candidates(self, hashes: np.ndarray) -> dict[str, np.ndarray]:
-        """First shingles of the windows that share a band with each notice."""
+    def candidates(self, s: Shingles) -> dict[str, np.ndarray]:
+        """The texts with a window that shares a band with each notice."""
         found: dict[str, list[np.ndarray]] = {}
         for band in range(BANDS):
-            lowest = mix(hashes ^ np.uint64(band + 1))
+            lowest = mix(s.hashes ^ np.uint64(band + 1))
             width = 1
             for window in sorted(self.by_window):
                 while width < window:
@@ -101,38 +209,34 @@ class Notices:
                     lowest = np.minimum(lowest, np.append(
                         lowest[width:], np.full(min(width, len(lowest)), ~np.uint64(0))))
                     width *= 2
-                for name in self.by_window[window]:
-                    wanted = mix(self.shingles[name] ^ np.uint64(band + 1)).min()
-                    at = np.flatnonzero(lowest == wanted)
-                    if len(at):
-                        found.setdefault(name, []).append(at)
-        return {name: np.unique(np.concatenate(at)) for name, at in found.items()}
+                names = self.by_window[window]
+                at = np.flatnonzero(np.isin(lowest, [self.lowest[n][band] for n in names]))
+                for name in names if len(at) else ():
+                    texts = s.text_of[at[lowest[at] == self.lowest[name][band]]]
+                    if len(texts):
+                        found.setdefault(name, []).append(texts)
+        return {name: np.unique(np.concatenate(texts)) for name, texts in found.items()}
 
     def scan(self, texts: list) -> list[list[dict]]:
         """The notices in each text, by position, with the share of shingles present."""
-        s = read_shingles(texts)
+        every, *short = read_shingles(texts, (SHINGLE, *self.whole))
         out: list[list[dict]] = [[] for _ in texts]
-        if not len(s.hashes):
-            return out
-        for name, windows in self.candidates(s.hashes).items():
+        for s, notices in zip(short, self.whole.values()):
+            for i in np.flatnonzero(np.isin(s.hashes, np.array(list(notices), np.uint64))):
+                out[s.text_of[i]].append({
+                    "license": notices[int(s.hashes[i])], "start": int(s.start[i]),
+                    "end": int(s.end[i]), "containment": 1.0})
+        s = self.near(every, len(texts))
+        for name, found in self.candidates(s).items():
             own = self.shingles[name]
-            size = 1 << (len(own) - 1).bit_length()
-            last = -1
-            for at in windows.tolist():
-                if at <= last:
-                    continue
-                # All shingles of the notice in this window and the next ones that overlap it.
-                area = np.arange(at, min(at + 2 * size, len(s.hashes)))
-                area = area[np.isin(s.hashes[area], own)]
-                area = area[s.text_of[area] == s.text_of[area[0]]] if len(area) else area
-                area = area[area < area[0] + size] if len(area) else area
-                share = len(np.unique(s.hashes[area])) / len(own)
-                if share >= MIN_CONTAINMENT:
-                    last = int(area[-1])
-                    text = s.text_of[area[0]]
-                    base = s.base[text]
-                    out[text].append({"license": name, "start": int(s.start[area[0]] - base),
-                                      "end": int(s.end[last] - base), "containment": share})
+            for text in found.tolist():
+                low, high = np.searchsorted(s.text_of, [text, text + 1])
+                at = low + np.flatnonzero(np.isin(s.hashes[low:high], own))
+                for first, last, n in densest(at, s.hashes[at], self.window[name],
+                                              MIN_CONTAINMENT * len(own)):
+                    out[text].append({
+                        "license": name, "start": int(s.start[at[first]]),
+                        "end": int(s.end[at[last]]), "containment": n / len(own)})
         return [sorted(m, key=lambda x: (x["start"], x["license"])) for m in out]
 
 
@@ -146,8 +250,8 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, text:
     """Add ``matches``: the license, character offsets and containment of each notice found.
 
     Whole texts are scanned. Null, empty and short texts have no matches. ``notices`` maps
-    license names to notice texts of at least five words. An input column named matches is
-    replaced.
+    license names to notice texts; one of under five words must occur whole. An input
+    column named matches is replaced.
     """
     wanted = tuple(sorted((notices or NOTICES).items()))
 

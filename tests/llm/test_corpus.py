@@ -229,6 +229,18 @@ def test_license_notices(odd, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+@pytest.mark.parametrize("text, license", [
+    ("This project is licensed under the MIT License.", "MIT-short"),
+    ("Copyright 2020 A. Body. All rights reserved.", "All-rights-reserved"),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of "
+     "the GNU General Public License as published by the Free Software Foundation, either version "
+     "3 of the License, or (at your option) any later version.", "GPL-3.0-header"),
+    ("Creative Commons Attribution 4.0 International", "CC-BY-4.0-name"),
+    (licenses.NOTICES.get("GPL-2.0-text", ""), "GPL-2.0-text")])
+def test_usual_forms_of_licenses(text, license):
+    assert license in [m["license"] for m in licenses.Notices(licenses.NOTICES).scan([text])[0]]
+
+
 def accuracy(scored, labels, label):
     rows = scored.filter("held_out").join(labels, "doc_id").filter(f"{label} is not null")
     return rows.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0]

@@ -4,7 +4,7 @@ MinHash bands over overlapping text windows retrieve the notices a window may co
 containment of word shingles verifies them. A window is at most twice as long as its notice,
 so a notice with 0.8 of its shingles present has a resemblance of at least 0.36 to some window
 and shares one of the 16 single-hash bands with probability above 0.999. Notices too short for
-a shingle are compared whole.
+a shingle are compared whole. Of notices found in overlapping places, the best match stays.
 """
 
 from __future__ import annotations
@@ -237,7 +237,17 @@ class Notices:
                     out[text].append({
                         "license": name, "start": int(s.start[at[first]]),
                         "end": int(s.end[at[last]]), "containment": n / len(own)})
-        return [sorted(m, key=lambda x: (x["start"], x["license"])) for m in out]
+        return [best_matches(m) for m in out]
+
+
+def best_matches(matches: list[dict]) -> list[dict]:
+    """Of overlapping matches, those with the highest containment, then the longest."""
+    kept: list[dict] = []
+    for m in sorted(matches, key=lambda m: (-m["containment"], m["start"] - m["end"],
+                                            m["license"])):
+        if all(m["end"] <= k["start"] or m["start"] >= k["end"] for k in kept):
+            kept.append(m)
+    return sorted(kept, key=lambda m: m["start"])
 
 
 @lru_cache(maxsize=4)
@@ -250,8 +260,8 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, text:
     """Add ``matches``: the license, character offsets and containment of each notice found.
 
     Whole texts are scanned. Null, empty and short texts have no matches. ``notices`` maps
-    license names to notice texts; one of under five words must occur whole. An input
-    column named matches is replaced.
+    license names to notice texts; one of under five words must occur whole. Of overlapping
+    notices the best match is given. An input column named matches is replaced.
     """
     wanted = tuple(sorted((notices or NOTICES).items()))
 

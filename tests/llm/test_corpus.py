@@ -222,6 +222,7 @@ def test_license_notices(odd, empty):
         text = filler + notice.upper() + " " + filler
         found = scan([None, text])[1]
         match = next(m for m in found if m["license"] == name)
+        assert len(found) == 1
         assert match["containment"] == 1 and notice.upper().startswith(
             text[match["start"]:match["end"]])
     assert scan([filler, "MIT License", ""]) == [[], [], []]

@@ -31,20 +31,24 @@ FUZZY_WEIGHT = 0.5
 DEAD, START = 0, 1
 
 
-def fold(codes: np.ndarray) -> np.ndarray:
-    """One byte per character: lower case, 255 beyond Latin-1."""
-    return np.minimum(unicode_tables()[1][codes], 255).astype(np.uint8)
-
-
 @dataclass
 class Automaton:
-    """A table of states over folded characters; accepted words end in a scored state."""
+    """A table of states over symbols; accepted words end in a scored state.
 
+    Each character of the terms has a symbol of its own, whatever its script; all others share
+    symbol 0, as does the last entry of ``symbols``.
+    """
+
+    symbols: np.ndarray
     step: np.ndarray
     weight: np.ndarray
     is_term: np.ndarray
     done: np.ndarray
 
+    def read(self, lower: np.ndarray) -> np.ndarray:
+        """The symbols of lower-case code points."""
+        return self.symbols[np.minimum(lower, len(self.symbols) - 1)]
+
     def match(self, chars: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The final state of each word; matching stops at dead ends and complete stems."""
         state = np.full(len(start), START, np.int32)
@@ -61,10 +65,13 @@ def build_automaton(terms: dict[str, float]) -> Automaton:
 
     A state is the set of (trie node, edits used) that the characters read so far can reach.
     """
+    letters = sorted({ord(c) for term in terms for c in term.rstrip("*")})
+    symbols = np.zeros(max(letters, default=0) + 2, np.uint16)
+    symbols[letters] = np.arange(1, len(letters) + 1)
     children: list[dict[int, int]] = [{}]
     term_at: dict[int, tuple[float, bool, bool]] = {}
     for term, weight in terms.items():
-        node, chars = 0, term.rstrip("*").encode("latin-1", "replace")
+        node, chars = 0, [int(symbols[ord(c)]) for c in term.rstrip("*")]
         for c in chars:
             if c not in children[node]:
                 children[node][c] = len(children)
@@ -106,24 +113,21 @@ def build_automaton(terms: dict[str, float]) -> Automaton:
                     best = max(best, weight * FUZZY_WEIGHT if loose else 0.0)
         return best, complete
 
-    alphabet = sorted({c for node in children for c in node})
     start = frozenset({(0, 0)})
     number, queue = {frozenset(): DEAD, start: START}, [start]
-    rows, values = [np.zeros(256, np.int32)], [(0.0, False)]
+    rows, values = [np.zeros(len(letters) + 1, np.int32)], [(0.0, False)]
     for state in queue:
         values.append(value(state))
-        targets = {}
-        for c in (-1, *alphabet):
+        targets = []
+        for c in range(len(letters) + 1):
             to = frozenset() if values[-1][1] else advance(state, c)
             if to not in number:
                 number[to] = len(number)
                 queue.append(to)
-            targets[c] = number[to]
-        row = np.full(256, targets.pop(-1), np.int32)
-        row[list(targets)] = list(targets.values())
-        rows.append(row)
+            targets.append(number[to])
+        rows.append(np.array(targets, np.int32))
     weights = np.array([v for v, _ in values])
-    return Automaton(np.stack(rows), weights, weights > 0, np.array([d for _, d in values]))
+    return Automaton(symbols, np.stack(rows), weights, weights > 0, np.array([d for _, d in values]))
 
 
 def learn_lexicon(toxic: list[str], clean: list[str], max_terms: int = MAX_TERMS,
@@ -142,7 +146,7 @@ def learn_lexicon(toxic: list[str], clean: list[str], max_terms: int = MAX_TERMS
             words = find_words(letter[codes], starts)
             key = word_hashes(lower[codes], words) ^ words.text_of.astype(np.uint64)
             _, at = np.unique(key, return_index=True)
-            chars = fold(codes).tobytes()
+            chars = lower[codes].astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
             counts.update(chars[a:b] for a, b in zip(words.start[at].tolist(),
                                                      words.end[at].tolist()) if b - a <= 40)
         return counts
@@ -151,7 +155,7 @@ def learn_lexicon(toxic: list[str], clean: list[str], max_terms: int = MAX_TERMS
     for word, n in bad.items():
         for k in range(3, len(word) + 1):
             seen[word[:k]] += n
-        seen[word + b"\0"] += n
+        seen[word + "\0"] += n
     seen = Counter({p: n for p, n in seen.items() if n >= min_docs})
     usual: Counter = Counter()
     for word, n in good.items():
@@ -159,12 +163,12 @@ def learn_lexicon(toxic: list[str], clean: list[str], max_terms: int = MAX_TERMS
             if word[:k] not in seen:
                 break
             usual[word[:k]] += n
-        if word + b"\0" in seen:
-            usual[word + b"\0"] += n
+        if word + "\0" in seen:
+            usual[word + "\0"] += n
     ratio = {p: np.log((n + 0.5) / len(toxic)) - np.log((usual[p] + 0.5) / len(clean))
              for p, n in seen.items()}
-    best: dict[bytes, tuple[float, list[bytes]]] = {}
-    below: dict[bytes, tuple[float, list[bytes]]] = {}
+    best: dict[str, tuple[float, list[str]]] = {}
+    below: dict[str, tuple[float, list[str]]] = {}
     for p in sorted(seen, key=len, reverse=True):
         value, terms = below.pop(p, (0.0, []))
         own = seen[p] * ratio[p] - 6.0
@@ -177,8 +181,7 @@ def learn_lexicon(toxic: list[str], clean: list[str], max_terms: int = MAX_TERMS
             best[p] = (value, terms)
     chosen = sorted((p for _, t in best.values() for p in t),
                     key=lambda p: (-seen[p] * ratio[p], p))[:max_terms]
-    return {(p[:-1].decode("latin-1") if p.endswith(b"\0") else p.decode("latin-1") + "*"):
-            float(ratio[p]) for p in chosen}
+    return {(p[:-1] if p.endswith("\0") else p + "*"): float(ratio[p]) for p in chosen}
 
 
 @dataclass
@@ -193,10 +196,11 @@ class ToxicityModel:
     def statistics(self, texts: list) -> tuple[np.ndarray, np.ndarray]:
         """Per text: match statistics for the classifier, and the number of matches."""
         codes, starts = code_points(texts)
-        chars = fold(codes)
-        words = find_words(unicode_tables()[0][codes], starts)
+        letter, lower = unicode_tables()
+        lower = lower[codes]
+        words = find_words(letter[codes], starts)
         n = words.per_text
-        state = self.automaton.match(chars, words.start, words.end)
+        state = self.automaton.match(self.automaton.read(lower), words.start, words.end)
         weight = self.automaton.weight[state]
         hit = np.flatnonzero(weight)
         text_of = words.text_of[hit]
@@ -207,6 +211,7 @@ class ToxicityModel:
         line = np.searchsorted(lines, words.start[hit]) - 1
         opened = quote[words.start[hit]] - np.where(line >= 0, quote[lines[line]], 0)
         quoted = opened % 2 == 1
+        chars = self.reporting.read(lower)
         for back in range(1, 4):
             near = np.maximum(hit - back, words.first[text_of])
             quoted |= self.reporting.match(chars, words.start[near], words.end[near]) != DEAD

@@ -215,6 +215,19 @@ def test_misspelled_and_quoted_terms():
     assert quoted < plain
 
 
+@pytest.mark.parametrize("term, others", [
+    ("дурак", ["столы", "ветер", "город"]), ("βλάκας", ["θάλασσ", "ουρανό", "βιβλία"])])
+def test_terms_of_all_scripts(term, others):
+    # Made-up texts; the harmless words are as long as the toxic one.
+    toxic = [f"{others[i % 3]} {term}" for i in range(40)]
+    clean = [f"{others[i % 3]} {others[(i + 1) % 3]}" for i in range(40)]
+    terms = toxicity.learn_lexicon(toxic, clean)
+    assert any(term.startswith(t.rstrip("*")) for t in terms)
+    automaton = toxicity.build_automaton({term: 1.0})
+    model = toxicity.ToxicityModel(terms, automaton, toxicity.build_automaton({"said": 1.0}))
+    assert model.statistics([term.capitalize(), *others])[1].tolist() == [1, 0, 0, 0]
+
+
 def test_license_notices(odd, empty):
     scan = licenses.Notices(licenses.NOTICES).scan
     filler = "some words before it and " * 9

@@ -16,19 +16,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hopframe.llm.text import (code_points, find_words, sample_per_class, sums, unicode_tables,
-                               with_text_results, word_hashes)
+from hopframe.llm.text import (Words, code_points, find_words, sample_per_class, sums,
+                               unicode_tables, with_text_results, word_hashes)
 
 # The lexicon and the weights are fitted on about this many documents of each label.
 TRAIN_PER_CLASS = 2500
 MAX_TERMS = 200
-# Terms of at least this many characters also match with one edit after the first character.
-FUZZY_LENGTH = 5
+# Terms of at least this many characters also match with one edit after the first character: one
+# that is missing, added or replaced, or two neighbours swapped. In words with digits or signs
+# between their letters, which often mask a term, shorter terms match so too.
+FUZZY_LENGTH, MASKED_LENGTH = 5, 3
+MASKS = "0123456789*@$#!+"
 WINDOW = 8
 REPORTING = ("said", "says", "wrote", "writes", "quoted", "quote", "called", "reported", "word")
 QUOTED_WEIGHT = 0.3
 FUZZY_WEIGHT = 0.5
 DEAD, START = 0, 1
+# Edits used on the way to a trie node: none, one, or one in a stem that is complete. A larger
+# number is one edit and the symbol, plus SWAPPED, that must follow to complete a swap.
+EXACT, EDITED, STEM_DONE, SWAPPED = 0, 1, 2, 3
 
 
 @dataclass
@@ -60,10 +66,11 @@ class Automaton:
         return np.where(self.is_term[state], state, DEAD)
 
 
-def build_automaton(terms: dict[str, float]) -> Automaton:
+def build_automaton(terms: dict[str, float], fuzzy_length: int = FUZZY_LENGTH) -> Automaton:
     """Compile terms; one that ends in ``*`` is a stem and matches every word it begins.
 
-    A state is the set of (trie node, edits used) that the characters read so far can reach.
+    A state is the set of (trie node, edits used) that the characters read so far can reach. More
+    letters may follow a stem with an edit only if its last character is right.
     """
     letters = sorted({ord(c) for term in terms for c in term.rstrip("*")})
     symbols = np.zeros(max(letters, default=0) + 2, np.uint16)
@@ -77,43 +84,56 @@ def build_automaton(terms: dict[str, float]) -> Automaton:
                 children[node][c] = len(children)
                 children.append({})
             node = children[node][c]
-        stem = term.endswith("*")
-        term_at[node] = (weight, stem, not stem and len(chars) >= FUZZY_LENGTH)
+        known = term_at.get(node, (0.0, False, False))
+        term_at[node] = (max(weight, known[0]), term.endswith("*") or known[1],
+                         len(chars) >= fuzzy_length)
     tolerant = [False] * len(children)
     for node in reversed(range(len(children))):  # children have higher numbers
         tolerant[node] = term_at.get(node, (0, 0, False))[2] or any(
             tolerant[c] for c in children[node].values())
 
+    def right(node: int) -> set[tuple[int, int]]:
+        """What is reached when an edit lies behind and the character of ``node`` was right."""
+        _, stem, loose = term_at.get(node, (0.0, False, False))
+        return {(node, EDITED), (node, STEM_DONE)} if stem and loose else {(node, EDITED)}
+
     def advance(state: frozenset, c: int) -> frozenset:
         out = set()
         for node, edits in state:
-            if c in children[node]:
-                out.add((children[node][c], edits))
-            if not edits and node and tolerant[node]:
-                out.add((node, 1))
+            if edits == STEM_DONE:
+                out.add((node, edits))
+            elif edits >= SWAPPED:
+                if edits == c + SWAPPED:
+                    out |= right(node)
+            elif c in children[node]:
+                out |= right(children[node][c]) if edits else {(children[node][c], EXACT)}
+            if edits == EXACT and node and tolerant[node]:
+                out.add((node, EDITED))
                 for other, child in children[node].items():
                     if tolerant[child]:
                         if other != c:
-                            out.add((child, 1))
+                            out.add((child, EDITED))
                         if c in children[child]:
-                            out.add((children[child][c], 1))
+                            out |= right(children[child][c])
+                            if other != c:
+                                out.add((children[child][c], other + SWAPPED))
         return frozenset(s for s in out if not s[1] or tolerant[s[0]])
 
     def value(state: frozenset) -> tuple[float, bool]:
-        best, complete = 0.0, False
+        best, complete = 0.0, bool(state) and all(e == STEM_DONE for _, e in state)
         for node, edits in state:
             weight, stem, loose = term_at.get(node, (0.0, False, False))
-            if weight and not edits:
+            if weight and edits == EXACT:
                 best, complete = max(best, weight), complete or stem
-            elif weight and loose:
+            elif weight and loose and edits < SWAPPED:
                 best = max(best, weight * FUZZY_WEIGHT)
-            if not edits and node:
+            if edits == EXACT and node:
                 for child in children[node].values():  # the last character is missing
                     weight, _, loose = term_at.get(child, (0.0, False, False))
                     best = max(best, weight * FUZZY_WEIGHT if loose else 0.0)
         return best, complete
 
-    start = frozenset({(0, 0)})
+    start = frozenset({(0, EXACT)})
     number, queue = {frozenset(): DEAD, start: START}, [start]
     rows, values = [np.zeros(len(letters) + 1, np.int32)], [(0.0, False)]
     for state in queue:
@@ -191,8 +211,25 @@ class ToxicityModel:
     terms: dict[str, float]
     automaton: Automaton
     reporting: Automaton
+    masked: Automaton | None = None
     coefficients: np.ndarray | None = None
 
+    def __post_init__(self) -> None:
+        self.masked = self.masked or build_automaton(self.terms, MASKED_LENGTH)
+
+    def masked_weights(self, codes: np.ndarray, lower: np.ndarray, words: Words,
+                       starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Words that begin a run with digits or signs between its letters, and their weights."""
+        letter = unicode_tables()[0][codes]
+        runs = find_words(letter | np.isin(codes, [ord(c) for c in MASKS]), starts)
+        # The run's first and last word; signs before and after them do not count.
+        first = np.searchsorted(words.start, runs.start)
+        last = np.searchsorted(words.start, runs.end) - 1
+        several = last > first
+        first, last = first[several], last[several]
+        state = self.masked.match(self.masked.read(lower), words.start[first], words.end[last])
+        return first, self.masked.weight[state]
+
     def statistics(self, texts: list) -> tuple[np.ndarray, np.ndarray]:
         """Per text: match statistics for the classifier, and the number of matches."""
         codes, starts = code_points(texts)
@@ -202,6 +239,8 @@ class ToxicityModel:
         n = words.per_text
         state = self.automaton.match(self.automaton.read(lower), words.start, words.end)
         weight = self.automaton.weight[state]
+        first, masked = self.masked_weights(codes, lower, words, starts)
+        weight[first] = np.maximum(weight[first], masked)
         hit = np.flatnonzero(weight)
         text_of = words.text_of[hit]
         weight = weight[hit]

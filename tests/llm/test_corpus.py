@@ -215,6 +215,18 @@ def test_misspelled_and_quoted_terms():
     assert quoted < plain
 
 
+def test_masked_terms_and_misspelled_stems():
+    # Made-up lexicon and misspellings.
+    terms = {"grumbler*": 4.0, "fop": 2.0}
+    model = toxicity.ToxicityModel(terms, toxicity.build_automaton(terms),
+                                   toxicity.build_automaton({"said": 1.0}))
+    found = ["grumblers", "grubmler", "grubmlers", "grumblrs", "grumbbler", "gr*mbler", "grumb1ers",
+             "f*p", "F0P!"]
+    other = ["grumpy", "fob", "f**p", "x2 fo 12", "mumblers", "route66map"]
+    assert model.statistics(found)[1].tolist() == [1] * len(found)
+    assert model.statistics(other)[1].tolist() == [0] * len(other)
+
+
 @pytest.mark.parametrize("term, others", [
     ("дурак", ["столы", "ветер", "город"]), ("βλάκας", ["θάλασσ", "ουρανό", "βιβλία"])])
 def test_terms_of_all_scripts(term, others):

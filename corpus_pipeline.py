@@ -16,17 +16,15 @@ from hopframe.llm.text import held_out
 from hopframe.session import new_work_dir
 from hopframe.sources.tables import read_table
 
-# A document needs this share of its letters in one language.
-MIN_LANGUAGE_SHARE = 0.5
-
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those in which no language prevails."""
+    """Drop documents without letters; keep all if there is no known language to learn from."""
     model = language_id.train(docs.filter(~held_out("doc_id", 3, 1)))
+    if model is None:
+        return docs
     found = language_id.identify_languages(
         docs.withColumn("_doc", F.struct(*docs.columns)), model, keep=["_doc"])
-    return found.filter((F.col("lang_pred") != language_id.UNDETERMINED)
-                        & (F.col("score") >= MIN_LANGUAGE_SHARE)).select("_doc.*")
+    return found.filter(F.col("lang_pred") != language_id.UNDETERMINED).select("_doc.*")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

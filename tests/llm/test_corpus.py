@@ -296,6 +296,19 @@ def test_models_on_odd_and_empty_tables(odd, empty):
         assert quality.score_quality(empty, model).count() == 0
 
 
+def test_mixed_and_unlabelled_documents_stay(spark):
+    # Made-up texts; the last but one is a third in each language.
+    parts = {"en": "the cat and the dog with that hat ", "de": "der hund und die katze mit hut ",
+             "fr": "le chien et le chat avec ce chapeau "}
+    rows = [(i, parts[lang] * 20, lang) for i, lang in enumerate(list(parts) * 10)]
+    rows += [(100, "".join(p * 5 for p in parts.values()), None), (101, "12 34", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert {r.doc_id for r in kept.collect()} == {*range(30), 100}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, unlabelled, "").count() == len(rows)
+
+
 def test_pipeline_on_odd_rows(spark, odd, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     docs = odd

@@ -8,8 +8,9 @@ table's columns, report messages that cannot be read to the end.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -143,37 +144,46 @@ def _greedy_bounds(sizes: np.ndarray, max_bytes: int) -> list[int]:
     return starts
 
 
-def _pack_group(max_bytes: int):
-    def pack(table: pa.Table) -> pa.Table:
-        if table.num_rows == 0:
-            return pa.Table.from_pylist([], schema=_packed_arrow_schema())
-        order = pc.sort_indices(table, sort_keys=[("time_received_ns", "ascending"),
-                                                  ("frame", "ascending")])
-        frames = pc.take(table.column("frame"), order).combine_chunks()
-        sizes = pc.binary_length(frames).to_numpy(zero_copy_only=False).astype(np.int64)
-        starts = _greedy_bounds(sizes, max_bytes)
-        bounds = starts + [len(sizes)]
-        offsets = np.zeros(len(sizes) + 1, dtype=np.int64)
-        np.cumsum(sizes, out=offsets[1:])
-        data = frames.buffers()[2]
-        base = frames.offset
-        first_off = int(np.frombuffer(frames.buffers()[1], dtype=np.int32)[base])
-        values = []
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            lo, hi = first_off + int(offsets[a]), first_off + int(offsets[b])
-            values.append(data[lo:hi].to_pybytes())
-        n = len(starts)
-        agent = table.column("agent_id")[0].as_py()
-        bucket = table.column("bucket")[0].as_py()
-        return pa.table({
-            "agent_id": pa.array([agent] * n, pa.string()),
-            "bucket": pa.array([bucket] * n, pa.int64()),
-            "local_index": pa.array(np.arange(n, dtype=np.int64)),
-            "n_frames": pa.array(np.diff(bounds).astype(np.int32)),
-            "n_bytes": pa.array((offsets[bounds[1:]] - offsets[bounds[:-1]]).astype(np.int32)),
-            "value": pa.array(values, pa.binary()),
-        })
-    return pack
+def _pack_sorted(max_bytes: int):
+    """Packs frames sorted by agent, bucket and order; holds one batch and one open message."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, index, held = None, 0, []
+        rows: list[tuple] = []
+
+        def close(frames: list[bytes]) -> None:
+            nonlocal index
+            value = b"".join(frames)
+            rows.append((*key, index, len(frames), len(value), value))
+            index += 1
+
+        def packed() -> pa.RecordBatch:
+            schema = _packed_arrow_schema()
+            columns = list(zip(*rows)) or [[]] * len(schema)
+            rows.clear()
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+        for batch in batches:
+            frames = batch.column("frame").to_pylist()
+            keys = zip(batch.column("agent_id").to_pylist(), batch.column("bucket").to_pylist())
+            at = 0
+            for group, members in groupby(keys):
+                if group != key:
+                    if held:
+                        close(held)
+                    key, index, held = group, 0, []
+                n = sum(1 for _ in members)
+                held += frames[at:at + n]
+                at += n
+                starts = _greedy_bounds(np.array([len(f) for f in held], np.int64), max_bytes)
+                for i, j in zip(starts, starts[1:]):
+                    close(held[i:j])
+                held = held[starts[-1]:]
+            yield packed()
+        if held:
+            close(held)
+        yield packed()
+    return run
 
 
 def _packed_arrow_schema() -> pa.Schema:
@@ -193,8 +203,8 @@ def pack_replies(frames: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES,
     forms a message alone. ``message_index`` counts from 0 per agent in (bucket, order).
     Rows without a frame (a reply with a missing field) or without a time are not packed.
 
-    Each (agent, bucket) group is packed in one Arrow task; a group holds at most one
-    second of one agent's captures.
+    Each (agent, bucket) group is sorted by Spark and packed as a stream, so a group of any
+    size fits, such as all replies of an agent whose clock stands still.
     """
     return number_messages(pack_buckets(frames, max_bytes, wait_ms))
 
@@ -207,8 +217,10 @@ def pack_buckets(frames: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES,
     bucketed = frames.select(
         "agent_id", "time_received_ns", "frame",
         times.floor_div(F.col("time_received_ns"), wait_ms * 10**6).alias("bucket"))
-    return (bucketed.groupBy("agent_id", "bucket")
-            .applyInArrow(_pack_group(max_bytes), PACKED_SCHEMA))
+    return (bucketed.repartition("agent_id", "bucket")
+            .sortWithinPartitions("agent_id", "bucket", "time_received_ns", "frame")
+            .select("agent_id", "bucket", "frame")
+            .mapInArrow(_pack_sorted(max_bytes), PACKED_SCHEMA))
 
 
 def number_messages(packed: DataFrame) -> DataFrame:

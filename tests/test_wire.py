@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings, strategies as st
 
 from hopframe import schemas
@@ -107,6 +108,26 @@ def test_reply_round_trip_and_faults(spark):
     assert 0 not in quarantine
 
 
+def test_messages_leave_before_their_second_is_read():
+    # Made-up frames; one agent's second spans all batches but the last row.
+    taken = []
+
+    def batches():
+        for i in range(50):
+            taken.append(i)
+            agents = ["a"] * 10 if i < 49 else ["a"] * 9 + ["b"]
+            yield pa.RecordBatch.from_pydict(
+                {"agent_id": agents, "bucket": [7] * 10, "frame": [bytes([i]) * 100] * 10})
+    packed = replies._pack_sorted(384)(batches())
+    first = next(packed)
+    assert first.num_rows == 3 and taken == [0]
+    rows = first.to_pylist() + [r for b in packed for r in b.to_pylist()]
+    assert [(r["agent_id"], r["local_index"]) for r in rows] == [
+        *(("a", i) for i in range(167)), ("b", 0)]
+    assert [r["n_frames"] for r in rows] == [3] * 166 + [1, 1]
+    assert b"".join(r["value"] for r in rows) == b"".join(bytes([i]) * 1000 for i in range(50))
+
+
 def test_greedy_bounds():
     # Three 200-byte frames with a limit of 384 need three messages; an oversize frame
     # goes alone.

@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopframe.llm import (bpe, exact_dedup, language_id, licenses, packing, quality,
-                          quality_rules, sharding, simhash, toxicity)
+from hopframe.llm import (best_fit, bpe, collocations, exact_dedup, language_id, licenses,
+                          packing, quality, quality_rules, sharding, simhash, toxicity)
 from hopframe.llm.text import held_out
 from hopframe.session import new_work_dir
 from hopframe.sources.tables import read_table
@@ -112,3 +112,14 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def piece_digests(pieces: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def fewest_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens lie in sequences of 1024 tokens that cut no short document."""
+    return best_fit.pack_best_fit(read_table(spark, folder, "documents"),
+                                  vocabulary_file("byte_bpe_50k.json")).drop("ids")
+
+
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return collocations.mine_collocations(read_table(spark, folder, "documents"))

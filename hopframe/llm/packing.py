@@ -9,23 +9,28 @@ where the window is full. What is left of it seeds the next window, so windows h
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hopframe.llm.bpe import MergeTable, PieceCache
-from hopframe.llm.text import stored, with_text_results
+from hopframe.llm.bpe import byte_characters
+from hopframe.llm.text import mix, stored, with_text_results
 
 WINDOW = 4096
 END_ID = 2
+ASCII_SPACE = regex.compile(r"[\t-\r ]+")
 # One inverted index covers about this many tokens.
 SHARD_TOKENS = 1 << 22
 K1, B = 1.2, 0.75
@@ -48,13 +53,13 @@ PIECES = T.StructType([
 class WordTokenizer:
     """Ids of the tokenizers library for a vocabulary whose words end at white space.
 
-    No token spans white space, so a text is the sum of its chunks, and a cache holds the ids
-    of chunks seen before. New chunks of printable Latin-1 characters are merged with the
-    vocabulary's ranks, many at a time; the library itself encodes all others.
+    Texts of printable Latin-1 characters are merged by tiktoken, with a zero byte for the end
+    of each word. No token spans white space, so other texts are cut there and the library
+    encodes the parts with other characters.
     """
 
-    PLAIN = regex.compile(r"[\n\x21-\x7E\xA1-\xAC\xAE-\xFF]+")
-    SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
+    PLAIN = regex.compile(r"[\t-\r\x20-\x7E\xA1-\xAC\xAE-\xFF]*")
+    SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -62,36 +67,42 @@ class WordTokenizer:
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
-        self.table = MergeTable(path)
-        self.words = PieceCache(self._merge)
-        self.chunks = PieceCache(self._split)
-
-    def _merge(self, words: set[str]) -> dict[str, bytes]:
-        ids = self.table.encode({w.encode() for w in words})
-        return {w: ids[w.encode()] for w in words}
-
-    def _split(self, chunks: set[bytes]) -> dict[bytes, bytes]:
-        plain, other = list(chunks), []
-        lines = b"\n".join(plain).decode("utf-8", "replace")
-        if not self.PLAIN.fullmatch(lines) or "<|" in lines:
-            texts = {c: c.decode("utf-8", "replace") for c in plain}
-            other = [(c, t) for c, t in texts.items()
-                     if not self.PLAIN.fullmatch(t) or "<|" in t]
-            plain = list(chunks.difference(c for c, _ in other))
-            lines = b"\n".join(plain).decode()
-        words = self.SPLIT.findall(lines.lower())
-        found = self.words.ids(words)
-        ends = [i for i, w in enumerate(words) if w == "\n"] + [len(words)]
-        out = {c: b"".join(found[a + 1:b]) for c, a, b in zip(plain, [-1, *ends], ends)}
-        encoded = self.library.encode_batch([t for _, t in other], add_special_tokens=False)
-        out.update((c, np.array(e.ids, "<u4").tobytes()) for (c, _), e in zip(other, encoded))
-        return out
+        with open(path, encoding="utf-8") as f:
+            model = json.load(f)["model"]
+        vocab, end = model["vocab"], model["end_of_word_suffix"]
+        chars = byte_characters()
+        back = {c: b for b, c in chars.items()}
+        # A word's last byte joins the zero byte first, then the vocabulary's merges follow.
+        ranks = {bytes([b]): b for b in range(256)} | {bytes([b, 0]): 256 + b for b in range(256)}
+        ids = [vocab[chars[b]] for b in range(256)] + [vocab[chars[b] + end] for b in range(256)]
+        for merge in model["merges"]:
+            token = "".join(merge if isinstance(merge, list) else merge.split(" "))
+            text = token.removesuffix(end)
+            ranks.setdefault(bytes(back[c] for c in text) + b"\0" * (text != token), len(ids))
+            ids.append(vocab[token])
+        self.ids = np.array(ids, "<u4")
+        self.merger = tiktoken.Encoding(os.path.basename(path), pat_str=r"[^\x00]+\x00",
+                                        mergeable_ranks=ranks, special_tokens={})
+
+    def _plain(self, text: str) -> bytes:
+        words = self.SPLIT.findall(text.lower())
+        if not words:
+            return b""
+        ranks = self.merger.encode_to_numpy("\0".join([*words, ""]), disallowed_special=())
+        return self.ids[ranks].tobytes()
+
+    def _mixed(self, text: str) -> bytes:
+        parts = [(plain, " ".join(part)) for plain, part in groupby(
+            ASCII_SPACE.split(text), lambda c: bool(self.PLAIN.fullmatch(c)) and "<|" not in c)]
+        found = iter(self.library.encode_batch([t for plain, t in parts if not plain],
+                                               add_special_tokens=False))
+        return b"".join(self._plain(t) if plain else np.array(next(found).ids, "<u4").tobytes()
+                        for plain, t in parts)
 
     def encode(self, texts: list) -> list[bytes]:
         """Ids per text as little-endian unsigned 32-bit integers; null counts as empty."""
-        raw = ((t or "").encode("utf-8", "surrogatepass") for t in texts)
-        # Case does not matter, except in the names of special tokens.
-        return self.chunks.joined((r if b"<|" in r else r.lower()).split() for r in raw)
+        return [self._plain(t) if self.PLAIN.fullmatch(t) and "<|" not in t else self._mixed(t)
+                for t in (t or "" for t in texts)]
 
 
 @lru_cache(maxsize=2)
@@ -216,10 +227,13 @@ class PlacementTree:
         return node - (1 << self.depth)
 
 
-def side_by_side(tokens: DataFrame, n_docs: int, idf: np.ndarray, mean_length: float) -> DataFrame:
+def side_by_side(tokens: DataFrame, n_docs: int, n_shards: int, idf: np.ndarray,
+                 mean_length: float) -> DataFrame:
     """The rows of ``tokens`` in an order that brings similar documents together.
 
-    Large groups of alike documents are split by id, so no task holds more than its share.
+    The tree's leaves share out the line from 0 to ``n_shards`` by their tokens in the sample. A
+    document lies in its leaf's stretch at a place drawn from its id, and each shard is one
+    partition, so large groups of alike documents are split over several.
     """
     context = tokens.sparkSession.sparkContext
     shared = context.broadcast(idf)
@@ -231,25 +245,31 @@ def side_by_side(tokens: DataFrame, n_docs: int, idf: np.ndarray, mean_length: f
                                           for i in batch.column("ids")])
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in sketches(batches):
-            yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary())],
-                                             names=["sketch"])
+        for batch, rows in sketches(batches):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r.tobytes() for r in rows], pa.binary()),
+                 pc.binary_length(batch.column("ids"))], names=["sketch", "size"])
 
     share = min(1.0, TREE_SAMPLE / max(n_docs, 1))
     chosen = tokens.sample(share, seed=1) if share < 1 else tokens
-    found = chosen.select("ids").mapInArrow(sample, "sketch binary").toPandas()["sketch"]
-    tree = context.broadcast(PlacementTree(
-        np.frombuffer(b"".join(found), np.float32).reshape(-1, DIMENSIONS)))
+    found = chosen.select("ids").mapInArrow(sample, "sketch binary, size int").toPandas()
+    rows = np.frombuffer(b"".join(found["sketch"]), np.float32).reshape(-1, DIMENSIONS)
+    grown = PlacementTree(rows)
+    ends = np.cumsum(1 + np.bincount(grown.leaves(rows), found["size"], 1 << grown.depth))
+    tree = context.broadcast((grown, np.append(0, ends * n_shards / ends[-1])))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree_, bounds = tree.value
         for batch, rows in sketches(batches):
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(tree.value.leaves(rows))],
-                names=["doc_id", "ids", "leaf"])
+            leaf = tree_.leaves(rows)
+            ids = batch.column("doc_id").fill_null(0).to_numpy().astype(np.uint64)
+            at = bounds[leaf] + (bounds[leaf + 1] - bounds[leaf]) * (mix(ids) / 2.0 ** 64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(at)],
+                                             names=["doc_id", "ids", "at"])
 
-    placed = tokens.select("doc_id", "ids").mapInArrow(place, "doc_id long, ids binary, leaf long")
-    order = ["leaf", F.xxhash64("doc_id")]
-    return placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("leaf")
+    placed = tokens.select("doc_id", "ids").mapInArrow(place, "doc_id long, ids binary, at double")
+    shard = F.least(F.floor("at"), F.lit(n_shards - 1)).cast("int")
+    return placed.repartitionById(n_shards, shard).sortWithinPartitions("at", "doc_id").drop("at")
 
 
 class Shard:
@@ -408,7 +428,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW,
                 names.append(name)
                 held.append(np.frombuffer(ids.as_buffer(), "<u4"))
                 total += len(held[-1])
-                if total >= shard_tokens:
+                if total >= 2 * shard_tokens:
                     pack_shard(names, held, shared.value, mean_length, packer, counter)
                     yield rows()
                     names, held, total = [], [], 0
@@ -417,4 +437,5 @@ def pack_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW,
         packer.close()
         yield rows()
 
-    return side_by_side(tokens, n_docs, idf, mean_length).mapInArrow(run, PIECES)
+    n_shards = max(1, round(size / 4 / shard_tokens))
+    return side_by_side(tokens, n_docs, n_shards, idf, mean_length).mapInArrow(run, PIECES)

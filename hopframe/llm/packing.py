@@ -13,7 +13,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,8 @@ from hopframe.llm.text import mix, stored, with_text_results
 
 WINDOW = 4096
 END_ID = 2
-ASCII_SPACE = regex.compile(r"[\t-\r ]+")
+# The rank of a line break that is a word of its own, which separates chunks.
+LINE_END = 256 + ord("\n")
 # One inverted index covers about this many tokens.
 SHARD_TOKENS = 1 << 22
 K1, B = 1.2, 0.75
@@ -53,13 +54,13 @@ PIECES = T.StructType([
 class WordTokenizer:
     """Ids of the tokenizers library for a vocabulary whose words end at white space.
 
-    Texts of printable Latin-1 characters are merged by tiktoken, with a zero byte for the end
-    of each word. No token spans white space, so other texts are cut there and the library
-    encodes the parts with other characters.
+    No token spans white space, so each distinct chunk between white space is encoded once for
+    many texts. Chunks of printable Latin-1 characters are merged by tiktoken, with a zero byte
+    for the end of each word; the library itself encodes all others.
     """
 
-    PLAIN = regex.compile(r"[\t-\r\x20-\x7E\xA1-\xAC\xAE-\xFF]*")
-    SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+    PLAIN = regex.compile(r"[\n\x21-\x7E\xA1-\xAC\xAE-\xFF]*")
+    SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -84,25 +85,38 @@ class WordTokenizer:
         self.merger = tiktoken.Encoding(os.path.basename(path), pat_str=r"[^\x00]+\x00",
                                         mergeable_ranks=ranks, special_tokens={})
 
-    def _plain(self, text: str) -> bytes:
-        words = self.SPLIT.findall(text.lower())
-        if not words:
-            return b""
-        ranks = self.merger.encode_to_numpy("\0".join([*words, ""]), disallowed_special=())
-        return self.ids[ranks].tobytes()
-
-    def _mixed(self, text: str) -> bytes:
-        parts = [(plain, " ".join(part)) for plain, part in groupby(
-            ASCII_SPACE.split(text), lambda c: bool(self.PLAIN.fullmatch(c)) and "<|" not in c)]
-        found = iter(self.library.encode_batch([t for plain, t in parts if not plain],
-                                               add_special_tokens=False))
-        return b"".join(self._plain(t) if plain else np.array(next(found).ids, "<u4").tobytes()
-                        for plain, t in parts)
+    def _chunks(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all chunks in one array, where each chunk's begin, and their number."""
+        lines = b"\n".join([*chunks, b""]).decode("utf-8", "replace")
+        plain, others = np.ones(len(chunks), bool), []
+        if not self.PLAIN.fullmatch(lines) or "<|" in lines:
+            texts = lines.split("\n")[:-1]
+            plain[:] = [bool(self.PLAIN.fullmatch(t)) and "<|" not in t for t in texts]
+            others = [t for t, p in zip(texts, plain) if not p]
+            lines = "\n".join([*(t for t, p in zip(texts, plain) if p), ""])
+        ranks = self.merger.encode_to_numpy("\0".join([*self.SPLIT.findall(lines.lower()), ""]),
+                                            disallowed_special=())
+        ends = np.flatnonzero(ranks == LINE_END)
+        more = [e.ids for e in self.library.encode_batch(others, add_special_tokens=False)]
+        begin, size = np.zeros((2, len(chunks)), np.int64)
+        begin[plain] = np.append(0, ends + 1)[:-1]
+        size[plain] = ends - begin[plain]
+        size[~plain] = [len(i) for i in more]
+        begin[~plain] = len(ranks) + np.cumsum(size[~plain]) - size[~plain]
+        return np.append(self.ids[ranks], np.array([*chain(*more)], "<u4")), begin, size
 
     def encode(self, texts: list) -> list[bytes]:
         """Ids per text as little-endian unsigned 32-bit integers; null counts as empty."""
-        return [self._plain(t) if self.PLAIN.fullmatch(t) and "<|" not in t else self._mixed(t)
-                for t in (t or "" for t in texts)]
+        raw = ((t or "").encode("utf-8", "surrogatepass") for t in texts)
+        # Case does not matter, except in the names of special tokens.
+        words = [(r if b"<|" in r else r.lower()).split() for r in raw]
+        found = pa.array(chain.from_iterable(words), pa.binary()).dictionary_encode()
+        ids, begin, size = self._chunks(found.dictionary.to_pylist())
+        chunk = found.indices.to_numpy()
+        ends = np.append(0, np.cumsum(size[chunk]))
+        out = ids[np.arange(ends[-1]) + np.repeat(begin[chunk] - ends[:-1], size[chunk])].tobytes()
+        bounds = (4 * ends[np.append(0, np.cumsum([len(w) for w in words]))]).tolist()
+        return [out[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=2)

@@ -115,7 +115,7 @@ class WordTokenizer:
         chunk = found.indices.to_numpy()
         ends = np.append(0, np.cumsum(size[chunk]))
         out = ids[np.arange(ends[-1]) + np.repeat(begin[chunk] - ends[:-1], size[chunk])].tobytes()
-        bounds = (4 * ends[np.append(0, np.cumsum([len(w) for w in words]))]).tolist()
+        bounds = (4 * ends[np.append(0, np.cumsum([len(w) for w in words], dtype=np.int64))]).tolist()
         return [out[a:b] for a, b in zip(bounds, bounds[1:])]
 
 

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 # Probe frame: 48 bytes. Segment table (1 segment of 5 words), root pointer (struct at offset
 # 0 with 1 data word and 1 pointer), then the pointer to the 16-byte address list.
 PROBE_FRAME_BYTES = 48
+# Where in a frame the TTL lies.
+PROBE_TTL_AT = 20
 PROBE_HEAD_HEX = "0000000005000000" "0000000001000100"
 PROBE_ADDR_POINTER_HEX = "0100000082000000"
 
@@ -196,7 +198,7 @@ def probe_columns(frames: np.ndarray):
         "dst_addr": np.ascontiguousarray(frames[:, 32:48]).reshape(-1),
         "src_port": u16(16),
         "dst_port": u16(18),
-        "ttl": frames[:, 20].astype(np.int32),
+        "ttl": frames[:, PROBE_TTL_AT].astype(np.int32),
         "code": frames[:, 22].astype(np.int32),
     }
 

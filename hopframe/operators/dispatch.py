@@ -1,21 +1,24 @@
 """Dispatch: probe messages are addressed, decoded, routed, TTL-filtered and repeated.
 
-The pipeline runs row by row with no shuffle. Each message row carries the list of fleet
-agents its header keys name (found against the fleet list, a size-checked scalar subquery),
-the message is decoded once in an Arrow task, and only then exploded into (message, agent)
-rows. Routing looks up a broadcast per-agent array of instances in list order and takes the
-first match with a higher-order ``filter``, so it also runs unchanged on a stream.
+Messages that name no agent of the fleet are left out first. The others are decoded once in an
+Arrow task, exploded into (message, agent) rows and joined with the fleet's routes. The route is
+the first match among an agent's instances in list order, found with a higher-order ``filter``,
+so everything also runs unchanged on a stream. Triage and counters read how many probes a
+message has by TTL and never build them.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from hopframe import schemas
 from hopframe.functions import addresses, wire
@@ -49,60 +52,66 @@ def named_agents(messages: DataFrame) -> DataFrame:
 PROBES_TYPE = T.ArrayType(schemas.PROBE)
 
 
-def _decode_probe_batches(out_schema: pa.Schema, keep: list[str], decode_col: str | None):
-    probe_struct = out_schema.field("probes").type.value_type
+TTL_VALUES = 256
 
+
+def _decode_probe_batches(out_schema: pa.Schema, keep: list[str], with_probes: bool):
     def run(batches):
         for batch in batches:
-            views = _binary_views(batch.column("value"))
-            mask = batch.column(decode_col).to_pylist() if decode_col else None
-            counts, errors, chunks = [], [], []
-            for i, buf in enumerate(views):
-                if buf is None or (mask is not None and not mask[i]):
-                    counts.append(0)
-                    errors.append(None)
-                    continue
-                frames, err = wire.decode_probe_payload(buf)
-                counts.append(len(frames))
+            errors, chunks = [], []
+            none = np.zeros((0, wire.PROBE_FRAME_BYTES), dtype=np.uint8)
+            for buf in _binary_views(batch.column("value")):
+                frames, err = (none, None) if buf is None else wire.decode_probe_payload(buf)
                 errors.append(err)
-                if len(frames):
-                    chunks.append(frames)
-            frames = (np.concatenate(chunks) if chunks
-                      else np.zeros((0, wire.PROBE_FRAME_BYTES), dtype=np.uint8))
-            n = len(frames)
-            cols = wire.probe_columns(frames)
-            values = pa.StructArray.from_arrays(
-                [wire.binary_array(cols["dst_addr"], 16, n), pa.array(cols["src_port"]),
-                 pa.array(cols["dst_port"]), pa.array(cols["ttl"]),
-                 wire.protocol_array(cols["code"])],
-                fields=list(probe_struct))
-            offsets = np.zeros(len(counts) + 1, dtype=np.int32)
-            np.cumsum(counts, out=offsets[1:])
-            probes = pa.ListArray.from_arrays(pa.array(offsets), values)
-            arrays = [batch.column(c) for c in keep] + [
-                probes, pa.array(counts, pa.int32()), pa.array(errors, pa.string())]
+                chunks.append(frames)
+            counts = np.array([len(c) for c in chunks], dtype=np.int32)
+            frames = np.concatenate([none, *chunks])
+            arrays = [batch.column(c) for c in keep]
+            if with_probes:
+                offsets = np.append(np.int32(0), np.cumsum(counts, dtype=np.int32))
+                arrays.append(pa.ListArray.from_arrays(pa.array(offsets), _probe_array(
+                    frames, list(out_schema.field("probes").type.value_type))))
+            else:
+                row = np.repeat(np.arange(len(counts)), counts)
+                found = np.bincount(row * TTL_VALUES + frames[:, wire.PROBE_TTL_AT],
+                                    minlength=len(counts) * TTL_VALUES)
+                below = np.zeros((len(counts), TTL_VALUES + 1), dtype=np.int32)
+                np.cumsum(found.reshape(-1, TTL_VALUES), axis=1, out=below[:, 1:])
+                arrays.append(pa.ListArray.from_arrays(
+                    pa.array(np.arange(len(counts) + 1, dtype=np.int32) * (TTL_VALUES + 1)),
+                    pa.array(below.reshape(-1))))
+            arrays += [pa.array(counts), pa.array(errors, pa.string())]
             yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
 
     return run
 
 
-def with_decoded_probes(messages: DataFrame, decode_col: str | None = None) -> DataFrame:
+def _probe_array(frames: np.ndarray, fields: list[pa.Field]) -> pa.Array:
+    cols = wire.probe_columns(frames)
+    return pa.StructArray.from_arrays(
+        [wire.binary_array(cols["dst_addr"], 16, len(frames)), pa.array(cols["src_port"]),
+         pa.array(cols["dst_port"]), pa.array(cols["ttl"]), wire.protocol_array(cols["code"])],
+        fields=fields)
+
+
+def with_decoded_probes(messages: DataFrame, probes: bool = True) -> DataFrame:
     """Replace ``value`` by ``probes``, ``n_probes`` and ``decode_error``.
 
     Frames are read in order. A whole frame with a bad layout ('bad_frame') or protocol
     ('bad_protocol', TCP or an unknown code) rejects the message: no probes. A tail shorter
-    than the frame it starts ('truncated') keeps the whole frames before it. Rows whose
-    ``decode_col`` is false, and NULL values, are not decoded.
+    than the frame it starts ('truncated') keeps the whole frames before it. NULL values have
+    no probes.
+
+    Without ``probes``, messages are checked and counted alike but no probe is built. Instead,
+    ``ttl_below`` has, for each TTL from 0 to 256, the number of probes with a lower one.
     """
-    keep = [f.name for f in messages.schema.fields if f.name != "value"]
-    spark_schema = T.StructType(
-        [f for f in messages.schema.fields if f.name != "value"]
-        + [T.StructField("probes", PROBES_TYPE), T.StructField("n_probes", T.IntegerType()),
-           T.StructField("decode_error", T.StringType())])
-    from pyspark.sql.pandas.types import to_arrow_schema
-    arrow_schema = to_arrow_schema(spark_schema)
-    return messages.mapInArrow(_decode_probe_batches(arrow_schema, keep, decode_col),
-                               spark_schema)
+    keep = [f for f in messages.schema.fields if f.name != "value"]
+    read = (T.StructField("probes", PROBES_TYPE) if probes else
+            T.StructField("ttl_below", T.ArrayType(T.IntegerType())))
+    spark_schema = T.StructType([*keep, read, T.StructField("n_probes", T.IntegerType()),
+                                 T.StructField("decode_error", T.StringType())])
+    return messages.mapInArrow(_decode_probe_batches(
+        to_arrow_schema(spark_schema), [f.name for f in keep], probes), spark_schema)
 
 
 def decode_probe_messages(messages: DataFrame) -> DataFrame:
@@ -117,20 +126,39 @@ def decode_probe_messages(messages: DataFrame) -> DataFrame:
 _TRUE = bytes("true", "utf-8")
 
 
-def _json_field_is(v: Column, field: str, type_name: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant")) == type_name
+def _refuse(constant: str):
+    raise ValueError(f"{constant} is not JSON")
 
 
-def _strict_json(text: Column) -> Column:
-    """The one JSON value that ``text`` holds, or NULL.
+def _agent_fields(values) -> tuple:
+    """src_ip, measurement_id, end_of_measurement and whether the last two were given."""
+    src_ip, tracked = None, (None, None, False)
+    for raw in values:
+        try:
+            parsed = json.loads(bytes(raw).decode(), parse_constant=_refuse)
+            if b"\\u" in raw:
+                # Half of a surrogate pair is no text.
+                json.dumps(parsed, ensure_ascii=False).encode()
+        except (TypeError, ValueError, RecursionError):
+            continue
+        fields = parsed if isinstance(parsed, dict) else {}
+        src_ip = fields.get("src_ip")
+        src_ip = src_ip if isinstance(src_ip, str) else None
+        name, end = fields.get("measurement_id"), fields.get("end_of_measurement")
+        if isinstance(name, str) and isinstance(end, bool):
+            tracked = name, end, True
+    return src_ip, *tracked
 
-    ``try_parse_json`` ignores what follows a value. Inside brackets and inside braces, the
-    text parses both times to one value only if nothing follows it.
-    """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    alone = named.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+AGENT_FIELDS = T.StructType([
+    T.StructField("src_ip", T.StringType()), T.StructField("measurement_id", T.StringType()),
+    T.StructField("end_of_measurement", T.BooleanType()), T.StructField("given", T.BooleanType())])
+
+
+@F.pandas_udf(AGENT_FIELDS)
+def _agent_headers(values: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([_agent_fields(v) for v in values], dtype=object,
+                        columns=AGENT_FIELDS.fieldNames())
 
 
 def with_dispatch_metadata(pairs: DataFrame, top_level_fallback: bool = True) -> DataFrame:
@@ -142,23 +170,12 @@ def with_dispatch_metadata(pairs: DataFrame, top_level_fallback: bool = True) ->
     ``measurement_id`` and a boolean ``end_of_measurement``. With ``top_level_fallback``,
     when the JSON gives no tracking fields the top-level ``measurement_id`` (UTF-8 text) and
     ``end_of_measurement`` ('true' is true, any other value false) headers are used.
-    Objects with repeated keys count as valid JSON, the last value of a key holding, where
-    ``spark.sql.variant.allowDuplicateKeys`` is true; by default Spark rejects them.
+    Of repeated keys in an object, the last one holds.
     """
     own = F.filter(F.coalesce("headers", F.array().cast(T.ArrayType(schemas.HEADER))),
                    lambda h: h["key"] == F.col("agent_id"))
-    parsed = F.transform(own, lambda h: F.when(F.is_valid_utf8(h["value"].cast("string")),
-                                               _strict_json(h["value"].cast("string"))))
-    df = pairs.withColumn("_hf_json", F.filter(parsed, lambda v: v.isNotNull()))
-    last = F.try_element_at("_hf_json", F.lit(-1))
-    tracked = F.try_element_at(F.filter("_hf_json", lambda v: _json_field_is(
-        v, "measurement_id", "STRING") & _json_field_is(v, "end_of_measurement", "BOOLEAN")),
-        F.lit(-1))
-    df = (df.withColumn("src_ip", F.when(_json_field_is(last, "src_ip", "STRING"),
-                                         F.try_variant_get(last, "$.src_ip", "string")))
-          .withColumn("_hf_tracked", tracked))
-    mid = F.try_variant_get("_hf_tracked", "$.measurement_id", "string")
-    eom = F.try_variant_get("_hf_tracked", "$.end_of_measurement", "boolean")
+    df = pairs.withColumn("_hf_json", _agent_headers(F.transform(own, lambda h: h["value"])))
+    mid, eom = F.col("_hf_json.measurement_id"), F.col("_hf_json.end_of_measurement")
     if top_level_fallback:
         headers = F.coalesce("headers", F.array().cast(T.ArrayType(schemas.HEADER)))
         top_mid = F.try_element_at(F.filter(headers, lambda h: h["key"] == "measurement_id"),
@@ -166,13 +183,13 @@ def with_dispatch_metadata(pairs: DataFrame, top_level_fallback: bool = True) ->
         top_eom = F.try_element_at(F.filter(headers,
                                             lambda h: h["key"] == "end_of_measurement"),
                                    F.lit(-1))["value"]
-        has = F.col("_hf_tracked").isNotNull()
+        has = F.col("_hf_json.given")
         mid = F.when(has, mid).otherwise(
             F.when(F.is_valid_utf8(top_mid.cast("string")), top_mid.cast("string")))
         eom = F.when(has, eom).otherwise(
             F.when(top_eom.isNotNull(), top_eom == F.lit(_TRUE)))
-    return (df.withColumn("measurement_id", mid).withColumn("end_of_measurement", eom)
-            .drop("_hf_json", "_hf_tracked"))
+    return df.withColumns({"src_ip": F.col("_hf_json.src_ip"), "measurement_id": mid,
+                           "end_of_measurement": eom}).drop("_hf_json")
 
 
 # --------------------------------------------------------------------------- routing
@@ -252,20 +269,45 @@ def fleet_routes(normalized: DataFrame, bound: DataFrame | None = None,
                               extra_rows=extra_rows)
 
 
+def routed_pairs(messages: DataFrame, routes: DataFrame,
+                 top_level_fallback: bool = True) -> DataFrame:
+    """One row per message and fleet agent that it names, with metadata and route.
+
+    Only ``headers`` are read; the other columns are carried along.
+    """
+    return with_route(with_dispatch_metadata(named_agents(messages), top_level_fallback), routes)
+
+
+def decode_addressed(messages: DataFrame, routes: DataFrame, probes: bool = True) -> DataFrame:
+    """Messages that name an agent of the fleet, decoded by ``with_decoded_probes``."""
+    messages = messages.select(*KEYS, "value", "headers").withColumn(
+        "value_null", F.col("value").isNull())
+    return with_decoded_probes(messages.where(F.arrays_overlap(_named(), _fleet(routes))), probes)
+
+
+def _named() -> Column:
+    return F.coalesce(F.col("headers.key"), F.array().cast("array<string>"))
+
+
+def _fleet(routes: DataFrame) -> Column:
+    return routes.agg(F.collect_list("agent_id")).scalar()
+
+
 def dispatch_pairs(messages: DataFrame, normalized: DataFrame, all_agents: bool = False,
-                   top_level_fallback: bool = True, routes: DataFrame | None = None) -> DataFrame:
+                   top_level_fallback: bool = True, routes: DataFrame | None = None,
+                   probes: bool = True, decoded: DataFrame | None = None) -> DataFrame:
     """One row per (message, agent) with metadata, decoded probes, route and disposition.
 
     Only the agents a message addresses get a row; with ``all_agents`` the rest of the fleet
     gets rows that hold no more than the disposition (the full triage). Dispositions, first
     that applies: null_payload, not_addressed, decode_error, no_probes, unroutable, accepted.
-    ``routes`` is the result of ``fleet_routes`` when already built.
+    ``routes`` is the result of ``fleet_routes`` when already built, and ``decoded`` that of
+    ``decode_addressed``. Without ``probes``, rows have the counts ``ttl_below`` instead.
     """
     routes = fleet_routes(normalized) if routes is None else routes
-    messages = messages.select(*KEYS, "value", "headers").withColumn(
-        "value_null", F.col("value").isNull())
-    pairs = named_agents(with_decoded_probes(messages))
-    pairs = with_route(with_dispatch_metadata(pairs, top_level_fallback), routes)
+    if decoded is None:
+        decoded = decode_addressed(messages, routes, probes)
+    pairs = routed_pairs(decoded, routes, top_level_fallback)
     decode_failed = F.coalesce(F.col("decode_error").isin("bad_protocol", "bad_frame"),
                                F.lit(False))
     disposition = (F.when(F.col("value_null"), F.lit("null_payload"))
@@ -278,10 +320,8 @@ def dispatch_pairs(messages: DataFrame, normalized: DataFrame, all_agents: bool
                                             F.col("n_probes")).otherwise(F.lit(0))))
     if not all_agents:
         return pairs
-    fleet = routes.agg(F.collect_list("agent_id")).scalar()
-    named = F.coalesce(F.col("headers.key"), F.array().cast("array<string>"))
-    others = messages.select(*KEYS, "value_null",
-                             F.explode(F.array_except(fleet, named)).alias("agent_id"))
+    others = messages.select(*KEYS, F.col("value").isNull().alias("value_null"), F.explode(
+        F.array_except(_fleet(routes), _named())).alias("agent_id"))
     return pairs.unionByName(others.withColumns({
         "disposition": F.when(F.col("value_null"), F.lit("null_payload")).otherwise(
             F.lit("not_addressed")), "n_probes": F.lit(0)}), allowMissingColumns=True)
@@ -338,17 +378,22 @@ def send_plan(probes: DataFrame) -> DataFrame:
         "probe.protocol")
 
 
-def dispatch_counters(probes: DataFrame) -> DataFrame:
+def dispatch_counters(pairs: DataFrame) -> DataFrame:
     """Per agent: probes read from accepted messages and probes filtered by reason.
 
-    ``probes`` is ``routed_probes``: one row per probe of each accepted message (an
-    accepted message has at least one), so the probes read are its row count and one
-    aggregation, partial per task, gives all three counters.
+    ``pairs`` is ``dispatch_pairs`` made without probes: the counts of each message by TTL tell
+    how many lie outside an instance's bounds, so there is never a row per probe.
     """
-    return probes.groupBy("agent_id").agg(
-        F.count("*").alias("probes_read"),
-        F.count_if(F.col("filter_reason") == "ttl_too_low").alias("filtered_ttl_too_low"),
-        F.count_if(F.col("filter_reason") == "ttl_too_high").alias("filtered_ttl_too_high"))
+    def below(ttl: Column) -> Column:
+        return F.element_at("ttl_below", F.greatest(F.lit(0), F.least(ttl, F.lit(TTL_VALUES))) + 1)
+
+    lowest = F.coalesce("min_ttl", F.lit(0))
+    too_low = below(lowest)
+    too_high = F.when(F.col("max_ttl").isNotNull(), F.col("n_probes") - below(
+        F.greatest(F.col("max_ttl") + 1, lowest))).otherwise(0)
+    return pairs.where(F.col("disposition") == "accepted").groupBy("agent_id").agg(
+        F.sum("n_probes").alias("probes_read"), F.sum(too_low).alias("filtered_ttl_too_low"),
+        F.sum(too_high).alias("filtered_ttl_too_high"))
 
 
 def disposition_counts(pairs: DataFrame, messages: DataFrame, agents: DataFrame) -> DataFrame:

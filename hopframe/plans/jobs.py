@@ -192,12 +192,15 @@ def address_messages(spark: SparkSession, tables: str, extra_agents=()) -> DataF
     return dispatch.address_messages(_probe_messages(spark, tables), agents)
 
 
-def _pairs(spark, tables, all_agents=False, top_level_fallback=True):
-    norm = normalized_instances(spark, tables)
-    routes = dispatch.fleet_routes(norm, **_fleet_bound(spark, tables))
-    return dispatch.dispatch_pairs(_probe_messages(spark, tables), norm,
-                                   all_agents=all_agents, top_level_fallback=top_level_fallback,
-                                   routes=routes)
+def _routes(spark, tables):
+    return dispatch.fleet_routes(normalized_instances(spark, tables),
+                                 **_fleet_bound(spark, tables))
+
+
+def _pairs(spark, tables, **options):
+    return dispatch.dispatch_pairs(_probe_messages(spark, tables),
+                                   normalized_instances(spark, tables),
+                                   routes=_routes(spark, tables), **options)
 
 
 def extract_dispatch_metadata(spark: SparkSession, tables: str,
@@ -219,20 +222,21 @@ def decode_probe_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 def route_messages(spark: SparkSession, tables: str) -> DataFrame:
     """The instance and source address each addressed message is routed to."""
-    return _pairs(spark, tables).select(*dispatch.KEYS, "agent_id", "instance_id",
-                                        "use_source_ip", "source_ip", "route_error")
+    messages = _probe_messages(spark, tables).select(*dispatch.KEYS, "headers")
+    return dispatch.routed_pairs(messages, _routes(spark, tables)).select(
+        *dispatch.KEYS, "agent_id", "instance_id", "use_source_ip", "source_ip", "route_error")
 
 
 def triage_messages(spark: SparkSession, tables: str) -> DataFrame:
     """One disposition per message and fleet agent."""
-    return dispatch.triage(_pairs(spark, tables, all_agents=True))
+    return dispatch.triage(_pairs(spark, tables, all_agents=True, probes=False))
 
 
 def dispatch_disposition_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Messages and probes per agent and disposition (not_addressed excluded)."""
     agents = normalized_instances(spark, tables).select("agent_id").distinct()
-    return dispatch.disposition_counts(_pairs(spark, tables), _probe_messages(spark, tables),
-                                       agents)
+    return dispatch.disposition_counts(_pairs(spark, tables, probes=False),
+                                       _probe_messages(spark, tables), agents)
 
 
 def filter_ttl(spark: SparkSession, tables: str) -> DataFrame:
@@ -250,22 +254,24 @@ def dispatch_probes(spark: SparkSession, tables: str) -> DataFrame:
     """The send plan, with dispositions and counters recorded beside it.
 
     Writes three tables into a fresh work folder: the plan, one disposition per message
-    and agent, and the per-agent read and filtered counts. Returns the plan read back.
+    and agent, and the per-agent read and filtered counts. Returns the plan read back. Nothing
+    is kept in memory, however many agents a message names.
     """
     out = new_work_dir(spark, "dispatch")
-    pairs = _pairs(spark, tables, all_agents=True).persist()
-    probes = dispatch.routed_probes(pairs)
-    dispatch.send_plan(probes).write.parquet(f"{out}/plan")
+    dispatch.send_plan(dispatch.routed_probes(_pairs(spark, tables))).write.parquet(f"{out}/plan")
+    counted = dispatch.decode_addressed(_probe_messages(spark, tables), _routes(spark, tables),
+                                        probes=False)
+    counted.write.parquet(f"{out}/counted")
+    pairs = _pairs(spark, tables, all_agents=True,
+                   decoded=spark.read.schema(counted.schema).parquet(f"{out}/counted"))
     dispatch.triage(pairs).write.parquet(f"{out}/dispositions")
-    dispatch.dispatch_counters(probes).write.parquet(f"{out}/counters")
-    pairs.unpersist()
+    dispatch.dispatch_counters(pairs).write.parquet(f"{out}/counters")
     return spark.read.parquet(f"{out}/plan")
 
 
 def sender_counters(spark: SparkSession, tables: str) -> DataFrame:
     """Per agent: probes read and filtered, packets sent and failed."""
-    pairs = _pairs(spark, tables)
-    counts = dispatch.dispatch_counters(dispatch.routed_probes(pairs))
+    counts = dispatch.dispatch_counters(_pairs(spark, tables, probes=False))
     return accounting.sender_counters(counts, _t(spark, tables, "send_outcomes"))
 
 
@@ -327,13 +333,16 @@ def pack_replies(spark: SparkSession, tables: str, max_bytes: int = replies.DEFA
 def _publish(captures: DataFrame, topic: str) -> str:
     """Encode, pack and write captured replies; returns the path of the message log.
 
-    The delivery records lie beside the log, at the path with ``-deliveries`` added.
+    The delivery records lie beside the log, at the path with ``-deliveries`` added, and their
+    counts per agent and status at the path with ``-counters``.
     """
     path = new_work_dir(captures.sparkSession, "reply-log")
     buckets = replies.pack_buckets(replies.encode_replies(captures)).persist()
     deliveries = sinks.write_reply_messages(replies.number_messages(buckets), path, topic)
     deliveries.write.parquet(f"{path}-deliveries")
     buckets.unpersist()
+    accounting.delivery_counters(captures.sparkSession.read.parquet(
+        f"{path}-deliveries")).write.parquet(f"{path}-counters")
     return path
 
 
@@ -357,7 +366,7 @@ def publish_replies(spark: SparkSession, tables: str, topic: str = "replies") ->
                                          normalized_instances(spark, tables),
                                          **_fleet_bound(spark, tables))
     path = _publish(replies.merge_feeds(valid), topic)
-    return accounting.delivery_counters(spark.read.parquet(f"{path}-deliveries"))
+    return spark.read.parquet(f"{path}-counters")
 
 
 # ------------------------------------------------------------------ ingest
@@ -387,7 +396,8 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, out: str,
     """Decode reply messages into the stored table at ``out``/replies.
 
     Unreadable messages go to ``out``/quarantine with their reason; frames with a negative
-    time to ``out``/rejected. With ``as_of``, expired partitions are dropped afterwards.
+    time to ``out``/rejected. Then the days that have passed retention ``as_of`` a date, by
+    default the day of insertion, leave the table for ``out``/expired. Returns all rows written.
     """
     decoded = replies.decode_reply_stream(messages).persist()
     frames = decoded.where(F.col("frame_no").isNotNull())
@@ -400,9 +410,10 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, out: str,
      .select("topic", "partition", "offset", "frame_no", "timeReceivedNs", "agentId")
      .write.parquet(f"{out}/rejected"))
     decoded.unpersist()
-    if as_of is not None:
-        sinks.drop_expired_partitions(spark, f"{out}/replies", as_of, days)
-    return sinks.read_replies(spark, f"{out}/replies")
+    if as_of is None:
+        as_of = dt.datetime.fromtimestamp(inserted_at_ns // 10**9, dt.timezone.utc).date()
+    sinks.archive_expired_partitions(spark, f"{out}/replies", f"{out}/expired", as_of, days)
+    return sinks.read_replies(spark, f"{out}/replies", f"{out}/expired")
 
 
 def ingest_replies(spark: SparkSession, tables: str) -> DataFrame:

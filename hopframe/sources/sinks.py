@@ -8,9 +8,11 @@ files and Parquet row-group statistics skip data for time-bounded queries.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hopframe import schemas
@@ -41,10 +43,11 @@ def write_replies(replies: DataFrame, path: str, mode: str = "append",
     _TABLES_WRITTEN.add(_norm(path))
 
 
-def read_replies(spark: SparkSession, path: str) -> DataFrame:
-    """The stored reply table, columns in table order."""
-    df = spark.read.parquet(path)
-    return df.select(*schemas.REPLIES.fieldNames())
+def read_replies(spark: SparkSession, *paths: str) -> DataFrame:
+    """The stored reply table, or several together, columns in table order."""
+    tables = [spark.read.schema(schemas.REPLIES).parquet(p).select(*schemas.REPLIES.fieldNames())
+              for p in paths]
+    return reduce(DataFrame.unionByName, tables)
 
 
 def apply_retention(replies: DataFrame, as_of, days: int = 7) -> DataFrame:
@@ -97,6 +100,37 @@ def drop_expired_partitions(spark: SparkSession, path: str, as_of, days: int = 7
     return spark.createDataFrame(rows, "date date, n_rows bigint, dropped boolean")
 
 
+def archive_expired_partitions(spark: SparkSession, path: str, archive: str, as_of,
+                               days: int = 7) -> list[dt.date]:
+    """Move the date partitions that have passed retention to the table at ``archive``.
+
+    Returns their dates. Rows of a day that was archived before join it there.
+    """
+    as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
+    fs, root = _hadoop_fs(spark, path)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs.mkdirs(hadoop_path(archive))
+    expired = [d for d in table_partitions(spark, path) if d + dt.timedelta(days=days) <= as_of]
+    for day in expired:
+        _merge_folder(fs, hadoop_path, hadoop_path(root, f"date={day}"),
+                      hadoop_path(archive, f"date={day}"))
+    return expired
+
+
+def _merge_folder(fs, hadoop_path, source, target) -> None:
+    """Move a folder, or its files one by one where the target exists."""
+    if not fs.exists(target):
+        if not fs.rename(source, target):
+            raise OSError(f"cannot rename {source} to {target}")
+        return
+    for child in fs.listStatus(source):
+        place = hadoop_path(target, child.getPath().getName())
+        if child.isDirectory():
+            _merge_folder(fs, hadoop_path, child.getPath(), place)
+        elif not fs.rename(child.getPath(), place):
+            raise OSError(f"cannot rename {child.getPath()} to {place}")
+
+
 def _files(spark: SparkSession, path: str) -> DataFrame:
     """Per date of a stored table: rows, files, and bytes in files."""
     return (spark.read.parquet(path)
@@ -107,7 +141,10 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _finish_compaction(fs, root, jvm) -> None:
-    """Put in place the rewritten days of runs that stopped between their two renames."""
+    """Put in place the rewritten days of runs that stopped between their two renames.
+
+    Rows that were added to such a day since then stay beside them.
+    """
     path = jvm.org.apache.hadoop.fs.Path
     runs = path(root, "_compaction")
     for run in fs.listStatus(runs) if fs.exists(runs) else []:
@@ -115,8 +152,8 @@ def _finish_compaction(fs, root, jvm) -> None:
         for day in fs.listStatus(old) if fs.exists(old) else []:
             name = day.getPath().getName()
             new = path(path(run.getPath(), "new"), name)
-            if fs.exists(new) and not fs.exists(path(root, name)):
-                fs.rename(new, path(root, name))
+            if fs.exists(new):
+                _merge_folder(fs, path, new, path(root, name))
 
 
 def compact_replies(spark: SparkSession, path: str, file_bytes: int = 256 << 20) -> DataFrame:
@@ -163,29 +200,53 @@ def compact_replies(spark: SparkSession, path: str, file_bytes: int = 256 << 20)
         "date date, n_rows bigint, files_before int, files_after int")
 
 
+_LOG_FOLDER = re.compile(r"batch=(\d+)_([\w-]+)")
+_ENDS = "partition int, next long"
+
+
 def write_message_log(messages: DataFrame, path: str, key_cols: tuple[str, ...],
-                      order_cols: tuple[str, ...], partitions: int | None = None) -> None:
+                      order_cols: tuple[str, ...], partitions: int | None = None,
+                      source: str | None = None) -> None:
     """Append messages to a Parquet message log in Spark's Kafka schema plus id columns.
 
     Records of equal ``key_cols`` go to one log partition. There are as many partitions as the
-    session has shuffle partitions unless ``partitions`` says otherwise. Rows are sorted by
-    ``order_cols`` inside a partition, and ``offset`` rises in that order, beginning after all
-    offsets that the log already holds.
+    session has shuffle partitions unless ``partitions`` says otherwise. In each, offsets rise
+    by one from record to record, in the order of ``order_cols``, and go on from one write to the
+    next.
+
+    Each write is a folder of its own, which appears only when complete, with the next offset of
+    every partition beside its records. So the log itself is never read. A write whose
+    ``source`` (letters, digits and hyphens) the log already has adds nothing; a repeated write
+    is recognised by it. One process at a time may write to a log.
     """
     spark = messages.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fs, folder = _hadoop_fs(spark, path)
-    after = 0
-    if fs.exists(folder):
-        last = spark.read.parquet(path).agg(F.max("offset")).first()[0]
-        after = 0 if last is None else last + 1
+    fs, root = _hadoop_fs(spark, path)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    written = sorted((int(m[1]), m[2], m[0]) for m in map(_LOG_FOLDER.fullmatch, names) if m)
+    source = source or uuid.uuid4().hex
+    if source in (w[1] for w in written):
+        return
+    ends = spark.createDataFrame([], _ENDS)
+    if written:
+        ends = spark.read.schema(_ENDS).parquet(f"{path}/{written[-1][2]}/_ends")
+    place = F.row_number().over(Window.partitionBy("partition").orderBy(*order_cols)) - 1
     laid = (messages.withColumn("partition", F.pmod(F.hash(*key_cols), F.lit(n)).cast("int"))
-            .repartition(n, "partition")
-            .sortWithinPartitions("partition", *order_cols)
-            .withColumn("offset", F.monotonically_increasing_id() + F.lit(after))
+            .join(F.broadcast(ends), "partition", "left").repartition(n, "partition")
+            .withColumn("offset", F.coalesce("next", F.lit(0)) + place).drop("next")
             .withColumn("timestamp", F.current_timestamp())
             .withColumn("timestampType", F.lit(0)))
-    laid.write.mode("append").parquet(path)
+    staged = f"{path}/_staged/{source}-{uuid.uuid4().hex}"
+    laid.write.parquet(staged)
+    new = spark.read.schema(laid.schema).parquet(staged).select(
+        "partition", (F.col("offset") + 1).alias("next"))
+    (new.unionByName(ends).groupBy("partition").agg(F.max("next").alias("next")).coalesce(1)
+     .write.parquet(f"{staged}/_ends"))
+    number = written[-1][0] + 1 if written else 0
+    target = hadoop_path(root, f"batch={number}_{source}")
+    if not fs.rename(hadoop_path(staged), target):
+        raise OSError(f"cannot rename {staged} to {target}")
 
 
 def _deliveries(messages: DataFrame, id_cols: list[str], fits, on: bool) -> DataFrame:
@@ -233,12 +294,14 @@ def write_probe_messages(messages: DataFrame, path: str | None = None, topics: s
 def write_reply_messages(messages: DataFrame, path: str | None, topic: str = "replies",
                          partitions: int | None = None, kafka_servers: str | None = None,
                          kafka_options: dict | None = None,
-                         max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+                         max_record_bytes: int = MAX_RECORD_BYTES,
+                         source: str | None = None) -> DataFrame:
     """Publish packed reply messages with an empty key and no headers.
 
     With no ``path`` and no ``kafka_servers`` the sink is off: nothing is written. Messages
     of one agent spread over all partitions, so a busy agent does not fill one.
-    ``kafka_options`` and ``max_record_bytes`` are those of ``write_probe_messages``. Returns
+    ``kafka_options`` and ``max_record_bytes`` are those of ``write_probe_messages``, ``source``
+    is that of ``write_message_log``. Returns
     the delivery records, one per non-empty message: agent_id, status ('success', 'failure'
     when over the size limit, 'skipped' when the sink is off), message_bytes, delivered_at.
     """
@@ -252,5 +315,5 @@ def write_reply_messages(messages: DataFrame, path: str | None, topic: str = "re
         _write_kafka(out.select("key", "value", "topic"), kafka_servers, kafka_options)
     elif path:
         ids = ("agent_id", "message_index")
-        write_message_log(out, path, ids, ids, partitions)
+        write_message_log(out, path, ids, ids, partitions, source)
     return _deliveries(nonempty, ["agent_id"], fits, bool(kafka_servers or path))

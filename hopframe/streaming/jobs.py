@@ -9,6 +9,7 @@ functions, joined to static dimensions that are broadcast.
 from __future__ import annotations
 
 import functools
+import hashlib
 
 import numpy as np
 import pandas as pd
@@ -233,15 +234,19 @@ def latest_counters(spark: SparkSession, path: str) -> DataFrame:
 # ------------------------------------------------------------------ publish
 
 def _publish_batch(normalized_instances: DataFrame, log_path: str, topic: str, max_bytes: int,
-                   wait_ms: int, kafka: dict):
+                   wait_ms: int, kafka: dict, publisher: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         valid = replies.filter_valid_replies(batch, normalized_instances)
         buckets = replies.pack_buckets(replies.encode_replies(valid), max_bytes,
                                        wait_ms).persist()
         deliveries = sinks.write_reply_messages(
-            replies.number_messages(buckets), f"{log_path}/messages", topic, **kafka)
-        deliveries.withColumn("publish_batch", F.lit(batch_id).cast("long")).write.mode(
-            "append").parquet(f"{log_path}/deliveries")
+            replies.number_messages(buckets), f"{log_path}/messages", topic,
+            source=f"{publisher}-{batch_id}", **kafka)
+        # A replayed batch replaces its own records.
+        (deliveries.withColumns({"publisher": F.lit(publisher),
+                                 "publish_batch": F.lit(batch_id).cast("long")})
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("publisher", "publish_batch").parquet(f"{log_path}/deliveries"))
         buckets.unpersist()
     return write
 
@@ -254,12 +259,14 @@ def start_publish(captures: DataFrame, normalized_instances: DataFrame, log_path
     """Validate, encode, pack and publish captured replies, flushing every second.
 
     Message numbers restart in each micro-batch; ``publish_batch`` on each delivery record
-    says which flush it belongs to. Messages go to the Kafka cluster at ``kafka_servers``, at
-    least once, or without one to a Parquet log; delivery records always go to ``log_path``.
+    says which flush it belongs to, ``publisher`` which checkpoint. Messages go to the Kafka
+    cluster at ``kafka_servers``, at least once, or without one to a Parquet log, exactly once;
+    delivery records always go to ``log_path``.
     """
+    publisher = "p" + hashlib.md5(checkpoint.encode()).hexdigest()[:12]
     kafka = {"kafka_servers": kafka_servers, "kafka_options": kafka_options}
     writer = (captures.writeStream
               .foreachBatch(_publish_batch(normalized_instances, log_path, topic, max_bytes,
-                                           wait_ms, kafka))
+                                           wait_ms, kafka, publisher))
               .option("checkpointLocation", checkpoint))
     return _start(writer, trigger)

@@ -49,3 +49,21 @@ def test_a_day_left_between_two_renames_comes_back(spark, table):
     assert _digest(spark, table) != before
     sinks.compact_replies(spark, table)
     assert _digest(spark, table) == before
+
+
+def test_rows_added_after_a_stop_stay_beside_the_old_ones(spark, table):
+    sinks.compact_replies(spark, table)
+    day = glob.glob(f"{table}/date=*")[0]
+    run = glob.glob(f"{table}/_compaction/*")[0]
+    rows = sinks.read_replies(spark, table).where(f"date = '{day[-10:]}'").cache()
+    rows.count()
+    sinks.write_replies(rows, table)
+    want = _digest(spark, table)
+    # As if the run had stopped before the second rename and the rows had come after that.
+    os.makedirs(f"{run}/new/{os.path.basename(day)}")
+    old = sorted(glob.glob(f"{day}/*.parquet"), key=os.path.getmtime)[0]
+    os.rename(old, f"{run}/new/{os.path.basename(day)}/{os.path.basename(old)}")
+    assert _digest(spark, table) != want
+    for _ in range(2):
+        sinks.compact_replies(spark, table)
+        assert _digest(spark, table) == want

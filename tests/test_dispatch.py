@@ -165,7 +165,10 @@ def test_triage_ttl_filter_and_packets(spark):
     assert [(r.seq, r.packet, r.ttl) for r in plan] == [(1, 1, 2), (1, 2, 2), (2, 1, 3),
                                                        (2, 2, 3)]
     assert plan[0].dst_addr == mapped("127.0.0.1") and plan[0].protocol == "ICMP"
-    counts = {r.agent_id: r for r in dispatch.dispatch_counters(probes).collect()}
+    counted = dispatch.dispatch_pairs(_messages(spark, rows), norm, all_agents=True, probes=False)
+    assert "probes" not in counted.columns
+    assert sorted(dispatch.triage(counted).collect()) == sorted(dispatch.triage(pairs).collect())
+    counts = {r.agent_id: r for r in dispatch.dispatch_counters(counted).collect()}
     assert (counts["a"].probes_read, counts["a"].filtered_ttl_too_low,
             counts["a"].filtered_ttl_too_high) == (4, 1, 1)
     addressed = dispatch.address_messages(
@@ -179,9 +182,33 @@ def test_headers_hold_exactly_one_json_value(spark):
     good = '{"src_ip":"192.0.2.1"}'
     texts = {good: "192.0.2.1", f" {good}\n": "192.0.2.1", '{"src_ip":1}': None, "7": None,
              **{good + tail: "old" for tail in (" x", "]", "}", "] x", "} x", ",2", ',"w":3',
-                                                 good)}, "": "old", '{"src_ip"': "old"}
+                                                 good)}, "": "old", '{"src_ip"': "old",
+             '{"src_ip":"x","a":1,"a":2,"src_ip":"192.0.2.2"}': "192.0.2.2", '{"a":NaN}': "old",
+             '{"src_ip":"\\ud800"}': "old", '{"src_ip":"\\u0031"}': "1", "[]": None}
     rows = [(i, "a", [("a", b'{"src_ip":"old"}'), ("a", t.encode())]) for i, t in enumerate(texts)]
     df = spark.createDataFrame(
         rows, "i int, agent_id string, headers array<struct<key:string,value:binary>>")
     got = {r.i: r.src_ip for r in dispatch.with_dispatch_metadata(df).collect()}
     assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_counters_match_filtered_probes(spark, data_dir):
+    """Counts by TTL against one row per probe, with bounds that cross, are missing or extreme."""
+    messages = spark.read.parquet(f"{data_dir}/sf0.001/probe_messages.parquet")
+    agents = [r[0] for r in messages.selectExpr("explode(headers.key) as k").distinct().collect()]
+    bounds = [(None, None), (5, 9), (9, 5), (None, 0), (0, None), (255, 255), (-3, 900), (300, 2)]
+    fields = "agent_id string, position int, instance_id int, min_ttl int, max_ttl int, " \
+             "packets long, src_ipv4_prefix string, src_ipv6_prefix string, is_primary boolean"
+    fleet = spark.createDataFrame(
+        [(a, 0, 1, *bounds[i % len(bounds)], 1, None, None, True)
+         for i, a in enumerate(sorted(agents))], fields)
+    probes = dispatch.routed_probes(dispatch.dispatch_pairs(messages, fleet))
+    want = Counter((r.agent_id, r.filter_reason) for r in
+                   probes.select("agent_id", "filter_reason").collect())
+    got = dispatch.dispatch_counters(dispatch.dispatch_pairs(messages, fleet, probes=False))
+    rows = got.collect()
+    assert len(rows) == len({a for a, _ in want}) > len(bounds) / 2
+    for r in rows:
+        low, high = want[r.agent_id, "ttl_too_low"], want[r.agent_id, "ttl_too_high"]
+        assert (r.probes_read, r.filtered_ttl_too_low, r.filtered_ttl_too_high) == (
+            low + high + want[r.agent_id, None], low, high)

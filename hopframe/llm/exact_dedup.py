@@ -92,6 +92,7 @@ def keep_first_copies(docs: DataFrame, index: DigestIndex, doc_id: str = "doc_id
     """
     gone = deduplicate(docs, index, doc_id, text).filter(~F.col("kept")).select(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"))
-    rows = docs.withColumns({"_id": F.col(doc_id), "_text": F.xxhash64(F.col(text))})
+    rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"),
+                       F.col(doc_id).alias("_id"), F.xxhash64(F.col(text)).alias("_text"))
     return rows.join(gone, ["_id", "_text"], "left_anti").dropDuplicates(
-        ["_id", "_text"]).select(*[f"`{c}`" for c in docs.columns])
+        ["_id", "_text"]).select("row.*")

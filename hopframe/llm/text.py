@@ -81,6 +81,11 @@ def held_out(doc_id: str, folds: int, fold: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold
 
 
+def sample_limit(wanted: int, rows: int) -> int:
+    """Of ``rows`` random 63-bit numbers, about ``wanted`` are no larger than this."""
+    return min(wanted, rows) * ((1 << 63) - 1) // rows
+
+
 def sample_per_class(df: DataFrame, key: str, label: str, per_class: int) -> tuple[
         DataFrame, dict]:
     """About ``per_class`` rows of each class, chosen by a hash of ``key``, and class counts.
@@ -89,11 +94,11 @@ def sample_per_class(df: DataFrame, key: str, label: str, per_class: int) -> tup
     """
     counts = {r[0]: r[1] for r in df.filter(F.col(label).isNotNull()).groupBy(label).count()
               .collect()}
-    draw = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("sample")), F.lit(1_000_000))
+    draw = F.shiftrightunsigned(F.xxhash64(F.col(key).cast("string"), F.lit("sample")), 1)
     chosen = F.lit(False)
     for value, n in counts.items():
         chosen = chosen | ((F.col(label) == F.lit(value))
-                           & (draw < int(1_000_000 * min(1.0, per_class / n))))
+                           & (draw <= sample_limit(per_class, n)))
     return df.filter(chosen), counts
 
 

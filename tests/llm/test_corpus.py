@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hopframe.llm import (bpe, components, exact_dedup, language_id, licenses, packing, quality,
-                          quality_rules, queries, sharding, simhash, toxicity)
+                          quality_rules, queries, sharding, simhash, text, toxicity)
 from hopframe.session import new_work_dir
 
 # Made-up texts: nulls, blanks, repeats, mixed scripts, special tokens and long words.
@@ -50,8 +50,17 @@ def test_exact_duplicates(spark, odd, empty):
     assert index.entries().count() == len(groups)
     assert exact_dedup.deduplicate(empty, index).count() == 0
     fresh = exact_dedup.DigestIndex(spark, new_work_dir(spark, "index"), 4)
-    kept = exact_dedup.keep_first_copies(odd, fresh)
-    assert kept.columns == odd.columns and kept.count() == len(groups)
+    own = odd.withColumns({"_id": F.lit("own id"), "_text": F.col("doc_id") * 2})
+    kept = exact_dedup.keep_first_copies(own, fresh)
+    assert kept.columns == own.columns and kept.count() == len(groups)
+    assert kept.filter("_id = 'own id' and _text = doc_id * 2").count() == len(groups)
+
+
+def test_samples_of_very_large_classes():
+    for rows in (10**10, 10**13):
+        share = text.sample_limit(2000, rows) / 2**63
+        assert 1999 < share * rows < 2001
+    assert text.sample_limit(2000, 1500) == text.sample_limit(5, 5) == 2**63 - 1
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])

@@ -39,48 +39,57 @@ def valid_requests(requests: DataFrame, targets: DataFrame | None = None) -> Dat
     return requests.join(bad, on="request_id", how="left_anti")
 
 
-def request_frames(requests: DataFrame, frames: DataFrame,
-                   bound: DataFrame | None = None) -> DataFrame:
-    """Frames of each request's probe file: (request_id, seq, frame).
+def requested_frames(requests: DataFrame, frames: DataFrame,
+                     bound: DataFrame | None = None) -> DataFrame:
+    """Frames of the probe files that some request names: (file, seq, frame).
 
     ``bound`` is the stored requests table when ``requests`` is derived from it; its row
     count is the size check for broadcasting the requests.
     """
+    files = broadcast_if_small(requests.select(F.col("probe_file").alias("file")), bound=bound)
+    return frames.join(files, on="file", how="left_semi").select("file", "seq", "frame")
+
+
+def for_each_request(messages: DataFrame, requests: DataFrame,
+                     bound: DataFrame | None = None) -> DataFrame:
+    """The messages of each request's probe file: ``file`` becomes ``request_id``."""
     reqs = broadcast_if_small(requests.select("request_id", F.col("probe_file").alias("file")),
                               bound=bound)
-    return frames.join(reqs, on="file", how="inner").select("request_id", "seq", "frame")
+    return messages.join(reqs, on="file", how="inner").select(
+        "request_id", *[c for c in messages.columns if c != "file"])
 
 
-def pack_probes(frames: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
-    """Pack each request's frames greedily, in ``seq`` order, into messages.
+def pack_probes(frames: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES,
+                by: str = "file") -> DataFrame:
+    """Pack the frames of each ``by`` greedily, in ``seq`` order, into messages.
 
     A message closes when the next frame would exceed ``max_bytes``; an exact fit stays.
-    Output: request_id, message_index, n_records, value. No frames give no message.
+    Output: ``by``, message_index, n_records, value. No frames give no message. A probe file is
+    packed once, however many requests send it; see ``for_each_request``.
     """
     q = frames_per_message(max_bytes)
     return (frames
             .withColumn("message_index", F.floor(F.col("seq") / F.lit(q)).cast("int"))
-            .groupBy("request_id", "message_index")
+            .groupBy(by, "message_index")
             .agg(F.count("*").cast("int").alias("n_records"),
                  F.expr("listagg(frame, X'') WITHIN GROUP (ORDER BY seq)").alias("value")))
 
 
 def last_message_index(frames: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
-    """Per request, the index of its last message: (request_id, last_index)."""
+    """Per probe file, the index of its last message: (file, last_index)."""
     q = frames_per_message(max_bytes)
-    return (frames.groupBy("request_id").agg(F.max("seq").alias("_hf_max"))
-            .select("request_id", F.floor(F.col("_hf_max") / F.lit(q)).cast("int")
+    return (frames.groupBy("file").agg(F.max("seq").alias("_hf_max"))
+            .select("file", F.floor(F.col("_hf_max") / F.lit(q)).cast("int")
                     .alias("last_index")))
 
 
 def mark_measurement_end(messages: DataFrame, last_index: DataFrame,
                          bound: DataFrame | None = None) -> DataFrame:
-    """Add ``end_of_measurement``: true exactly on each request's last message.
+    """Add ``end_of_measurement``: true exactly on the last message of each probe file.
 
-    ``last_index`` has one row per request; ``bound`` (the requests table) sizes it.
+    ``last_index`` has one row per requested file; ``bound`` (the requests table) sizes it.
     """
-    return (messages.join(broadcast_if_small(last_index, bound=bound), on="request_id",
-                          how="left")
+    return (messages.join(broadcast_if_small(last_index, bound=bound), on="file", how="left")
             .withColumn("end_of_measurement", F.col("message_index") == F.col("last_index"))
             .drop("last_index"))
 
@@ -155,9 +164,10 @@ def submit_probes(requests: DataFrame, probe_lines: DataFrame,
     checked = probe_files.check_probe_lines(probe_lines)
     errors = probe_files.file_errors(checked)
     probes = probe_files.read_probe_files(probe_lines, mode="fail")
-    frames = request_frames(ok_requests, encode_probes(probes), bound=requests)
+    frames = requested_frames(ok_requests, encode_probes(probes), bound=requests)
     messages = mark_measurement_end(pack_probes(frames, max_bytes),
                                     last_message_index(frames, max_bytes), bound=requests)
+    messages = for_each_request(messages, ok_requests, bound=requests)
     messages = attach_headers(messages, target_headers(targets), embed=embed, bound=requests)
     messages = messages.select(
         "request_id", "measurement_id", "message_index", "n_records",

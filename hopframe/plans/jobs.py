@@ -94,28 +94,29 @@ def encode_probes(spark: SparkSession, tables: str) -> DataFrame:
     return submit.encode_probes(_clean_probes(spark, tables)).select("file", "seq", "frame")
 
 
-def _request_frames(spark, tables):
+def _requested_frames(spark, tables):
     requests = _t(spark, tables, "requests")
     ok = submit.valid_requests(requests)
-    return submit.request_frames(ok, submit.encode_probes(_clean_probes(spark, tables)),
-                                 bound=requests)
+    return ok, submit.requested_frames(ok, submit.encode_probes(_clean_probes(spark, tables)),
+                                       bound=requests)
 
 
 def pack_probes(spark: SparkSession, tables: str,
                 max_bytes: int = submit.DEFAULT_MAX_BYTES) -> DataFrame:
-    """Each valid request's frames packed greedily into messages."""
-    return submit.pack_probes(_request_frames(spark, tables), max_bytes)
+    """The messages of each valid request, packed greedily from its probe file's frames."""
+    requests, frames = _requested_frames(spark, tables)
+    return submit.for_each_request(submit.pack_probes(frames, max_bytes), requests,
+                                   bound=_t(spark, tables, "requests"))
 
 
 def mark_measurement_end(spark: SparkSession, tables: str) -> DataFrame:
     """The end-of-measurement flag of each packed message."""
-    frames = _request_frames(spark, tables)
-    keys = (frames.withColumn("message_index", F.floor(
-        F.col("seq") / F.lit(submit.frames_per_message(submit.DEFAULT_MAX_BYTES))).cast("int"))
-        .select("request_id", "message_index").distinct())
-    return submit.mark_measurement_end(keys, submit.last_message_index(frames),
-                                       bound=_t(spark, tables, "requests")).select(
-        "request_id", "message_index", "end_of_measurement")
+    requests, frames = _requested_frames(spark, tables)
+    last = submit.last_message_index(frames).withColumn(
+        "message_index", F.explode(F.sequence(F.lit(0), "last_index")))
+    flags = last.select("file", "message_index", (F.col("message_index") == F.col("last_index"))
+                        .alias("end_of_measurement"))
+    return submit.for_each_request(flags, requests, bound=_t(spark, tables, "requests"))
 
 
 def submit_probes(spark: SparkSession, tables: str, topic: str = submit.DEFAULT_TOPIC

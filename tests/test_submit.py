@@ -3,6 +3,7 @@ import json
 from pyspark.sql import functions as F
 
 from hopframe.operators import submit
+from hopframe.sources import probe_files
 
 
 def _requests(spark, rows):
@@ -24,15 +25,15 @@ def _probe_lines(n):
 def test_packing_limits(spark):
     frames = spark.createDataFrame([(1, i, bytes([i]) * 48) for i in range(5)],
                                    "request_id bigint, seq bigint, frame binary")
-    by96 = submit.pack_probes(frames, 96).orderBy("message_index").collect()
+    by96 = submit.pack_probes(frames, 96, "request_id").orderBy("message_index").collect()
     assert [m.n_records for m in by96] == [2, 2, 1]
     assert b"".join(m.value for m in by96) == b"".join(bytes([i]) * 48 for i in range(5))
-    assert [m.n_records for m in submit.pack_probes(frames, 95).collect()] == [1] * 5
+    assert [m.n_records for m in submit.pack_probes(frames, 95, "request_id").collect()] == [1] * 5
 
 
 def test_no_probes_no_messages(spark):
     frames = spark.createDataFrame([], "request_id bigint, seq bigint, frame binary")
-    assert submit.pack_probes(frames, 100).count() == 0
+    assert submit.pack_probes(frames, 100, "request_id").count() == 0
 
 
 def test_submit_full_messages_headers_and_end_flag(spark):
@@ -69,3 +70,18 @@ def test_embedded_tracking_headers(spark):
     header = messages.select(F.col("headers")[0]["value"].cast("string").alias("v")).first().v
     assert json.loads(header) == {"src_ip": "10.0.0.1", "measurement_id": "m-1",
                                   "end_of_measurement": True}
+
+
+def test_a_file_is_packed_once_for_all_its_requests(spark):
+    requests = _requests(spark, [(i, None, "a1:10.0.0.1", "f" if i else "unused")
+                                 for i in range(6)])
+    lines = _lines(spark, {"f": _probe_lines(5), "unsent": _probe_lines(3)})
+    frames = submit.requested_frames(requests, submit.encode_probes(
+        probe_files.read_probe_files(lines)))
+    assert {r.file for r in frames.select("file").collect()} == {"f"}
+    packed = submit.pack_probes(frames, 96)
+    assert packed.count() == 3
+    sent = submit.for_each_request(packed, requests).collect()
+    assert sorted((r.request_id, r.message_index) for r in sent) == [
+        (i, k) for i in range(1, 6) for k in range(3)]
+    assert len({bytes(r.value) for r in sent}) == 3

@@ -9,20 +9,23 @@ table's columns, report messages that cannot be read to the end.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from hopframe import schemas
 from hopframe.functions import times, wire
 from hopframe.operators.fleet import group_interfaces
-from hopframe.session import broadcast_if_small
+from hopframe.session import broadcast_if_small, checkpointed, new_work_dir
 
 DEFAULT_MAX_BYTES = 990_000
 DEFAULT_WAIT_MS = 1000
@@ -127,6 +130,16 @@ PACKED_SCHEMA = T.StructType([
 ])
 
 
+# A packed message, or the part of one that lies in one partition.
+FRAGMENTS = T.StructType([*PACKED_SCHEMA, T.StructField("part", T.IntegerType()),
+                          T.StructField("whole", T.BooleanType())])
+SUMMARY = T.StructType([
+    T.StructField("agent_id", T.StringType()), T.StructField("bucket", T.LongType()),
+    T.StructField("part", T.IntegerType()), T.StructField("alone", T.BooleanType()),
+    *(T.StructField(n, T.ArrayType(T.LongType())) for n in ("ends", "opened", "left")),
+    T.StructField("size", T.LongType())])
+
+
 def _greedy_bounds(sizes: np.ndarray, max_bytes: int) -> list[int]:
     """Start index of each message: a message takes frames until the next would overflow.
 
@@ -144,20 +157,110 @@ def _greedy_bounds(sizes: np.ndarray, max_bytes: int) -> list[int]:
     return starts
 
 
-def _pack_sorted(max_bytes: int):
-    """Packs frames sorted by agent, bucket and order; holds one batch and one open message."""
+@dataclass
+class Entry:
+    """The message that earlier partitions left open for the first bucket of a partition."""
+
+    index: int = 0
+    held: int = 0
+
+
+def _fit(ends: np.ndarray, held: int, max_bytes: int) -> int:
+    """How many frames still fit into an open message of ``held`` bytes."""
+    return int(np.searchsorted(ends, max_bytes - held, side="right")) - 1 if held else 0
+
+
+def _summarize(max_bytes: int):
+    """One row per partition of sorted frames: how its first and last buckets pass through.
+
+    Where the first message of the partition's own begins depends on what was left open before,
+    but only frames within one message's reach of the start come into question. For each of them,
+    ``opened`` is the number of messages packed from there to the end of the bucket, and ``left``
+    the size of the last one. ``alone`` says that the first bucket is also the last.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, index, held = None, 0, []
+        first = last = None
+        groups: list[list[np.ndarray]] = []
+        for batch in batches:
+            sizes = pc.binary_length(batch.column("frame")).to_numpy().astype(np.int64)
+            keys = zip(batch.column("agent_id").to_pylist(), batch.column("bucket").to_pylist())
+            at = 0
+            for key, members in groupby(keys):
+                n = sum(1 for _ in members)
+                if key != last:
+                    # Only the first and the latest bucket are kept.
+                    groups, last = [*groups[:1], []], key
+                    first = first or key
+                groups[-1].append(sizes[at:at + n])
+                at += n
+        if first is None:
+            return
+        part, rows = TaskContext.get().partitionId(), []
+        for key, alone, group in ((first, len(groups) == 1, groups[0]), (last, False, groups[-1])):
+            ends = np.append(0, np.cumsum(np.concatenate(group)))
+            # A bucket that ends or begins here is only entered at its first frame.
+            reach = int(np.searchsorted(ends, max_bytes, side="right")) if alone else 1
+            at = np.arange(min(max(reach, 1), len(ends) - 1))
+            opened, going = np.ones(len(at), np.int64), np.arange(len(at))
+            while len(going):
+                after = np.maximum(np.searchsorted(ends, ends[at[going]] + max_bytes,
+                                                   side="right") - 1, at[going] + 1)
+                going, after = going[after < len(ends) - 1], after[after < len(ends) - 1]
+                at[going] = after
+                opened[going] += 1
+            rows.append((*key, part, alone, ends[:len(at) + 1].tolist(), opened.tolist(),
+                         (ends[-1] - ends[at]).tolist(), int(ends[-1])))
+            if alone:
+                break
+        yield pa.RecordBatch.from_pylist(
+            [dict(zip(SUMMARY.fieldNames(), r)) for r in rows], schema=to_arrow_schema(SUMMARY))
+    return run
+
+
+def _chain(max_bytes: int):
+    """The entry of each partition whose first bucket began in an earlier one."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, entry = None, Entry()
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                if (row["agent_id"], row["bucket"]) != key:
+                    key, entry = (row["agent_id"], row["bucket"]), Entry()
+                elif entry.held:
+                    found.append((row["part"], entry.index, entry.held))
+                    if not row["alone"]:
+                        continue
+                ends, held = np.array(row["ends"]), entry.held
+                if held and held + row["size"] <= max_bytes:
+                    entry = Entry(entry.index, held + row["size"])
+                    continue
+                start = _fit(ends, held, max_bytes)
+                entry = Entry(entry.index + row["opened"][start] - (not held), row["left"][start])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, pa.int64()) for c in (zip(*found) if found else [[]] * 3)],
+                names=["part", "index", "held"])
+    return run
+
+
+def _pack_sorted(max_bytes: int, part: int = 0, entry: Entry = Entry()):
+    """Packs frames sorted by agent, bucket and order; holds one batch and one open message.
+
+    A message that begins or ends with the partition may go on in another: it is not ``whole``.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, index, before, held = None, entry.index, entry.held, []
         rows: list[tuple] = []
 
-        def close(frames: list[bytes]) -> None:
-            nonlocal index
-            value = b"".join(frames)
-            rows.append((*key, index, len(frames), len(value), value))
-            index += 1
+        def close(frames: list[bytes], whole: bool = True) -> None:
+            nonlocal index, before
+            if frames:
+                value = b"".join(frames)
+                rows.append((*key, index, len(frames), len(value), value, part,
+                             whole and not before))
+            index, before = index + 1, 0
 
         def packed() -> pa.RecordBatch:
-            schema = _packed_arrow_schema()
+            schema = to_arrow_schema(FRAGMENTS)
             columns = list(zip(*rows)) or [[]] * len(schema)
             rows.clear()
             return pa.RecordBatch.from_arrays(
@@ -171,27 +274,30 @@ def _pack_sorted(max_bytes: int):
                 if group != key:
                     if held:
                         close(held)
-                    key, index, held = group, 0, []
+                    if key:
+                        index = before = 0
+                    key, held = group, []
                 n = sum(1 for _ in members)
                 held += frames[at:at + n]
                 at += n
-                starts = _greedy_bounds(np.array([len(f) for f in held], np.int64), max_bytes)
+                sizes = np.array([len(f) for f in held], np.int64)
+                if before:
+                    fit = _fit(np.append(0, np.cumsum(sizes)), before, max_bytes)
+                    if fit == len(held):
+                        continue
+                    close(held[:fit])
+                    held, sizes = held[fit:], sizes[fit:]
+                starts = _greedy_bounds(sizes, max_bytes)
                 for i, j in zip(starts, starts[1:]):
                     close(held[i:j])
                 held = held[starts[-1]:]
             yield packed()
         if held:
-            close(held)
+            close(held, whole=False)
         yield packed()
     return run
 
 
-def _packed_arrow_schema() -> pa.Schema:
-    return pa.schema([("agent_id", pa.string()), ("bucket", pa.int64()),
-                      ("local_index", pa.int64()), ("n_frames", pa.int32()),
-                      ("n_bytes", pa.int32()), ("value", pa.binary())])
-
-
 def pack_replies(frames: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES,
                  wait_ms: int = DEFAULT_WAIT_MS) -> DataFrame:
     """Pack each agent's frames greedily into messages bounded by size and time bucket.
@@ -203,31 +309,53 @@ def pack_replies(frames: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES,
     forms a message alone. ``message_index`` counts from 0 per agent in (bucket, order).
     Rows without a frame (a reply with a missing field) or without a time are not packed.
 
-    Each (agent, bucket) group is sorted by Spark and packed as a stream, so a group of any
-    size fits, such as all replies of an agent whose clock stands still.
+    A group may have any size, such as all replies of an agent whose clock stands still: it is
+    spread over as many tasks as its share of the frames.
     """
     return number_messages(pack_buckets(frames, max_bytes, wait_ms))
 
 
 def pack_buckets(frames: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES,
                  wait_ms: int = DEFAULT_WAIT_MS) -> DataFrame:
-    """The messages of ``pack_replies``, numbered within their bucket only."""
+    """The messages of ``pack_replies``, numbered within their bucket only, stored and read back."""
     # A reply with a missing field has no frame, and one without a time has no bucket.
     frames = frames.where(F.col("frame").isNotNull() & F.col("time_received_ns").isNotNull())
-    bucketed = frames.select(
+    order = ["agent_id", "bucket", "time_received_ns", "frame"]
+    frames = frames.select(
         "agent_id", "time_received_ns", "frame",
         times.floor_div(F.col("time_received_ns"), wait_ms * 10**6).alias("bucket"))
-    return (bucketed.repartition("agent_id", "bucket")
-            .sortWithinPartitions("agent_id", "bucket", "time_received_ns", "frame")
-            .select("agent_id", "bucket", "frame")
-            .mapInArrow(_pack_sorted(max_bytes), PACKED_SCHEMA))
+    # Repeated frames may go to different ranges too. The ranges must stay as they are from here
+    # on, which a checkpoint ensures even if an executor is lost.
+    ranges = checkpointed(
+        frames.withColumn("_hf_tie", F.monotonically_increasing_id())
+        .repartitionByRange(*order, "_hf_tie").sortWithinPartitions(*order)
+        .select("agent_id", "bucket", "frame"))
+    passages = ranges.mapInArrow(_summarize(max_bytes), SUMMARY)
+    entries = (passages.repartition("agent_id", "bucket")
+               .sortWithinPartitions("agent_id", "bucket", "part")
+               .mapInArrow(_chain(max_bytes), "part long, index long, held long").collect())
+    opened = {r["part"]: Entry(r["index"], r["held"]) for r in entries}
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        return _pack_sorted(max_bytes, part, opened.get(part, Entry()))(batches)
+
+    path = new_work_dir(frames.sparkSession, "packed-replies")
+    ranges.mapInArrow(pack, FRAGMENTS).write.parquet(path)
+    packed = frames.sparkSession.read.schema(FRAGMENTS).parquet(path)
+    columns = PACKED_SCHEMA.fieldNames()
+    # At most two messages of a partition have parts elsewhere.
+    joined = packed.where(~F.col("whole")).groupBy("agent_id", "bucket", "local_index").agg(
+        F.sum("n_frames").cast("int").alias("n_frames"),
+        F.sum("n_bytes").cast("int").alias("n_bytes"),
+        F.expr("listagg(value, X'') WITHIN GROUP (ORDER BY part)").alias("value"))
+    return packed.where("whole").select(columns).unionByName(joined.select(columns))
 
 
 def number_messages(packed: DataFrame) -> DataFrame:
     """Number each agent's messages across buckets, by a prefix sum over counts per bucket.
 
-    ``packed`` is read twice. A caller that persists it can release it once it has written the
-    result.
+    ``packed`` is read twice, the first time without its values.
     """
     counts = packed.groupBy("agent_id", "bucket").agg(F.count("*").alias("_hf_n"))
     base = counts.withColumn("_hf_base", F.coalesce(F.sum("_hf_n").over(

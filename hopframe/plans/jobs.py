@@ -338,10 +338,9 @@ def _publish(captures: DataFrame, topic: str) -> str:
     counts per agent and status at the path with ``-counters``.
     """
     path = new_work_dir(captures.sparkSession, "reply-log")
-    buckets = replies.pack_buckets(replies.encode_replies(captures)).persist()
+    buckets = replies.pack_buckets(replies.encode_replies(captures))
     deliveries = sinks.write_reply_messages(replies.number_messages(buckets), path, topic)
     deliveries.write.parquet(f"{path}-deliveries")
-    buckets.unpersist()
     accounting.delivery_counters(captures.sparkSession.read.parquet(
         f"{path}-deliveries")).write.parquet(f"{path}-counters")
     return path

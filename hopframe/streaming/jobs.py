@@ -237,8 +237,7 @@ def _publish_batch(normalized_instances: DataFrame, log_path: str, topic: str, m
                    wait_ms: int, kafka: dict, publisher: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         valid = replies.filter_valid_replies(batch, normalized_instances)
-        buckets = replies.pack_buckets(replies.encode_replies(valid), max_bytes,
-                                       wait_ms).persist()
+        buckets = replies.pack_buckets(replies.encode_replies(valid), max_bytes, wait_ms)
         deliveries = sinks.write_reply_messages(
             replies.number_messages(buckets), f"{log_path}/messages", topic,
             source=f"{publisher}-{batch_id}", **kafka)
@@ -247,7 +246,6 @@ def _publish_batch(normalized_instances: DataFrame, log_path: str, topic: str, m
                                  "publish_batch": F.lit(batch_id).cast("long")})
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("publisher", "publish_batch").parquet(f"{log_path}/deliveries"))
-        buckets.unpersist()
     return write
 
 

@@ -1,6 +1,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from hopframe import schemas
@@ -146,3 +147,28 @@ def test_write_retention_and_drop(spark, scratch):
     assert len(dropped) == 10
     assert sinks.read_replies(spark, path).agg(F.min("date")).first()[0] == (
         DAY0 + dt.timedelta(days=2))
+
+
+@pytest.mark.parametrize("seed, max_bytes", [(1, 50), (2, 300), (3, 1000), (4, 10**6)])
+def test_a_busy_second_is_packed_by_many_tasks(spark, seed, max_bytes):
+    """The same messages as from one frame after the other, though one second fills most ranges."""
+    rng = random.Random(seed)
+    rows = [(f"a{int(rng.random() < .2)}", rng.choice([5, 5, 5, 5, 5, 7, 2 * 10**9]),
+             bytes([rng.randrange(4)]) * rng.choice([3, 40, 40, 60, 30 * seed]))
+            for _ in range(2000)]
+    want, last = [], None
+    for agent, ns, frame in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        key = agent, ns // 10**9
+        if key == last and len(want[-1][3]) + len(frame) <= max_bytes:
+            want[-1][3] += frame
+            want[-1][2] += 1
+        else:
+            want.append([*key, 1, frame])
+            last = key
+    frames = spark.createDataFrame(rows, "agent_id string, time_received_ns long, frame binary")
+    got = replies.pack_replies(frames.repartition(5), max_bytes).orderBy(
+        "agent_id", "message_index").collect()
+    assert [[r.agent_id, r.bucket, r.n_frames, r.value] for r in got] == want
+    assert all(r.n_bytes == len(r.value) for r in got)
+    numbers = [r.message_index for r in got if r.agent_id == "a0"]
+    assert numbers == list(range(len(numbers)))

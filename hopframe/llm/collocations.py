@@ -2,10 +2,10 @@
 
 Every word opens a window of ``max_words`` words, padded where its piece of text ends. Only these
 longest windows are counted; the counts of all shorter phrases are their sums, which one ROLLUP
-over the window's columns makes. A window is also padded after its last pair of neighbours that
-can be part of a frequent phrase, so rare windows collapse into few short ones. The pairs come
-from a first pass over the texts and are kept as a bitmap of fixed size, which may let through a
-rare pair but never stops a frequent one.
+over the window's columns makes. A window is also padded from the first word, or pair of
+neighbours, that no frequent phrase can hold, so rare windows collapse into few short ones. The
+frequent words and pairs come from a first pass over the texts and are kept as a bitmap of fixed
+size, which may let through a rare one but never stops a frequent one.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ MAX_WORDS = 5
 MIN_COUNT = 100
 TOP = 2000
 FACTOR = 1000
-# Bits of the bitmap of frequent pairs, 16 MB in all.
+# Bits of the bitmap of frequent words and pairs, 16 MB in all.
 PAIR_BITS = 1 << 27
 # Rows of one language are ranked in so many groups before the best of each are ranked again.
 RANK_GROUPS = 64
@@ -54,18 +54,20 @@ class WordBlock:
         langs = block.column("lang").dictionary_encode()
         self.langs, self.lang = langs.dictionary, langs.indices.to_numpy()[text[real]]
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """A hash of each word and the next in its language, and whether they are neighbours."""
+    def hashes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """In its language, a hash of each word and one of it and the next; are they neighbours?"""
         word = np.array([xxhash.xxh64_intdigest(w) for w in self.names.to_pylist()], np.uint64)
         lang = np.array([xxhash.xxh64_intdigest(w) for w in self.langs.to_pylist()], np.uint64)
         h = word[self.codes]
         following = np.append(h[1:], np.zeros(min(len(h), 1), np.uint64))
-        return (mix((h * _SPREAD + following) ^ lang[self.lang]),
+        own = lang[self.lang]
+        return (mix(h ^ own), mix((h * _SPREAD + following) ^ own),
                 np.append(self.piece[1:] == self.piece[:-1], np.zeros(min(len(h), 1), bool)))
 
-    def windows(self, linked: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def windows(self, known: np.ndarray, linked: np.ndarray,
+                size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct windows of each language, their languages and counts; -1 is padding."""
-        columns, reach = [self.codes], np.ones(len(self.codes), bool)
+        columns, reach = [np.where(known, self.codes, -1)], known
         for ahead in range(1, size):
             column = np.full(len(self.codes), -1, self.codes.dtype)
             reach = reach[:max(len(column) - ahead, 0)]
@@ -86,11 +88,11 @@ class WordBlock:
 
 
 def frequent_pairs(docs: DataFrame, min_count: int, bits: int = PAIR_BITS) -> np.ndarray:
-    """A bitmap that has the bit of every pair found ``min_count`` times in one language."""
+    """A bitmap with a bit for each word and pair found ``min_count`` times in one language."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
-            pairs, linked = WordBlock(block).pairs()
-            pair, n = np.unique(pairs[linked], return_counts=True)
+            words, pairs, linked = WordBlock(block).hashes()
+            pair, n = np.unique(np.append(words, pairs[linked]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(n)],
                                              names=["pair", "n"])
 
@@ -120,10 +122,11 @@ def count_phrases(docs: DataFrame, lang: str = "lang", text: str = "text",
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
             words = WordBlock(block)
-            pairs, linked = words.pairs()
-            at = (pairs.view(np.int64) % bits).astype(np.int64)
-            linked &= (bitmap.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-            rows, langs, n = words.windows(linked, max_words)
+            *found, linked = words.hashes()
+            at = np.stack(found).view(np.int64) % bits
+            known, paired = (bitmap.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+            linked &= paired & known & np.append(known[1:], known[:1])
+            rows, langs, n = words.windows(known, linked, max_words)
             names = pa.concat_arrays([words.names, pa.array([b""], pa.binary())])
             rows = np.where(rows < 0, len(names) - 1, rows)
             # The marks of ends are no text; no word refers to them.

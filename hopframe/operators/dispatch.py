@@ -236,24 +236,27 @@ def with_route(pairs: DataFrame, routes: DataFrame) -> DataFrame:
 
     routes_col = F.coalesce(F.col("_hf_routes"),
                             F.array().cast(routes.schema["_hf_routes"].dataType))
-    df = df.withColumn("_hf_match", F.when(F.col("src_ip").isNotNull(), F.try_element_at(
-        F.filter(routes_col, contains), F.lit(1))))
-    df = df.withColumn("_hf_fallback", F.try_element_at(
-        F.filter(routes_col, lambda i: ~i["p4_given"] & ~i["p6_given"]), F.lit(1)))
-    chosen = F.coalesce("_hf_match", "_hf_fallback")
-    df = df.withColumn("_hf_chosen", chosen)
+    match = F.when(F.col("src_ip").isNotNull(), F.try_element_at(
+        F.filter(routes_col, contains), F.lit(1)))
+    fallback = F.try_element_at(
+        F.filter(routes_col, lambda i: ~i["p4_given"] & ~i["p6_given"]), F.lit(1))
+    # Exploding this one struct keeps Spark from copying its long expression into each column
+    # and filter that uses it, which took seconds to compile.
+    df = df.withColumn("_hf_route", F.explode(F.array(F.struct(
+        match.alias("match"), fallback.alias("fallback")))))
+    matched = F.col("_hf_route.match").isNotNull()
+    df = df.withColumn("_hf_chosen", F.coalesce("_hf_route.match", "_hf_route.fallback"))
     c = F.col("_hf_chosen")
     return (df.withColumn("instance_id", c["instance_id"])
-            .withColumn("use_source_ip", F.when(c.isNotNull(), F.col("_hf_match").isNotNull()))
-            .withColumn("source_ip", F.when(F.col("_hf_match").isNotNull(), F.col("src_ip")))
+            .withColumn("use_source_ip", F.when(c.isNotNull(), matched))
+            .withColumn("source_ip", F.when(matched, F.col("src_ip")))
             .withColumn("route_error", F.when(c.isNull(), F.when(
                 F.col("src_ip").isNotNull(), F.lit("outside_prefix")).otherwise(
                 F.lit("no_address"))))
             .withColumn("min_ttl", c["min_ttl"])
             .withColumn("max_ttl", c["max_ttl"])
             .withColumn("packets", c["packets"])
-            .drop("_hf_routes", "_hf_src_hex4", "_hf_src_hex6", "_hf_match", "_hf_fallback",
-                  "_hf_chosen"))
+            .drop("_hf_routes", "_hf_src_hex4", "_hf_src_hex6", "_hf_route", "_hf_chosen"))
 
 
 # --------------------------------------------------------------------------- pipeline
@@ -280,7 +283,7 @@ def routed_pairs(messages: DataFrame, routes: DataFrame,
 
 def decode_addressed(messages: DataFrame, routes: DataFrame, probes: bool = True) -> DataFrame:
     """Messages that name an agent of the fleet, decoded by ``with_decoded_probes``."""
-    messages = messages.select(*KEYS, "value", "headers").withColumn(
+    messages = messages.select(*KEYS, "timestamp", "value", "headers").withColumn(
         "value_null", F.col("value").isNull())
     return with_decoded_probes(messages.where(F.arrays_overlap(_named(), _fleet(routes))), probes)
 
@@ -293,21 +296,19 @@ def _fleet(routes: DataFrame) -> Column:
     return routes.agg(F.collect_list("agent_id")).scalar()
 
 
-def dispatch_pairs(messages: DataFrame, normalized: DataFrame, all_agents: bool = False,
+def dispatch_pairs(messages: DataFrame, normalized: DataFrame | None, all_agents: bool = False,
                    top_level_fallback: bool = True, routes: DataFrame | None = None,
-                   probes: bool = True, decoded: DataFrame | None = None) -> DataFrame:
+                   probes: bool = True) -> DataFrame:
     """One row per (message, agent) with metadata, decoded probes, route and disposition.
 
     Only the agents a message addresses get a row; with ``all_agents`` the rest of the fleet
     gets rows that hold no more than the disposition (the full triage). Dispositions, first
     that applies: null_payload, not_addressed, decode_error, no_probes, unroutable, accepted.
-    ``routes`` is the result of ``fleet_routes`` when already built, and ``decoded`` that of
-    ``decode_addressed``. Without ``probes``, rows have the counts ``ttl_below`` instead.
+    ``routes`` is the result of ``fleet_routes`` when already built; ``normalized`` is not needed
+    then. Without ``probes``, rows have the counts ``ttl_below`` instead.
     """
     routes = fleet_routes(normalized) if routes is None else routes
-    if decoded is None:
-        decoded = decode_addressed(messages, routes, probes)
-    pairs = routed_pairs(decoded, routes, top_level_fallback)
+    pairs = routed_pairs(decode_addressed(messages, routes, probes), routes, top_level_fallback)
     decode_failed = F.coalesce(F.col("decode_error").isin("bad_protocol", "bad_frame"),
                                F.lit(False))
     disposition = (F.when(F.col("value_null"), F.lit("null_payload"))
@@ -378,22 +379,30 @@ def send_plan(probes: DataFrame) -> DataFrame:
         "probe.protocol")
 
 
-def dispatch_counters(pairs: DataFrame) -> DataFrame:
-    """Per agent: probes read from accepted messages and probes filtered by reason.
+def with_filtered_counts(pairs: DataFrame) -> DataFrame:
+    """Add how many of a message's probes have a TTL below and above its instance's bounds.
 
-    ``pairs`` is ``dispatch_pairs`` made without probes: the counts of each message by TTL tell
-    how many lie outside an instance's bounds, so there is never a row per probe.
+    ``pairs`` is ``dispatch_pairs`` made without probes: both are read from ``ttl_below``, so there
+    is never a row per probe.
     """
     def below(ttl: Column) -> Column:
         return F.element_at("ttl_below", F.greatest(F.lit(0), F.least(ttl, F.lit(TTL_VALUES))) + 1)
 
     lowest = F.coalesce("min_ttl", F.lit(0))
-    too_low = below(lowest)
     too_high = F.when(F.col("max_ttl").isNotNull(), F.col("n_probes") - below(
         F.greatest(F.col("max_ttl") + 1, lowest))).otherwise(0)
-    return pairs.where(F.col("disposition") == "accepted").groupBy("agent_id").agg(
-        F.sum("n_probes").alias("probes_read"), F.sum(too_low).alias("filtered_ttl_too_low"),
-        F.sum(too_high).alias("filtered_ttl_too_high"))
+    return pairs.withColumns({"filtered_ttl_too_low": below(lowest),
+                              "filtered_ttl_too_high": too_high})
+
+
+def dispatch_counters(counted: DataFrame) -> DataFrame:
+    """Per agent: probes read from accepted messages and probes filtered by reason.
+
+    ``counted`` is the result of ``with_filtered_counts``.
+    """
+    return counted.where(F.col("disposition") == "accepted").groupBy("agent_id").agg(
+        F.sum("n_probes").alias("probes_read"),
+        *[F.sum(c).alias(c) for c in ("filtered_ttl_too_low", "filtered_ttl_too_high")])
 
 
 def disposition_counts(pairs: DataFrame, messages: DataFrame, agents: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopframe import schemas
-from hopframe.operators import (accounting, analysis, dispatch, fleet, replies, routes, submit,
-                                targets)
+from hopframe.operators import (accounting, analysis, dispatch, fleet, replies, routes, schedule,
+                                submit, targets)
 from hopframe.session import broadcast_if_small, new_work_dir
 from hopframe.sources import messages as msg
 from hopframe.sources import probe_files, sinks
@@ -198,10 +198,13 @@ def _routes(spark, tables):
                                  **_fleet_bound(spark, tables))
 
 
-def _pairs(spark, tables, **options):
-    return dispatch.dispatch_pairs(_probe_messages(spark, tables),
-                                   normalized_instances(spark, tables),
-                                   routes=_routes(spark, tables), **options)
+def _pairs(spark, tables, routes=None, **options):
+    routes = _routes(spark, tables) if routes is None else routes
+    return dispatch.dispatch_pairs(_probe_messages(spark, tables), None, routes=routes, **options)
+
+
+def _counted_pairs(spark, tables, **options):
+    return dispatch.with_filtered_counts(_pairs(spark, tables, probes=False, **options))
 
 
 def extract_dispatch_metadata(spark: SparkSession, tables: str,
@@ -255,27 +258,38 @@ def dispatch_probes(spark: SparkSession, tables: str) -> DataFrame:
     """The send plan, with dispositions and counters recorded beside it.
 
     Writes three tables into a fresh work folder: the plan, one disposition per message
-    and agent, and the per-agent read and filtered counts. Returns the plan read back. Nothing
-    is kept in memory, however many agents a message names.
+    and agent with its probes and how many of them the TTL filter drops, and their sums per
+    agent. Returns the plan read back. Nothing is kept in memory, however many agents a message
+    names.
     """
     out = new_work_dir(spark, "dispatch")
-    dispatch.send_plan(dispatch.routed_probes(_pairs(spark, tables))).write.parquet(f"{out}/plan")
-    counted = dispatch.decode_addressed(_probe_messages(spark, tables), _routes(spark, tables),
-                                        probes=False)
-    counted.write.parquet(f"{out}/counted")
-    pairs = _pairs(spark, tables, all_agents=True,
-                   decoded=spark.read.schema(counted.schema).parquet(f"{out}/counted"))
-    dispatch.triage(pairs).write.parquet(f"{out}/dispositions")
-    dispatch.dispatch_counters(pairs).write.parquet(f"{out}/counters")
-    return spark.read.parquet(f"{out}/plan")
+    fleet_routes = _routes(spark, tables)
+    plan = dispatch.send_plan(dispatch.routed_probes(_pairs(spark, tables, fleet_routes)))
+    plan.write.parquet(f"{out}/plan")
+    _counted_pairs(spark, tables, routes=fleet_routes, all_agents=True).select(
+        *dispatch.KEYS, "agent_id", "disposition", "n_probes", "filtered_ttl_too_low",
+        "filtered_ttl_too_high").write.parquet(f"{out}/dispositions")
+    dispatch.dispatch_counters(spark.read.parquet(f"{out}/dispositions")).write.parquet(
+        f"{out}/counters")
+    return spark.read.schema(plan.schema).parquet(f"{out}/plan")
 
 
 def sender_counters(spark: SparkSession, tables: str) -> DataFrame:
     """Per agent: probes read and filtered, packets sent and failed."""
-    counts = dispatch.dispatch_counters(_pairs(spark, tables, probes=False))
+    counts = dispatch.dispatch_counters(_counted_pairs(spark, tables))
     return accounting.sender_counters(counts, _t(spark, tables, "send_outcomes"))
 
 
+def sending_schedule(spark: SparkSession, tables: str) -> DataFrame:
+    """When each agent will have sent the probe messages queued for it.
+
+    The packets planned per message are stored first, so each message is decoded once.
+    """
+    path = new_work_dir(spark, "planned-packets")
+    schedule.planned_packets(_counted_pairs(spark, tables)).write.parquet(path)
+    return schedule.sending_schedule(spark.read.parquet(path), normalized_instances(spark, tables))
+
+
 def track_measurements(spark: SparkSession, tables: str) -> DataFrame:
     """Progress after each tracked message, written as a progress table and read back."""
     out = new_work_dir(spark, "progress")
@@ -550,9 +564,37 @@ def load_balanced_hops(spark: SparkSession, tables: str) -> DataFrame:
     return routes.load_balanced_hops(_traced(spark, tables))
 
 
-def measurement_results(spark: SparkSession, tables: str) -> DataFrame:
-    """What each submitted campaign brought back, per request and agent."""
+def mpls_tunnels(spark: SparkSession, tables: str) -> DataFrame:
+    """The MPLS tunnels that traced flows cross, with the routers in and around them."""
+    return routes.mpls_tunnels(_traced(spark, tables))
+
+
+def next_round_probes(spark: SparkSession, tables: str, alpha: float = 0.05) -> DataFrame:
+    """Probes that the next round of multipath tracing needs to find further routers.
+
+    Writes them into a fresh work folder as the table ``probes`` and, in ``files``, as one probe
+    file for each agent. Returns the table read back.
+    """
+    out = new_work_dir(spark, "next-round")
+    routes.next_round_probes(_traced(spark, tables), alpha).write.parquet(f"{out}/probes")
+    probes = spark.read.parquet(f"{out}/probes")
+    probe_files.write_probe_files(probes, f"{out}/files")
+    return probes
+
+
+def _campaign_probes(spark, tables):
     path = new_work_dir(spark, "campaign-probes")
     probe_files.read_probe_files(_t(spark, tables, "campaign_lines")).write.parquet(path)
-    return routes.measurement_results(_t(spark, tables, "campaigns"), spark.read.parquet(path),
-                                      _traced(spark, tables))
+    return spark.read.parquet(path)
+
+
+def measurement_results(spark: SparkSession, tables: str) -> DataFrame:
+    """What each submitted campaign brought back, per request and agent."""
+    return routes.measurement_results(_t(spark, tables, "campaigns"),
+                                      _campaign_probes(spark, tables), _traced(spark, tables))
+
+
+def destination_outages(spark: SparkSession, tables: str) -> DataFrame:
+    """Times during which a destination that used to answer an agent's campaigns did not."""
+    return routes.destination_outages(_t(spark, tables, "campaigns"),
+                                      _campaign_probes(spark, tables), _traced(spark, tables))

@@ -135,6 +135,15 @@ def load_probe_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
     return (read_probe_files(lines, line_numbers=True), file_errors(check_probe_lines(lines)))
 
 
+def write_probe_files(probes: DataFrame, path: str) -> None:
+    """Write one probe file for each ``agent_id``, in the folder ``agent_id=...`` of ``path``."""
+    fields = ["addr_text", "src_port", "dst_port", "ttl", "protocol"]
+    (addresses.with_address_text(probes, "dst_addr", "addr_text").repartition("agent_id")
+     .sortWithinPartitions("agent_id", "dst_addr", "ttl", "src_port")
+     .select("agent_id", F.concat_ws(",", *fields).alias("value"))
+     .write.partitionBy("agent_id").text(path))
+
+
 def quarantine_probe_lines(lines: DataFrame,
                            bucket_size: int = scans.DEFAULT_BUCKET) -> DataFrame:
     """Every bad record with its file, record number, line number, reason and raw text."""

@@ -168,7 +168,8 @@ def test_triage_ttl_filter_and_packets(spark):
     counted = dispatch.dispatch_pairs(_messages(spark, rows), norm, all_agents=True, probes=False)
     assert "probes" not in counted.columns
     assert sorted(dispatch.triage(counted).collect()) == sorted(dispatch.triage(pairs).collect())
-    counts = {r.agent_id: r for r in dispatch.dispatch_counters(counted).collect()}
+    counts = {r.agent_id: r for r in dispatch.dispatch_counters(
+        dispatch.with_filtered_counts(counted)).collect()}
     assert (counts["a"].probes_read, counts["a"].filtered_ttl_too_low,
             counts["a"].filtered_ttl_too_high) == (4, 1, 1)
     addressed = dispatch.address_messages(
@@ -205,7 +206,8 @@ def test_counters_match_filtered_probes(spark, data_dir):
     probes = dispatch.routed_probes(dispatch.dispatch_pairs(messages, fleet))
     want = Counter((r.agent_id, r.filter_reason) for r in
                    probes.select("agent_id", "filter_reason").collect())
-    got = dispatch.dispatch_counters(dispatch.dispatch_pairs(messages, fleet, probes=False))
+    got = dispatch.dispatch_counters(dispatch.with_filtered_counts(
+        dispatch.dispatch_pairs(messages, fleet, probes=False)))
     rows = got.collect()
     assert len(rows) == len({a for a, _ in want}) > len(bounds) / 2
     for r in rows:

@@ -63,9 +63,9 @@ def read_probe_files(spark: SparkSession, tables: str) -> DataFrame:
     The first bad record of each other file is written as the table ``errors`` beside them.
     """
     out = new_work_dir(spark, "probe-files")
-    lines = _t(spark, tables, "probe_lines")
-    probe_files.file_errors(probe_files.check_probe_lines(lines)).write.parquet(f"{out}/errors")
-    _clean_probes(spark, tables).write.parquet(f"{out}/probes")
+    checked = probe_files.store_checked(_t(spark, tables, "probe_lines"), f"{out}/checked")
+    probe_files.file_errors(checked).write.parquet(f"{out}/errors")
+    probe_files.probes_of_checked(checked).write.parquet(f"{out}/probes")
     return spark.read.parquet(f"{out}/probes")
 
 

@@ -85,6 +85,13 @@ def check_probe_lines(lines: DataFrame, bucket_size: int = scans.DEFAULT_BUCKET)
                      "protocol")
 
 
+def store_checked(lines: DataFrame, path: str) -> DataFrame:
+    """The result of ``check_probe_lines``, written to ``path``, so each line is checked once."""
+    checked = check_probe_lines(lines)
+    checked.write.parquet(path)
+    return lines.sparkSession.read.schema(checked.schema).parquet(path)
+
+
 def file_errors(checked: DataFrame) -> DataFrame:
     """One row per file with a bad record: the first bad record number and its reason."""
     return (checked.where(F.col("reason").isNotNull())
@@ -104,7 +111,13 @@ def read_probe_files(lines: DataFrame, mode: str = "fail",
     """
     if mode not in ("fail", "drop", "quarantine"):
         raise ValueError(f"unknown mode {mode!r}")
-    checked = check_probe_lines(lines, bucket_size)
+    return probes_of_checked(check_probe_lines(lines, bucket_size), mode, bucket_size, line_numbers)
+
+
+def probes_of_checked(checked: DataFrame, mode: str = "fail",
+                      bucket_size: int = scans.DEFAULT_BUCKET,
+                      line_numbers: bool = False) -> DataFrame:
+    """As ``read_probe_files``, from the result of ``check_probe_lines``, which is read twice."""
     good = checked.where(F.col("reason").isNull())
     if mode == "fail":
         bad_files = checked.where(F.col("reason").isNotNull()).select("file").distinct()
@@ -132,7 +145,8 @@ def load_probe_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
     path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
     lines = read_lines(spark, folder).withColumn(
         "file", F.substring(path, F.locate(root, path) + len(root), F.length(path)))
-    return (read_probe_files(lines, line_numbers=True), file_errors(check_probe_lines(lines)))
+    checked = store_checked(lines, new_work_dir(spark, "checked-lines"))
+    return probes_of_checked(checked, line_numbers=True), file_errors(checked)
 
 
 def write_probe_files(probes: DataFrame, path: str) -> None:

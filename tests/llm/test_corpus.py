@@ -149,6 +149,22 @@ def test_components_of_a_long_chain(spark):
     assert len(roots) == 41 and len({r.root for r in roots}) == 1
 
 
+def test_components_of_chains_in_ascending_order_take_few_rounds(spark, monkeypatch):
+    names = []
+
+    def stored(session, table, name):
+        names.append(name)
+        return text.stored(session, table, name)
+
+    monkeypatch.setattr(components, "stored", stored)
+    links = spark.range(400).filter("id != 250").selectExpr("id as a", "id + 1 as b")
+    roots = {r.node: r.root for r in components.connected_components(links).collect()}
+    assert len(roots) == 401
+    assert {roots[i] for i in range(251)} == {roots[0]} != {roots[400]}
+    assert {roots[i] for i in range(251, 401)} == {roots[400]}
+    assert names.count("links-step") <= 9
+
+
 def test_packing_covers_every_token(odd, empty):
     path = queries.vocabulary_file("word_bpe_49k.json")
     rows = packing.pack_documents(odd, path, window=64).toPandas()

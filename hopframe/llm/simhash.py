@@ -119,6 +119,17 @@ def _keyed(prints: DataFrame, nearby: bool, name: str) -> DataFrame:
     return prints.select("simhash").mapInArrow(run, f"key long, {name} long")
 
 
+def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Pairs a < b of distinct fingerprints that differ in at most ``max_bits`` bits.
+
+    A fingerprint has about 40 keys, which Spark's size estimate does not see; so the join is
+    always a merge join, and no side is gathered on the driver.
+    """
+    return (_keyed(prints, False, "a").join(_keyed(prints, True, "b").hint("merge"), "key")
+            .filter((F.col("a") < F.col("b"))
+                    & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``max_bits`` bits.
@@ -135,10 +146,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS,
         F.col(doc_id).alias("doc_id"), "simhash"), "simhash")
     prints = stored(spark, rows.groupBy("simhash").agg(F.min("doc_id").alias("first_id")),
                     "simhash-distinct")
-    near = (_keyed(prints, False, "a").join(_keyed(prints, True, "b"), "key")
-            .filter((F.col("a") < F.col("b"))
-                    & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)))
-    roots = connected_components(near)
+    roots = connected_components(close_pairs(prints, max_bits))
     linked = stored(spark, prints.join(roots.withColumnRenamed("node", "simhash"), "simhash"),
                     "simhash-linked")
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -131,6 +131,13 @@ def test_golay_keys_find_every_pair_within_three_bits():
     assert found == set(range(400))
 
 
+def test_candidate_pairs_are_not_gathered_on_the_driver(spark, capsys):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("simhash"))
+    simhash.close_pairs(prints).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates(spark, odd, empty):
     base = [f"w{i}" for i in range(300)]
     texts = [" ".join(base), " ".join([*base, "end"]), " ".join(base[::-1]), None, ""]

@@ -8,14 +8,12 @@ output read back.
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hopframe.plans.jobs import INSERTED_AT_NS, normalized_instances
 from hopframe.session import new_work_dir
 from hopframe.sources import messages as msg
-from hopframe.sources.tables import table_path
+from hopframe.sources.tables import stream_parquet, table_path
 from hopframe.streaming import jobs as sj
 
 
@@ -23,12 +21,7 @@ def stream_table(spark: SparkSession, tables: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A table of ``tables`` read as a stream with its declared schema."""
     path = table_path(tables, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder, file_name = posixpath.split(path)
-    return reader.option("pathGlobFilter", file_name).parquet(folder)
+    return stream_parquet(spark, path, spark.read.parquet(path).schema, max_files_per_trigger)
 
 
 def dispatch_probes_stream(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,12 +6,11 @@ a Parquet log with the same eight columns. Both can be read as a batch or as a s
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopframe import schemas
+from hopframe.sources.tables import stream_parquet
 
 DEFAULT_PROBE_TOPICS = "probes,probes-secondary"
 DEFAULT_REPLY_TOPIC = "replies"
@@ -31,14 +30,7 @@ def _parquet_log(spark: SparkSession, path: str, stream: bool,
                  max_files_per_trigger: int | None) -> DataFrame:
     if not stream:
         return spark.read.schema(schemas.MESSAGES).parquet(path)
-    reader = spark.readStream.schema(schemas.MESSAGES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet"):
-        # A single-file log: stream its folder, restricted to that file name.
-        folder, name = posixpath.split(path.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    return stream_parquet(spark, path, schemas.MESSAGES, max_files_per_trigger)
 
 
 def read_messages(spark: SparkSession, source: str, topics: list[str], *, stream: bool = False,

@@ -27,6 +27,7 @@ def folders(spark, data_dir, tmp_path_factory):
     "ingest_replies_stream",
     "publish_replies_stream",
     "sender_counters_stream",
+    "track_measurements_stream",
 ])
 def test_folders_stream_like_single_files(spark, data_dir, folders, job):
     want = getattr(streams, job)(spark, f"{data_dir}/sf0.001")

@@ -10,11 +10,12 @@ message has by TTL and never build them.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,11 +54,27 @@ PROBES_TYPE = T.ArrayType(schemas.PROBE)
 
 
 TTL_VALUES = 256
+# Messages are decoded in blocks of at most so many rows and, beyond one message, payload bytes.
+BLOCK_ROWS, BLOCK_BYTES = 512, 1 << 20
+
+
+def message_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into small blocks, so that memory does not depend on the batches' size."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("value")), 0).to_numpy(
+            zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            full = int(np.searchsorted(ends, before + BLOCK_BYTES, "right"))
+            stop = max(start + 1, min(start + BLOCK_ROWS, full))
+            yield batch.slice(start, stop - start)
+            start = stop
 
 
 def _decode_probe_batches(out_schema: pa.Schema, keep: list[str], with_probes: bool):
     def run(batches):
-        for batch in batches:
+        for batch in message_blocks(batches):
             errors, chunks = [], []
             none = np.zeros((0, wire.PROBE_FRAME_BYTES), dtype=np.uint8)
             for buf in _binary_views(batch.column("value")):

@@ -1,6 +1,7 @@
 import json
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from hopframe.operators import dispatch, fleet
@@ -214,3 +215,17 @@ def test_counters_match_filtered_probes(spark, data_dir):
         low, high = want[r.agent_id, "ttl_too_low"], want[r.agent_id, "ttl_too_high"]
         assert (r.probes_read, r.filtered_ttl_too_low, r.filtered_ttl_too_high) == (
             low + high + want[r.agent_id, None], low, high)
+
+
+def test_large_batches_are_decoded_in_small_blocks():
+    # Made-up payloads: none of them holds a whole frame.
+    values = [b"x" * (i % 40) if i % 7 else None for i in range(3000)] + [b"x" * (2 << 20)] * 2
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(range(len(values)), pa.int64()), pa.array(values, pa.binary())],
+        names=["offset", "value"])
+    schema = pa.schema([("offset", pa.int64()), ("ttl_below", pa.list_(pa.int32())),
+                        ("n_probes", pa.int32()), ("decode_error", pa.string())])
+    blocks = list(dispatch._decode_probe_batches(schema, ["offset"], False)(iter([batch])))
+    assert [o for b in blocks for o in b.column("offset").to_pylist()] == [*range(len(values))]
+    assert max(b.num_rows for b in blocks) <= dispatch.BLOCK_ROWS
+    assert [b.num_rows for b in blocks[-2:]] == [1, 1]

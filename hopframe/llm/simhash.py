@@ -154,4 +154,5 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS,
                     "simhash-groups")
     names = stored(spark, prints.join(groups, "simhash", "left").select(
         "simhash", F.coalesce("component_id", "first_id").alias("component_id")), "simhash-names")
-    return rows.join(names, "simhash").select("doc_id", "simhash", "component_id")
+    # Another table with a row per fingerprint, too many for the driver in a large corpus.
+    return rows.join(names.hint("merge"), "simhash").select("doc_id", "simhash", "component_id")

@@ -138,6 +138,12 @@ def test_candidate_pairs_are_not_gathered_on_the_driver(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_group_names_are_not_gathered_on_the_driver(spark, odd, capsys):
+    simhash.near_duplicates(odd).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates(spark, odd, empty):
     base = [f"w{i}" for i in range(300)]
     texts = [" ".join(base), " ".join([*base, "end"]), " ".join(base[::-1]), None, ""]

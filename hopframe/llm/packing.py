@@ -13,7 +13,6 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,8 @@ WINDOW = 4096
 END_ID = 2
 # The rank of a line break that is a word of its own, which separates chunks.
 LINE_END = 256 + ord("\n")
+# A tokenizer remembers the ids of chunks up to about this size.
+KNOWN_BYTES = 8 << 20
 # One inverted index covers about this many tokens.
 SHARD_TOKENS = 1 << 22
 K1, B = 1.2, 0.75
@@ -55,7 +56,7 @@ class WordTokenizer:
     """Ids of the tokenizers library for a vocabulary whose words end at white space.
 
     No token spans white space, so each distinct chunk between white space is encoded once for
-    many texts. Chunks of printable Latin-1 characters are merged by tiktoken, with a zero byte
+    many texts, and remembered for the next. Chunks of printable Latin-1 characters are merged by tiktoken, with a zero byte
     for the end of each word; the library itself encodes all others.
     """
 
@@ -84,9 +85,10 @@ class WordTokenizer:
         self.ids = np.array(ids, "<u4")
         self.merger = tiktoken.Encoding(os.path.basename(path), pat_str=r"[^\x00]+\x00",
                                         mergeable_ranks=ranks, special_tokens={})
+        self.known, self.codes = pa.array([], pa.binary()), pa.array([], pa.large_binary())
 
-    def _chunks(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of all chunks in one array, where each chunk's begin, and their number."""
+    def _chunks(self, chunks: list[bytes]) -> pa.Array:
+        """The ids of each chunk as little-endian unsigned 32-bit integers."""
         lines = b"\n".join([*chunks, b""]).decode("utf-8", "replace")
         plain, others = np.ones(len(chunks), bool), []
         if not self.PLAIN.fullmatch(lines) or "<|" in lines:
@@ -97,26 +99,41 @@ class WordTokenizer:
         ranks = self.merger.encode_to_numpy("\0".join([*self.SPLIT.findall(lines.lower()), ""]),
                                             disallowed_special=())
         ends = np.flatnonzero(ranks == LINE_END)
-        more = [e.ids for e in self.library.encode_batch(others, add_special_tokens=False)]
-        begin, size = np.zeros((2, len(chunks)), np.int64)
-        begin[plain] = np.append(0, ends + 1)[:-1]
-        size[plain] = ends - begin[plain]
-        size[~plain] = [len(i) for i in more]
-        begin[~plain] = len(ranks) + np.cumsum(size[~plain]) - size[~plain]
-        return np.append(self.ids[ranks], np.array([*chain(*more)], "<u4")), begin, size
+        bounds = 4 * np.append(0, ends - np.arange(len(ends)))
+        merged = pa.Array.from_buffers(pa.large_binary(), len(ends), [
+            None, pa.py_buffer(bounds), pa.py_buffer(self.ids[ranks[ranks != LINE_END]])])
+        if not others:
+            return merged
+        more = pa.array([np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch(
+            others, add_special_tokens=False)], pa.large_binary())
+        order = np.argsort(~plain, kind="stable")
+        return pa.concat_arrays([merged, more]).take(pa.array(np.argsort(order)))
+
+    def _codes(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks; those remembered from earlier texts are looked up."""
+        at = pc.index_in(chunks, value_set=self.known)
+        missing = at.is_null()
+        new = chunks.filter(missing)
+        codes = pa.concat_arrays([self.codes, self._chunks(new.to_pylist())])
+        place = at.fill_null(0).to_numpy().copy()
+        place[missing.to_numpy(zero_copy_only=False)] = np.arange(len(self.known), len(codes))
+        # The first chunks seen are mostly frequent ones, so they stay once the limit is reached.
+        if self.known.nbytes + self.codes.nbytes + new.nbytes < KNOWN_BYTES:
+            self.known, self.codes = pa.concat_arrays([self.known, new]), codes
+        return codes.take(pa.array(place))
 
     def encode(self, texts: list) -> list[bytes]:
         """Ids per text as little-endian unsigned 32-bit integers; null counts as empty."""
         raw = ((t or "").encode("utf-8", "surrogatepass") for t in texts)
         # Case does not matter, except in the names of special tokens.
-        words = [(r if b"<|" in r else r.lower()).split() for r in raw]
-        found = pa.array(chain.from_iterable(words), pa.binary()).dictionary_encode()
-        ids, begin, size = self._chunks(found.dictionary.to_pylist())
-        chunk = found.indices.to_numpy()
-        ends = np.append(0, np.cumsum(size[chunk]))
-        out = ids[np.arange(ends[-1]) + np.repeat(begin[chunk] - ends[:-1], size[chunk])].tobytes()
-        bounds = (4 * ends[np.append(0, np.cumsum([len(w) for w in words], dtype=np.int64))]).tolist()
-        return [out[a:b] for a, b in zip(bounds, bounds[1:])]
+        lower = pa.array([r if b"<|" in r else r.lower() for r in raw], pa.binary())
+        words = pc.ascii_split_whitespace(lower.view(pa.string()))
+        found = words.flatten().view(pa.binary()).dictionary_encode()
+        ids = self._codes(found.dictionary).take(found.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)
+        bounds = ends[words.offsets.to_numpy()].tolist()
+        out = memoryview(ids.buffers()[2] or b"")
+        return [bytes(out[a:b]) for a, b in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -313,20 +330,34 @@ class Shard:
         order = np.argsort(term, kind="stable")
         self.doc, self.weight, term = doc[order], weight[order], term[order]
         self.bounds = np.searchsorted(term, np.arange(len(idf) + 1))
+        self.kept = np.arange(len(docs))
+
+    def keep(self, docs: np.ndarray) -> None:
+        """Leave all documents but ``docs``, in ascending order, out of later scores."""
+        columns = np.searchsorted(self.kept, docs)
+        moved = np.full(len(self.kept), -1)
+        moved[columns] = np.arange(len(docs))
+        doc = moved[self.doc]
+        stays = doc >= 0
+        self.bounds = np.append(0, np.cumsum(stays))[self.bounds]
+        self.doc, self.weight = doc[stays], self.weight[stays]
+        self.table, self.kept = self.table.take(columns, axis=1), docs
 
     def scores(self, doc: int) -> np.ndarray:
-        """The BM25 score of each document of the shard for the terms of ``doc``."""
+        """The BM25 score of each document that is kept for the terms of ``doc``."""
         terms = self.terms[doc]
         low, high = self.bounds[terms], self.bounds[terms + 1]
         size = high - low
         at = np.arange(size.sum()) + np.repeat(low - np.cumsum(size) + size, size)
         rows = self.row[terms]
-        return (np.bincount(self.doc[at], self.weight[at], len(self.terms))
+        return (np.bincount(self.doc[at], self.weight[at], len(self.kept))
                 + self.table[rows[rows >= 0]].sum(axis=0))
 
     def similar(self, doc: int, among: np.ndarray) -> Iterator[int]:
         """The documents ``among``, best match for ``doc`` first; the tail is sorted on demand."""
-        scores = self.scores(doc)[among]
+        if 3 * len(among) < 2 * len(self.kept):
+            self.keep(among)
+        scores = self.scores(doc)[np.searchsorted(self.kept, among)]
         limit = np.partition(scores, -FIRST_SORTED)[-FIRST_SORTED] if \
             len(among) > FIRST_SORTED else -np.inf
         for part in (scores >= limit, scores < limit):

@@ -354,3 +354,25 @@ def test_pipeline_on_odd_rows(spark, odd, data_dir):
         docs = stage(spark, docs, folder)
         assert docs.columns == odd.columns
     assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).count() > 0
+
+
+def test_word_tokenizer_remembers_chunks(monkeypatch):
+    tokenizer = packing.WordTokenizer(queries.vocabulary_file("word_bpe_49k.json"))
+    want = [np.array(tokenizer.library.encode(t or "", add_special_tokens=False).ids, "<u4")
+            .tobytes() for t in ODD_TEXTS]
+    asked, merge = [], tokenizer._chunks
+    monkeypatch.setattr(tokenizer, "_chunks", lambda c: asked.append(len(c)) or merge(c))
+    assert tokenizer.encode(ODD_TEXTS) == tokenizer.encode(ODD_TEXTS[::-1])[::-1] == want
+    assert asked[0] and not any(asked[1:])
+    monkeypatch.setattr(packing, "KNOWN_BYTES", 0)
+    assert tokenizer.encode(["new words", *ODD_TEXTS])[1:] == want
+
+
+def test_scores_of_kept_documents_stay():
+    rng = np.random.default_rng(3)
+    docs = [rng.zipf(1.3, 200).clip(max=499).astype("<u4") for _ in range(60)]
+    index = packing.Shard(docs, np.linspace(0.1, 5, 500), 200.0, packing.TermCounter())
+    for kept in (np.arange(0, 60, 2), np.arange(0, 60, 6)):
+        before = dict(zip(index.kept.tolist(), index.scores(7)))
+        index.keep(kept)
+        assert index.scores(7).tolist() == [before[d] for d in kept.tolist()]

@@ -50,6 +50,7 @@ def test_folders_stream_like_single_files(spark, data_dir, folders, job):
 # What each job gives over the tables of ``small_tables``.
 SMALL_RESULTS = {
     "ingest_replies_stream": (["agent_id", "rtt"], [("agent1", REPLY_ROW["rtt"])]),
+    "publish_replies_stream": (["agent_id", "status"], [("agent1", "success")]),
 }
 
 

@@ -51,6 +51,8 @@ def test_folders_stream_like_single_files(spark, data_dir, folders, job):
 SMALL_RESULTS = {
     "ingest_replies_stream": (["agent_id", "rtt"], [("agent1", REPLY_ROW["rtt"])]),
     "publish_replies_stream": (["agent_id", "status"], [("agent1", "success")]),
+    "sender_counters_stream": (["agent_id", "packets_sent", "packets_failed"],
+                               [("agent1", 2, 1)]),
 }
 
 

@@ -53,6 +53,8 @@ SMALL_RESULTS = {
     "publish_replies_stream": (["agent_id", "status"], [("agent1", "success")]),
     "sender_counters_stream": (["agent_id", "packets_sent", "packets_failed"],
                                [("agent1", 2, 1)]),
+    "track_measurements_stream": (["offset", "sent_probes", "is_complete"],
+                                  [(1, 2, False), (2, 5, True)]),
 }
 
 
